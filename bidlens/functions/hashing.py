@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bidlens.functions.columns import quoted, text_literal
+
 _FRACTION_BITS = 53
 
 
@@ -16,8 +18,8 @@ def seeded_hash(columns: Sequence[str], seed: int, purpose: str) -> Column:
 
     Spark's hash skips nulls, so that (null, 1) and (1, null) would agree; null flags part them.
     """
-    nulls = [F.isnull(name) for name in columns]
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns, *nulls)
+    values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
+    return F.expr(f"xxhash64({text_literal(f'{purpose}:{seed}')}, {values})")
 
 
 def uniform_draw(columns: Sequence[str], seed: int, purpose: str) -> Column:

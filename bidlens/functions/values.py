@@ -1,20 +1,18 @@
 """Cleaning and coding of single values. None of these throws on dirty data under ANSI mode."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bidlens.codes import BLANK_LABEL
 
-_WHOLE_PART = r"\A *([+-]?[0-9]+)(?:\.[0-9]*)? *\z"
+_DECIMAL_TEXT = r"\A *[+-]?[0-9]+(\.[0-9]*)? *\z"
 
 
 def lenient_int(text: Column) -> Column:
     """Decimal text as an int, truncated toward zero. Junk and overflow give null."""
-    return F.nullif(F.regexp_extract(text, _WHOLE_PART, 1), F.lit("")).try_cast("int")
+    return F.when(text.rlike(_DECIMAL_TEXT), F.substring_index(text, ".", 1)).try_cast("int")
 
 
 def position_in(value: Column, labels: Sequence[str]) -> Column:
@@ -58,13 +56,3 @@ def finite_or_null(number: Column) -> Column:
 def sum_or_zero(number: Column) -> Column:
     """The aggregate sum of doubles, with 0 instead of null for a group without values."""
     return F.coalesce(F.sum(number), F.lit(0.0))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of ``conditions``; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
-
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The expressions of a mapping, each aliased to its key."""
-    return [column.alias(name) for name, column in columns.items()]

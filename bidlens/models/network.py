@@ -145,6 +145,33 @@ def rmsprop_step(gradient: np.ndarray, mean_square: np.ndarray, rate: float) ->
     return rate * gradient / (np.sqrt(mean_square) + RMSPROP_EPSILON)
 
 
+class SparseRmsProp:
+    """RMSprop whose steps cost as much as the slots in the batch, however wide the network is.
+
+    A slot that a batch lacks has a zero gradient, so all it misses is the decay of its mean
+    square. That is caught up when the slot next occurs.
+    """
+
+    def __init__(self, network: Network, rate: float):
+        self._network = network
+        self._rate = rate
+        self._mean_squares = Network(network.architecture, np.zeros_like(network.parameters))
+        self._steps = 0
+        self._decayed_until = np.zeros(network.architecture.slots, np.int64)
+
+    def step(self, gradient: Gradient, rows: int) -> None:
+        """Update the network from a gradient that is summed over ``rows`` rows."""
+        slots, squares = gradient.slots, self._mean_squares
+        missed_decay = RMSPROP_DECAY ** (self._steps - self._decayed_until[slots])
+        slot_squares = squares.slot_weights[slots]
+        slot_squares *= missed_decay.astype(slot_squares.dtype)[:, None]
+        slot_step = rmsprop_step(gradient.slot_rows / rows, slot_squares, self._rate)
+        self._network.slot_weights[slots] -= slot_step
+        self._network.dense -= rmsprop_step(gradient.dense / rows, squares.dense, self._rate)
+        self._steps += 1
+        squares.slot_weights[slots], self._decayed_until[slots] = slot_squares, self._steps
+
+
 class SquaredError:
     """The loss of a network with one linear output."""
 
@@ -152,7 +179,7 @@ class SquaredError:
 
     def slope(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The derivative of each row's loss by its output."""
-        return 2 * (outputs - labels[:, None])
+        return 2 * (outputs - labels.astype(outputs.dtype)[:, None])
 
     def totals(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The number of rows, then the sum of each metric."""

@@ -5,25 +5,17 @@ The two are filtered by different rules: bidder group and ad format restrict onl
 network id and status restrict only listed responses.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from bidlens import codes
+from bidlens.functions.columns import all_of, built_once, fractional_columns
 from bidlens.functions.statuses import response_status_code
-from bidlens.functions.times import event_day
-from bidlens.functions.values import all_of, fill_blank, finite_or_null, is_finite, named
-from bidlens.operators.requests import context_features, is_ad_request
-from bidlens.schema import (
-    CONTEXT_COLUMNS,
-    MONEY_COLUMNS,
-    NETWORK,
-    PRICE,
-    STATUS,
-    UNENCODED_COLUMNS,
-)
+from bidlens.functions.values import fill_blank, finite_or_null, is_finite
+from bidlens.operators.requests import context_features, event_day_column, is_ad_request
+from bidlens.schema import CONTEXT_COLUMNS, MONEY_COLUMNS, NETWORK, PRICE, STATUS, UNENCODED_COLUMNS
 
 # The fields of a listed response that flat bids are made from.
 RESPONSE_FIELDS = ("networkId", "responseStatus", "price", "campaignID", "creativeID", "seatId")
@@ -74,7 +66,7 @@ def winning_bids(
     """One flat bid for each request that was won by one of the given groups and formats."""
     return (
         events.where(is_ad_request() & has_demand_winner(groups, formats))
-        .select(*named(context_features()), _winner_as_response().alias("response"))
+        .select(*context_features(), _winner_as_response().alias("response"))
         .select(*CONTEXT_COLUMNS, "response.*")
         .select(*CONTEXT_COLUMNS, *_response_features())
     )
@@ -84,46 +76,42 @@ def losing_bids(events: DataFrame) -> DataFrame:
     """One flat bid for each eligible listed response, whoever won the request."""
     return (
         events.where(is_ad_request())
-        .select(*named(context_features()), _listed_responses().alias("responses"))
+        .select(*context_features(), _listed_responses().alias("responses"))
         .select(*CONTEXT_COLUMNS, F.inline_outer("responses"))
         .transform(eligible_bids)
         .select(*CONTEXT_COLUMNS, *_response_features())
     )
 
 
-def flat_responses(events: DataFrame, keys: Mapping[str, Column] | None = None) -> DataFrame:
+def flat_responses(events: DataFrame, *keys: Column | str) -> DataFrame:
     """The rows of `winning_bids` and `losing_bids`, repeats included, from a single scan.
 
     The winner is put at the head of the list of responses, and the list is exploded once.
-    ``keys`` are expressions over the event that lead each of its rows.
+    ``keys`` are columns of the event that lead each of its rows.
     """
-    carried = {**(keys or {}), **context_features()}
-    responses = F.concat(F.array(_winner_as_response()), F.coalesce(_listed_responses(), F.array()))
-    keep = F.when(F.col("position") == 0, F.col("won")).otherwise(is_eligible_response())
+    requests = events.where(is_ad_request()).select(*keys, *context_features(), *_all_responses())
+    carried = [name for name in requests.columns if name not in ("won", "responses")]
     return (
-        events.where(is_ad_request())
-        .select(*named(carried), has_demand_winner().alias("won"), responses.alias("responses"))
-        .select("*", F.posexplode_outer("responses").alias("position", "response"))
+        requests.select("*", F.posexplode_outer("responses").alias("position", "response"))
         .select("*", "response.*")
-        .where(keep)
+        .where(_makes_flat_bid())
         .select(*carried, *_response_features())
     )
 
 
-def all_bids(events: DataFrame) -> DataFrame:
+def all_bids(events: DataFrame, *keys: Column | str) -> DataFrame:
     """The flat bid table: the distinct winning and losing bids with their request context.
 
     It has no auction id and its time stops at the minute, so equal responses of different
-    auctions within one minute are one row.
+    auctions within one minute are one row, unless they differ in the added ``keys``.
     """
-    return flat_responses(events).distinct()
+    return flat_responses(events, *keys).distinct()
 
 
 def auction_responses(events: DataFrame) -> DataFrame:
     """Flat bids with ``sessionId``, ``eventDay`` and finite or null prices. Repeats stay."""
-    keys = {"sessionId": F.col("sessionId"), "eventDay": event_day(F.col("eventTimestamp"))}
     prices = {name: finite_or_null(F.col(name)) for name in MONEY_COLUMNS}
-    return flat_responses(events, keys).withColumns(prices)
+    return flat_responses(events, "sessionId", event_day_column()).withColumns(prices)
 
 
 def auction_bids(events: DataFrame) -> DataFrame:
@@ -146,7 +134,7 @@ def drop_incomplete(bids: DataFrame, columns: Sequence[str] = UNENCODED_COLUMNS)
 
     Category columns aren't tested by default, because encoding gives their nulls a place.
     """
-    fractional = {f.name for f in bids.schema if isinstance(f.dataType, (DoubleType, FloatType))}
+    fractional = fractional_columns(bids.schema)
     return bids.where(
         all_of(is_finite(F.col(c)) if c in fractional else F.col(c).isNotNull() for c in columns)
     )
@@ -162,11 +150,25 @@ def labelled_bids(bids: DataFrame) -> DataFrame:
     return tag_label(drop_incomplete(bids))
 
 
+@built_once
+def _all_responses() -> tuple[Column, Column]:
+    """Whether a request's winner counts, and the list of its winner and other responses."""
+    responses = F.concat(F.array(_winner_as_response()), F.coalesce(_listed_responses(), F.array()))
+    return has_demand_winner().alias("won"), responses.alias("responses")
+
+
+@built_once
+def _makes_flat_bid() -> Column:
+    return F.when(F.col("position") == 0, F.col("won")).otherwise(is_eligible_response())
+
+
+@built_once
 def _listed_responses() -> Column:
     """The ``bids`` list, rebuilt field by field so that Parquet skips the unused fields."""
     return F.arrays_zip(*(F.col("bids")[field].alias(field) for field in RESPONSE_FIELDS))
 
 
+@built_once
 def _winner_as_response() -> Column:
     """The winner's top-level fields in the shape of a listed response."""
     return F.struct(
@@ -179,13 +181,14 @@ def _winner_as_response() -> Column:
     )
 
 
-def _response_features() -> list[Column]:
+@built_once
+def _response_features() -> tuple[Column, ...]:
     """The last six flat bid columns, from the fields of a response."""
-    return [
+    return (
         fill_blank(F.col("campaignID")).alias("actualCampaignId"),
         fill_blank(F.col("creativeID")).alias("actualCreativeId"),
         fill_blank(F.col("seatId")).alias("actualSeatId"),
         F.col("networkId").alias(NETWORK),
         F.col("price").alias(PRICE),
         response_status_code(F.col("responseStatus")).alias(STATUS),
-    ]
+    )

@@ -4,15 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens import codes
+from bidlens.functions.columns import built_once
 from bidlens.functions.times import calendar_features, event_day, event_time
-from bidlens.functions.values import (
-    binary_flag,
-    enum_code,
-    fill_blank,
-    first_element,
-    lenient_int,
-    named,
-)
+from bidlens.functions.values import binary_flag, enum_code, fill_blank, first_element, lenient_int
 from bidlens.schema import CONTEXT_COLUMNS
 
 # Text features and the event fields that they are read from.
@@ -42,13 +36,21 @@ _CODED_FEATURES = {
 }
 
 
+@built_once
 def is_ad_request() -> Column:
     """Whether an event is an ad request as the server, and not the app, reported it."""
     return (F.col("eventType") == codes.AD_REQUEST) & (F.col("sdkEvent") == F.lit(False))
 
 
-def context_features() -> dict[str, Column]:
-    """The 36 context features by name, in table order, as expressions over event fields."""
+@built_once
+def event_day_column() -> Column:
+    """``eventDay``: the UTC day on which an event happened, whichever folder it lies in."""
+    return event_day(F.col("eventTimestamp")).alias("eventDay")
+
+
+@built_once
+def context_features() -> tuple[Column, ...]:
+    """The 36 context features in table order, as named expressions over event fields."""
     derived = {
         "ageInt": lenient_int(F.col("age")),
         "dontTrack": F.col("dnt"),
@@ -62,7 +64,7 @@ def context_features() -> dict[str, Column]:
         derived[feature] = fill_blank(F.col(field))
     for feature, (field, labels) in _CODED_FEATURES.items():
         derived[feature] = enum_code(F.col(field), labels)
-    return {name: derived[name] if name in derived else F.col(name) for name in CONTEXT_COLUMNS}
+    return tuple(derived[c].alias(c) if c in derived else F.col(c) for c in CONTEXT_COLUMNS)
 
 
 def ad_requests(events: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def ad_requests(events: DataFrame) -> DataFrame:
 
 def request_features(events: DataFrame) -> DataFrame:
     """``sessionId`` and the context of every logged ad request."""
-    return events.where(is_ad_request()).select("sessionId", *named(context_features()))
+    return events.where(is_ad_request()).select("sessionId", *context_features())
 
 
 def live_request_features(requests: DataFrame) -> DataFrame:
@@ -87,6 +89,6 @@ def live_request_features(requests: DataFrame) -> DataFrame:
     The rules are those of `request_features`, so that serving sees what training saw. There is no
     clearing price yet.
     """
-    context = context_features()
+    context = dict(zip(CONTEXT_COLUMNS, context_features(), strict=True))
     del context["clearPrice"]
-    return requests.select("sessionId", "eventTimestamp", *named(context))
+    return requests.select("sessionId", "eventTimestamp", *context.values())

@@ -226,6 +226,8 @@ FLAT_BID_SCHEMA = extended(
     actualResponseStatus=INT,
 )
 
+AUCTION_BID_SCHEMA = StructType([*struct_of(sessionId=LONG, eventDay=DATE), *FLAT_BID_SCHEMA])
+
 CONTEXT_COLUMNS = tuple(CONTEXT_SCHEMA.names)
 FLAT_BID_COLUMNS = tuple(FLAT_BID_SCHEMA.names)
 

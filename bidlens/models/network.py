@@ -17,6 +17,9 @@ RMSPROP_EPSILON = 1e-7
 # In a log loss, smaller probabilities count as this one.
 LEAST_PROBABILITY = 1e-15
 
+# The first-layer weights of this many rows fit into a processor's cache.
+_CACHED_ROWS = 32
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -44,7 +47,7 @@ class Architecture:
 
 
 class Gradient(NamedTuple):
-    """A batch's summed gradient: one row for each slot that occurs, and the dense parameters."""
+    """A batch's mean gradient: one row for each slot that occurs, and the dense parameters."""
 
     slots: np.ndarray
     slot_rows: np.ndarray
@@ -86,8 +89,9 @@ class Network:
     def first_layer(self, slots: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The first layer's values before its activation. They are additive in the inputs."""
         values = numbers @ self.weights[0] + self.biases[0]
-        for column in slots.T:
-            values += self.slot_weights.take(column, axis=0)
+        for start in range(0, len(slots), _CACHED_ROWS):
+            rows = slice(start, start + _CACHED_ROWS)
+            values[rows] += self.slot_weights.take(slots[rows].T, axis=0).sum(axis=0)
         return values
 
     def outputs_from(self, first_layer: np.ndarray) -> np.ndarray:
@@ -101,18 +105,15 @@ class Network:
     def gradient(
         self, slots: np.ndarray, numbers: np.ndarray, labels: np.ndarray, loss: "Loss"
     ) -> tuple[np.ndarray, Gradient]:
-        """A batch's outputs, and the gradient of its summed loss."""
+        """A batch's outputs, and the gradient of its mean loss."""
         *layer_inputs, outputs = numbers, *self._layer_values(self.first_layer(slots, numbers))
-        slope = loss.slope(outputs, labels)
+        slope = loss.slope(outputs, labels) / len(labels)
         dense: list[np.ndarray] = []
         for layer, inputs in reversed(list(enumerate(layer_inputs))):
             dense[:0] = (inputs.T @ slope).ravel(), slope.sum(axis=0)
             if layer:
                 slope = (slope @ self.weights[layer].T) * self._activation_slope(inputs)
-        touched, places = np.unique(slots, return_inverse=True)
-        occurs = np.zeros((len(touched), len(slots)), slope.dtype)
-        occurs[places.reshape(slots.shape), np.arange(len(slots))[:, None]] = 1
-        return outputs, Gradient(touched, occurs @ slope, np.concatenate(dense))
+        return outputs, Gradient(*_sum_by_slot(slots, slope), np.concatenate(dense))
 
     def _layer_values(self, values: np.ndarray) -> list[np.ndarray]:
         layers = []
@@ -132,6 +133,24 @@ class Network:
         return activated * (1 - activated)
 
 
+def _sum_by_slot(slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that occur, and for each the sum of the ``values`` of the rows that have it.
+
+    Most slots occur in a single row and need no sum. The others take one matrix product.
+    """
+    count = len(slots)
+    pairs = slots.astype(np.int64) << 32 | np.arange(count)[:, None]
+    pairs = np.sort(pairs, axis=None)
+    slot, row = pairs >> 32, pairs & 0xFFFFFFFF
+    changes = np.diff(slot, prepend=-1, append=-1) != 0
+    alone = changes[:-1] & changes[1:]
+    starts = changes[:-1][~alone]
+    occurs = np.zeros((starts.sum(), count), values.dtype)
+    occurs[starts.cumsum() - 1, row[~alone]] = 1
+    sums = np.concatenate([occurs @ values, values.take(row[alone], axis=0)])
+    return np.concatenate([slot[~alone][starts], slot[alone]]), sums
+
+
 def softmax(outputs: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis, without overflow."""
     powers = np.exp(outputs - outputs.max(axis=-1, keepdims=True))
@@ -140,9 +159,15 @@ def softmax(outputs: np.ndarray) -> np.ndarray:
 
 def rmsprop_step(gradient: np.ndarray, mean_square: np.ndarray, rate: float) -> np.ndarray:
     """The amount to subtract from the parameters. ``mean_square`` is updated in place."""
+    step = np.square(gradient)
+    step *= 1 - RMSPROP_DECAY
     mean_square *= RMSPROP_DECAY
-    mean_square += (1 - RMSPROP_DECAY) * gradient * gradient
-    return rate * gradient / (np.sqrt(mean_square) + RMSPROP_EPSILON)
+    mean_square += step
+    np.sqrt(mean_square, out=step)
+    step += RMSPROP_EPSILON
+    np.divide(gradient, step, out=step)
+    step *= rate
+    return step
 
 
 class SparseRmsProp:
@@ -159,15 +184,16 @@ class SparseRmsProp:
         self._steps = 0
         self._decayed_until = np.zeros(network.architecture.slots, np.int64)
 
-    def step(self, gradient: Gradient, rows: int) -> None:
-        """Update the network from a gradient that is summed over ``rows`` rows."""
+    def step(self, gradient: Gradient) -> None:
+        """Update the network in place."""
         slots, squares = gradient.slots, self._mean_squares
         missed_decay = RMSPROP_DECAY ** (self._steps - self._decayed_until[slots])
-        slot_squares = squares.slot_weights[slots]
+        slot_squares = squares.slot_weights.take(slots, axis=0)
         slot_squares *= missed_decay.astype(slot_squares.dtype)[:, None]
-        slot_step = rmsprop_step(gradient.slot_rows / rows, slot_squares, self._rate)
-        self._network.slot_weights[slots] -= slot_step
-        self._network.dense -= rmsprop_step(gradient.dense / rows, squares.dense, self._rate)
+        weights = self._network.slot_weights.take(slots, axis=0)
+        weights -= rmsprop_step(gradient.slot_rows, slot_squares, self._rate)
+        self._network.slot_weights[slots] = weights
+        self._network.dense -= rmsprop_step(gradient.dense, squares.dense, self._rate)
         self._steps += 1
         squares.slot_weights[slots], self._decayed_until[slots] = slot_squares, self._steps
 

@@ -1,6 +1,12 @@
 -- Each message with its verdict.
 WITH objects AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END AS isObject
+    -- DuckDB accepts NaN, Infinity and trailing commas, which JSON doesn't have.
+    SELECT
+        *,
+        CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
+        AND NOT regexp_matches(
+            regexp_replace(payload, '"(\\.|[^"\\])*"', '""', 'g'), '(?i)nan|inf|,\s*[]}]'
+        ) AS isObject
     FROM auction_messages
 ),
 payload_values AS (

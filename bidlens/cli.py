@@ -194,7 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying = add(query, "data")
     names = sorted(available_queries())
     querying.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
-    querying.add_argument("--output", help="a folder to store the result in, as Parquet")
+    querying.add_argument("--output", help="a new folder to store the result in, as Parquet")
     return parser
 
 

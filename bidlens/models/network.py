@@ -4,6 +4,7 @@ One-hot inputs are never expanded. A row is given by its *slots*, the positions
 the first layer adds up the weight rows at those positions.
 """
 
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,6 +14,7 @@ import numpy as np
 
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-7
+AVERAGED_STEPS = 8
 
 # In a log loss, smaller probabilities count as this one.
 LEAST_PROBABILITY = 1e-15
@@ -183,6 +185,7 @@ class SparseRmsProp:
         self._mean_squares = Network(network.architecture, np.zeros_like(network.parameters))
         self._steps = 0
         self._decayed_until = np.zeros(network.architecture.slots, np.int64)
+        self._last_steps: deque[Gradient] = deque(maxlen=AVERAGED_STEPS)
 
     def step(self, gradient: Gradient) -> None:
         """Update the network in place."""
@@ -190,13 +193,26 @@ class SparseRmsProp:
         missed_decay = RMSPROP_DECAY ** (self._steps - self._decayed_until[slots])
         slot_squares = squares.slot_weights.take(slots, axis=0)
         slot_squares *= missed_decay.astype(slot_squares.dtype)[:, None]
-        weights = self._network.slot_weights.take(slots, axis=0)
-        weights -= rmsprop_step(gradient.slot_rows, slot_squares, self._rate)
-        self._network.slot_weights[slots] = weights
-        self._network.dense -= rmsprop_step(gradient.dense, squares.dense, self._rate)
+        slot_step = rmsprop_step(gradient.slot_rows, slot_squares, self._rate)
+        dense_step = rmsprop_step(gradient.dense, squares.dense, self._rate)
         self._steps += 1
         squares.slot_weights[slots], self._decayed_until[slots] = slot_squares, self._steps
 
+        weights = self._network.slot_weights
+        weights[slots] = weights.take(slots, axis=0) - slot_step
+        self._network.dense -= dense_step
+        self._last_steps.append(Gradient(slots, slot_step, dense_step))
+
+    def settle(self) -> None:
+        """Move the network to the average of its weights after each of the last few steps.
+
+        At a constant rate, RMSprop swings to and fro and shifts all predictions with each step.
+        """
+        for earlier, step in enumerate(self._last_steps):
+            share = earlier / len(self._last_steps)
+            self._network.slot_weights[step.slots] += share * step.slot_rows
+            self._network.dense += share * step.dense
+
 
 class SquaredError:
     """The loss of a network with one linear output."""

@@ -143,7 +143,7 @@ class ModelStore:
         } | dict(reports or {})
 
         def write(name: str) -> None:
-            write_parquet(tables[name].repartition(1), table_path(version.folder, name))
+            write_parquet(tables[name], table_path(version.folder, name))
 
         run_concurrently(self.spark, write, list(tables))
         touch(self.spark, f"{version.folder}/{_PUBLISHED}")

@@ -21,7 +21,7 @@ HOT_LABELS = 1000
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match. The key columns are those of ``left``."""
+    """An inner, left or anti join in which null keys match. It keeps the keys of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -30,20 +30,22 @@ def join_null_safe(
 def for_every_feature(
     figures: DataFrame, features: Sequence[str], zero: Sequence[str] = ()
 ) -> DataFrame:
-    """Give a table with one row per ``feature`` the rows it lacks, with 0 in the ``zero`` columns."""
+    """Add the missing rows to a table with one per ``feature``, with 0 in the ``zero`` columns."""
     names = small_table(figures.sparkSession, zip(features), struct_of(feature=TEXT))
     return names.join(F.broadcast(figures), "feature", "left").fillna(0, list(zero))
 
 
-def possible_matches(stored: DataFrame, arriving: DataFrame, arriving_rows: int) -> DataFrame:
-    """A part of ``stored`` that holds every row that ``arriving`` has too, in ``stored``'s columns.
+def possible_matches(
+    stored: DataFrame, arriving: DataFrame, arriving_rows: int, key: Sequence[str] = ()
+) -> DataFrame:
+    """At least the ``stored`` rows whose ``key``, by default all their columns, is ``arriving``.
 
     If few rows arrive, their hashes are broadcast and the large side is thinned out while it is
     scanned, so that it never has to be shuffled. Otherwise all of ``stored`` is returned.
     """
     if arriving_rows > BROADCAST_ROWS:
         return stored
-    row_hash = F.xxhash64(*stored.columns)
+    row_hash = F.xxhash64(*(key or stored.columns))
     hashes = F.broadcast(arriving.select(row_hash.alias("_hash")))
     return stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
 

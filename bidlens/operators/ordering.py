@@ -15,6 +15,8 @@ from bidlens.sources.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_HASH_RANGE_BITS = 8
+
 
 def number_rows(
     rows: DataFrame, group: str, order: Sequence[Column | str], output: str, groups: int
@@ -28,14 +30,23 @@ def number_rows(
         F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial")
     )
     shift = _total_before("_rows", [group], "_range") - F.col("_first_serial")
-    shifts = pieces.select(group, "_range", shift.alias("_shift"))
     # Each range boundary splits at most one group, so there are few more pieces than groups.
-    if groups <= BROADCAST_ROWS:
-        shifts = F.broadcast(shifts)
-    numbered = join_null_safe(ranged, shifts, [group, "_range"])
-    return numbered.withColumn(output, F.expr("_serial + _shift")).drop(
-        "_range", "_serial", "_shift"
-    )
+    return _shift_serials(ranged, pieces.withColumn("_shift", shift), group, output, groups)
+
+
+def number_rows_by_hash(
+    rows: DataFrame, group: str, hashes: Sequence[str], output: str, groups: int
+) -> DataFrame:
+    """`number_rows` in the order of hash columns.
+
+    Hashes are uniform, so their leading bits make even ranges without a sample or a stored copy.
+    """
+    ranged = rows.withColumn("_range", F.shiftright(hashes[0], 64 - _HASH_RANGE_BITS))
+    pieces = ranged.groupBy(group, "_range").agg(F.count("*").alias("_rows"))
+    shifts = pieces.withColumn("_shift", _total_before("_rows", [group], "_range") - 1)
+    serial = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*hashes))
+    numbered = ranged.withColumn("_serial", serial)
+    return _shift_serials(numbered, shifts, group, output, groups * 2**_HASH_RANGE_BITS)
 
 
 def exact_quantiles(
@@ -73,6 +84,17 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranged.withColumns(places))
 
 
+def _shift_serials(
+    ranged: DataFrame, pieces: DataFrame, group: str, output: str, piece_count: int
+) -> DataFrame:
+    """Add each piece's ``_shift`` to its rows' ``_serial``. A piece is one group in one range."""
+    shifts = pieces.select(group, "_range", "_shift")
+    if piece_count <= BROADCAST_ROWS:
+        shifts = F.broadcast(shifts)
+    joined = join_null_safe(ranged, shifts, [group, "_range"])
+    return joined.withColumn(output, F.expr("_serial + _shift")).drop("_range", "_serial", "_shift")
+
+
 def _total_before(column: str, group: Sequence[Column | str], order: str) -> Column:
     earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))

@@ -27,7 +27,7 @@ class Scaling(NamedTuple):
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:
-    """For each column, the number of rows in which it is null or NaN, and the number of all rows."""
+    """For each column, the number of rows where it is null or NaN, and the number of all rows."""
     fractional = fractional_columns(rows.schema)
 
     def missing(name: str) -> str:

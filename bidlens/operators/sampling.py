@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.hashing import seeded_hash, uniform_draw
-from bidlens.operators.ordering import number_rows
+from bidlens.operators.ordering import number_rows_by_hash
 
 SEED = 18
 TEST_SHARE = 0.3
@@ -77,7 +77,7 @@ def shuffle_rows(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) -> Dat
     # Billions of rows make equal 64-bit hashes likely, and a second hash settles those ties.
     order = {name: seeded_hash(rows.columns, seed, name) for name in ("_order", "_tie")}
     keyed = rows.withColumns({"shard": shard, **order})
-    numbered = number_rows(keyed, "shard", list(order), "position", groups=shards)
+    numbered = number_rows_by_hash(keyed, "shard", list(order), "position", groups=shards)
     return numbered.select("shard", "position", *rows.columns)
 
 
@@ -92,6 +92,6 @@ def rebalance(rows: DataFrame, partitions: int = SHARDS) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores. Larger ones stay as they are."""
+    """Spread a scan that has fewer splits than the cluster has cores, and no other."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return rebalance(scan, cores) if scan.select().rdd.getNumPartitions() < cores else scan

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import stacked
@@ -34,9 +34,9 @@ class Vocabulary:
     def fit(
         cls, rows: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS, path: str | None = None
     ) -> "Vocabulary":
-        """Learn the dictionaries of ``features``, and save them if there is a ``path``."""
+        """Learn the dictionaries of ``features``, saving them over any earlier ones at ``path``."""
         entries = category_vocabulary(rows, features)
-        return cls(store_parquet(entries, path) if path else materialize(entries))
+        return cls(store_parquet(entries, path, overwrite=True) if path else materialize(entries))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
@@ -70,10 +70,7 @@ def label_counts(rows: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS) ->
 
 def category_vocabulary(rows: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Number each feature's labels from 0 by falling frequency, ties in code-point order."""
-    order = [F.desc("frequency"), "label"]
-    counts = label_counts(rows, features)
-    ranked = number_rows(counts, "feature", order, "labelIndex", groups=len(features))
-    return ranked.withColumn("labelIndex", F.col("labelIndex").cast("int"))
+    return _rank_labels(label_counts(rows, features), len(features))
 
 
 def capped_vocabulary(
@@ -84,13 +81,8 @@ def capped_vocabulary(
     That spare row counts the labels folded into it and the rows with such a label or with null.
     """
     counts = materialize(value_counts(rows, features))
-    # Spark cuts each task's labels to the cap before it shuffles them to this window.
-    ranking = Window.partitionBy("feature").orderBy(F.desc("frequency"), "label")
-    kept = (
-        counts.where("label IS NOT NULL")
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= cap)
-        .selectExpr("feature", "rank - 1 AS labelIndex", "label", "frequency", "0L AS foldedLabels")
+    kept = _top_labels(counts.where("label IS NOT NULL"), cap, len(features)).selectExpr(
+        "feature", "labelIndex", "label", "frequency", "0L AS foldedLabels"
     )
 
     def totals(entries: DataFrame, prefix: str) -> DataFrame:
@@ -151,3 +143,21 @@ def vocabulary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .fillna(0, frequencies)
         .select("feature", "label", "oldIndex", "newIndex", *frequencies, change.alias("change"))
     )
+
+
+def _label_order() -> list[Column]:
+    return [F.desc("frequency"), F.asc("label")]
+
+
+def _rank_labels(counts: DataFrame, features: int) -> DataFrame:
+    ranked = number_rows(counts, "feature", _label_order(), "labelIndex", groups=features)
+    return ranked.withColumn("labelIndex", F.col("labelIndex").cast("int"))
+
+
+def _top_labels(counts: DataFrame, cap: int, features: int) -> DataFrame:
+    """Up to a threshold, Spark cuts each task's labels to the cap before the window's shuffle."""
+    if cap > int(counts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return _rank_labels(counts, features).where(F.col("labelIndex") < cap)
+    rank = F.row_number().over(Window.partitionBy("feature").orderBy(_label_order()))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= cap)
+    return top.withColumn("labelIndex", F.col("rank") - 1)

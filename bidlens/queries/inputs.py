@@ -34,8 +34,11 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return auction_bids(logged_events(spark, data_dir))
 
 
-def log_in_folders(spark: SparkSession, data_dir: str) -> str:
-    """Store the log in day and hour folders, as the jobs expect it, and return their root."""
-    log_dir = f"{work_folder(spark, 'log')}/events"
-    write_event_log(read_events(spark, data_dir), log_dir)
+def log_in_folders(spark: SparkSession, data_dir: str, run_date: date | None = None) -> str:
+    """Store the log in day and hour folders, as the jobs expect it, and return their root.
+
+    With a ``run_date``, only the days that its job will read are copied.
+    """
+    events, log_dir = read_events(spark, data_dir), f"{work_folder(spark, 'log')}/events"
+    write_event_log(training_window(events, run_date) if run_date else events, log_dir)
     return log_dir

@@ -26,9 +26,9 @@ _CSV_FORMAT = {
 _CSV_ROWS_PER_FILE = 500_000
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path``. Vectors are kept as vectors."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Store a table, keeping vectors as vectors. Without ``overwrite``, ``path`` must be new."""
+    rows.write.parquet(path, mode="overwrite" if overwrite else "error")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,9 +36,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def store_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back."""
-    write_parquet(rows, path)
+def store_parquet(rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Store a table with `write_parquet` and return it as read back."""
+    write_parquet(rows, path, overwrite)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

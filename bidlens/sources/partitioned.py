@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from bidlens.operators.joins import possible_matches
 from bidlens.sources.files import small_table
 from bidlens.sources.filesystem import glob
-from bidlens.sources.workspace import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -68,16 +67,19 @@ class PartitionedTable:
 
         Repeating the call adds nothing, or just what a stopped call left out. Only the partitions
         that ``rows`` belong in are read, and these are returned. ``complete`` derives any further
-        columns of the table, for the new rows alone.
+        columns of the table, for the new rows alone. ``rows`` is read up to three times.
         """
-        with cached(rows.distinct()) as arriving:
-            sizes = self.partition_sizes(arriving)
-            new = arriving
-            if overlap := sizes.keys() & self.partitions():
-                stored = self.read(overlap).select(rows.columns)
-                new = arriving.exceptAll(possible_matches(stored, arriving, sum(sizes.values())))
-            if sizes:
-                self.append(complete(new) if complete else new)
+        sizes = self.partition_sizes(rows)
+        marked = rows.selectExpr("*", "true AS _new")
+        if overlap := sizes.keys() & self.partitions():
+            stored = self.read(overlap).select(rows.columns)
+            known = possible_matches(stored, rows, sum(sizes.values()))
+            marked = marked.union(known.selectExpr("*", "false AS _new"))
+        # One aggregation drops both the repeats and the known rows, and combines copies early.
+        distinct = marked.groupBy(rows.columns).agg(F.expr("every(_new) AS _new"))
+        new = distinct.where("_new").drop("_new")
+        if sizes:
+            self.append(complete(new) if complete else new)
         return list(sizes)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidlens.sources.files import store_parquet
 from bidlens.sources.filesystem import create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,10 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a row checkpoint, the table is compressed and lets each reader skip columns.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store_parquet(rows, f"{work_folder(rows.sparkSession, 'stage')}/rows")
 
 
 @contextmanager

@@ -29,6 +29,7 @@ from bidlens.schema import (
 )
 from bidlens.sources.messages import accepted_events
 from bidlens.sources.partitioned import PartitionedTable
+from bidlens.sources.workspace import cached
 from bidlens.streaming.control import start
 
 DAILY_REVENUE_SCHEMA = struct_of(
@@ -115,7 +116,9 @@ def _summarize(
     details = PartitionedTable(spark, f"{output_dir}/details", detail_schema, ("eventDay",))
 
     def upsert(batch: DataFrame, _: int) -> None:
-        if days := details.insert_missing(batch, complete):
+        with cached(batch):
+            days = details.insert_missing(batch, complete)
+        if days:
             summary = summary_of(details.read(days))
             summary_table(spark, output_dir, summary.schema).replace_partitions(summary)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidlens.codes import IMPRESSION
 from bidlens.functions.times import event_day
 from bidlens.operators.bids import flat_responses
+from bidlens.operators.joins import possible_matches
 from bidlens.operators.requests import event_day_column
 from bidlens.operators.revenue import (
     IMPRESSION_WINDOW_MS,
@@ -14,8 +15,10 @@ from bidlens.operators.revenue import (
     match_impressions,
     request_outcomes,
 )
+from bidlens.operators.sampling import AUCTION_KEY
 from bidlens.schema import FLAT_BID_SCHEMA, LONG, extended
 from bidlens.sources.partitioned import PartitionedTable
+from bidlens.sources.workspace import cached
 from bidlens.streaming.control import start
 
 
@@ -55,16 +58,20 @@ def start_win_impressions(
     nearby_days = F.array(*(event_day(F.try_add("eventTimestamp", F.lit(ms))) for ms in shifts))
 
     def add_matches(batch: DataFrame, _: int) -> None:
-        arriving = _wins_and_impressions(batch)
-        seen.insert_missing(arriving)
-        days = seen.partition_sizes(arriving.select(F.explode(nearby_days).alias("eventDay")))
-        related = seen.read(days).join(arriving.select("sessionId").distinct(), "sessionId", "semi")
-        pairs = match_impressions(related.where("won"), related.where("won IS NULL"))
-        matches.insert_missing(pairs)
+        with cached(_wins_and_impressions(batch).distinct()) as arriving:
+            seen.insert_missing(arriving)
+            days = seen.partition_sizes(arriving.select(F.explode(nearby_days).alias("eventDay")))
+            related = possible_matches(seen.read(days), arriving, sum(days.values()), AUCTION_KEY)
+            with cached(_pairs(arriving, related).union(_pairs(related, arriving))) as pairs:
+                matches.insert_missing(pairs)
 
     return start(events.writeStream.foreachBatch(add_matches), checkpoint_dir, interval)
 
 
+def _pairs(with_wins: DataFrame, with_impressions: DataFrame) -> DataFrame:
+    return match_impressions(with_wins.where("won"), with_impressions.where("won IS NULL"))
+
+
 def _wins_and_impressions(events: DataFrame) -> DataFrame:
     matchable = events.dropna(subset=["sessionId", "eventTimestamp"])
     impressions = matchable.where(F.col("eventType") == IMPRESSION).select(

@@ -43,7 +43,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Tables with enough rows to judge a model or a random draw."""
+    """Tables with enough rows to measure a model or a random draw."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -138,6 +138,6 @@ def test_daily_run_goes_on_after_the_last_finished_stage(spark, log_dir, odd_dir
 
 
 def test_a_query_can_be_stored_from_the_command_line(spark, small_dir, tmp_path):
-    run_command("query", "daily_revenue", data=small_dir, output=tmp_path)
+    run_command("query", "daily_revenue", data=small_dir, output=tmp_path / "result")
     expected = duckdb_result(duckdb_sql("daily_revenue"), small_dir)
-    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)

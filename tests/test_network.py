@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bidlens.models.network import (
+    AVERAGED_STEPS,
     Architecture,
     CrossEntropy,
     Network,
@@ -51,14 +52,19 @@ def test_sparse_rmsprop_equals_dense_rmsprop():
     dense, squares = random.normal(size=architecture.size), np.zeros(architecture.size)
     network = Network(architecture, dense.copy())
     optimizer = SparseRmsProp(network, rate=0.01)
+    visited = []
     for _ in range(30):
         _, gradient = network.gradient(*random_batch(random, 3), SquaredError())
         optimizer.step(gradient)
         full = as_vector(architecture, gradient)
         squares = 0.9 * squares + 0.1 * full**2
         dense -= 0.01 * full / (np.sqrt(squares) + 1e-7)
+        visited.append(dense.copy())
     np.testing.assert_allclose(network.parameters, dense, atol=1e-12)
 
+    optimizer.settle()
+    np.testing.assert_allclose(network.parameters, np.mean(visited[-AVERAGED_STEPS:], axis=0))
+
 
 def test_softmax_survives_huge_values():
     np.testing.assert_allclose(softmax(np.array([[1e300, 1e300, -1e300]])), [[0.5, 0.5, 0]])

@@ -42,7 +42,7 @@ def lookup_model(target, outputs_by_network):
     return Model(target, ModelInputs(labels, {}), network)
 
 
-def test_a_stored_model_predicts_alike_whether_broadcast_or_joined(spark, model, toy_rows, tmp_path):
+def test_a_stored_model_predicts_alike_broadcast_or_joined(spark, model, toy_rows, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     store.publish(model, MONDAY)
     whole, joined = store.current(PRICE_TARGET), store.load(store.latest(PRICE_TARGET), 2000)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import quoted, stacked
+from bidlens.functions.columns import stacked
 from bidlens.models.inputs import PRE_BID_FEATURES, FeatureSet, ModelInputs, frequent_labels
 from bidlens.models.shards import Batch, Shards, packed_shards
 from bidlens.operators.joins import BROADCAST_BYTES, join_large_dictionaries
@@ -39,7 +39,6 @@ class LinearModel:
     ``rare_weights`` has the ``value`` of each further ``label`` of the ``rare_features``.
     """
 
-    features: FeatureSet
     inputs: ModelInputs
     weights: np.ndarray
     rare_weights: DataFrame | None = None
@@ -47,7 +46,7 @@ class LinearModel:
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted price. Values that no training row had weigh nothing."""
-        prepared = _with_rare_total(self, _with_terms(rows, self.features))
+        prepared = _with_rare_total(self, rows)
         return prepared.select(*rows.columns, _prediction(self, rows).alias(output))
 
 
@@ -62,35 +61,25 @@ def fit_ridge(
     The intercept is free. Numbers are unscaled with null as 0, and null is a value of a category
     like any other. There must be ``bids``, all of them priced. They are read several times.
     """
-    rows = _with_terms(bids, features)
-    terms = [_term(name) for name in features.categories]
-    labels, least_frequency = frequent_labels(rows, terms, 1, budget=broadcast_bytes)
+    labels, least_frequency = frequent_labels(
+        bids, features.categories, weights_per_label=1, budget=broadcast_bytes, null_is_label=True
+    )
     inputs = ModelInputs(labels, dict.fromkeys(features.numbers, Scaling(0.0, 1.0)))
-    model = LinearModel(features, inputs, np.zeros(inputs.slots + len(inputs.scaling) + 1))
+    model = LinearModel(inputs, np.zeros(inputs.slots + len(inputs.scaling) + 1))
     shrinkage = penalty * bids.count()
 
     for _ in range(_MAX_STEPS):
         remainder = F.col(PRICE) - F.col("_rare_total")
-        with packed_shards(_with_rare_total(model, rows), inputs, remainder) as shards:
+        with packed_shards(_with_rare_total(model, bids), inputs, remainder) as shards:
             model = replace(model, weights=_solve(shards, inputs, model.weights, shrinkage))
         if least_frequency == 1:
             return model
-        model, distance = _update_rare_weights(model, rows, least_frequency, shrinkage)
+        model, distance = _update_rare_weights(model, bids, least_frequency, shrinkage)
         if distance < _TOLERANCE:
             return model
     raise ArithmeticError("The weights of the rare labels did not converge")
 
 
-def _term(feature: str) -> str:
-    return f"_term_{feature}"
-
-
-def _with_terms(rows: DataFrame, features: FeatureSet) -> DataFrame:
-    """Add each category as text that is never null, so that null gets a label too."""
-    texts = (f"coalesce('=' || {quoted(c)}, '') AS {quoted(_term(c))}" for c in features.categories)
-    return rows.selectExpr("*", *texts)
-
-
 def _with_rare_total(model: LinearModel, rows: DataFrame) -> DataFrame:
     tables = {c: model.rare_weights.where(F.col("feature") == c) for c in model.rare_features}
     total = sum((F.zeroifnull(f"{name}_weight") for name in tables), F.lit(0.0))
@@ -119,28 +108,28 @@ def _update_rare_weights(
     Every feature of a row may move at the same time. Counting each row once per feature damps the
     step so that it can't overshoot.
     """
-    terms = list(model.inputs.labels)
+    features = list(model.inputs.labels)
     residuals = _with_rare_total(model, rows).select(
-        *terms, (F.col(PRICE) - _prediction(model, rows)).alias("residual")
+        *features, (F.col(PRICE) - _prediction(model, rows)).alias("residual")
     )
     rare = (
-        residuals.select(stacked(terms), "residual")
+        residuals.select(stacked(features), "residual")
         .groupBy("feature", "label")
         .agg(F.count("*").alias("frequency"), F.sum("residual").alias("residual"))
-        .where(F.col("frequency") < least_frequency)
+        .where(F.isnotnull("label") & (F.col("frequency") < least_frequency))
     )
     old = F.lit(0.0)
     if model.rare_weights is not None:
         rare = rare.join(model.rare_weights, ["feature", "label"])
         old = F.col("value")
     slope = F.col("residual") - shrinkage * old
-    step = slope / (len(terms) * F.col("frequency") + shrinkage)
+    step = slope / (len(features) * F.col("frequency") + shrinkage)
     updated = materialize(
         rare.select("feature", "label", (old + step).alias("value"), F.abs(slope).alias("slope"))
     )
     slopes = dict(updated.groupBy("feature").max("slope").collect())
     model = replace(model, rare_weights=updated.drop("slope"), rare_features=tuple(sorted(slopes)))
-    return model, max(slopes.values()) / shrinkage
+    return model, max(slopes.values(), default=0.0) / shrinkage
 
 
 def _solve(

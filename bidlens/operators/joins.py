@@ -88,9 +88,14 @@ def join_large_dictionaries(
 
 
 def _hot_entries(rows: DataFrame, label: Column, dictionary: DataFrame) -> DataFrame:
-    """The most frequent labels of ``rows``, with their values where the dictionary knows them."""
+    """The most frequent labels of ``rows``, with their values where the dictionary knows them.
+
+    A stream can't be counted ahead of time, but its batches bound what any task receives.
+    """
+    renamed = ("label AS _hot_label", "value AS _hot_value")
+    if rows.isStreaming:
+        return dictionary.selectExpr(*renamed).where(F.lit(False))
     counts = rows.groupBy(label.alias("label")).count()
     hot = counts.orderBy(F.desc("count"), "label").limit(HOT_LABELS).select("label")
     known = dictionary.join(F.broadcast(hot), "label", "left_semi")
-    entries = hot.join(F.broadcast(known), "label", "left")
-    return F.broadcast(entries.selectExpr("label AS _hot_label", "value AS _hot_value"))
+    return F.broadcast(hot.join(F.broadcast(known), "label", "left").selectExpr(*renamed))

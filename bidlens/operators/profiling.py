@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import fractional_columns, quoted, stacked
 from bidlens.operators.joins import for_every_feature, join_null_safe
 from bidlens.operators.ordering import QUARTILES, exact_quantiles
-from bidlens.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PRICE, TIME_FEATURES
+from bidlens.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PRICE
 
 # A price is an outlier if it lies more than this many interquartile ranges beyond a quartile.
 FENCE_WIDTH = 1.5
@@ -62,11 +62,12 @@ def fit_scaling(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) ->
     """Learn the scaling of numeric or boolean features. Undefined statistics become 0."""
     if not features:
         return {}
-    numbers = [f"double({quoted(name)})" for name in features]
-    found = rows.selectExpr(*(f"array(avg({x}), stddev_samp({x}))" for x in numbers)).first()
+    # Merging the partitions of a constant column can leave a tiny deviation instead of none.
+    statistics = "array(avg({0}), if(min({0}) < max({0}), stddev_samp({0}), 0))"
+    found = rows.selectExpr(*(statistics.format(f"double({quoted(c)})") for c in features)).first()
     return {
-        name: Scaling(*(x if x is not None and math.isfinite(x) else 0.0 for x in statistics))
-        for name, statistics in zip(features, found, strict=True)
+        name: Scaling(*(x if x is not None and math.isfinite(x) else 0.0 for x in pair))
+        for name, pair in zip(features, found, strict=True)
     }
 
 
@@ -100,9 +101,7 @@ def remove_outliers(rows: DataFrame, column: str = PRICE, width: float = FENCE_W
     return rows.where(F.col(column).isNull() | F.col(column).between(low, high))
 
 
-def price_by_feature(
-    bids: DataFrame, features: Sequence[str] = (*TIME_FEATURES, "actualSize", "deviceOsInt")
-) -> DataFrame:
+def price_by_feature(bids: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean, spread and exact median of the price for each label of each feature.
 
     All ``bids`` must be priced. They are read twice.

@@ -92,6 +92,6 @@ def rebalance(rows: DataFrame, partitions: int = SHARDS) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, and no other."""
+    """Spread a scan that would leave most cores idle. Only a small input has so few splits."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return rebalance(scan, cores) if scan.select().rdd.getNumPartitions() < cores else scan
+    return rebalance(scan, cores) if scan.select().rdd.getNumPartitions() < cores / 2 else scan

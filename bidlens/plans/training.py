@@ -1,6 +1,6 @@
 """The daily training jobs: on the prepared files with all features, and for serving."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from bidlens.operators.bids import auction_bids, drop_incomplete, priced
 from bidlens.operators.encoding import index_name
 from bidlens.operators.profiling import describe_features, missing_counts, remove_outliers
 from bidlens.operators.sampling import (
+    TEST,
     TRAIN,
     auction_split,
     head_batch,
@@ -48,9 +49,9 @@ SIGMOID_SETTINGS = TrainingSettings(
 STATUS_SETTINGS = TrainingSettings(epochs=12, learning_rate=0.002, keep_best=True)
 
 
-def clean_priced_bids(events: DataFrame) -> DataFrame:
+def clean_priced_bids(events: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
     """The priced responses without outliers, stored so that they are cheap to read again."""
-    return remove_outliers(materialize(priced(auction_bids(events))))
+    return remove_outliers(materialize(priced(auction_bids(events)).select(*columns)))
 
 
 def price_predictions(model: Model, rows: DataFrame) -> DataFrame:
@@ -88,12 +89,13 @@ def run_training(
     The model reads vocabulary positions and what is known after the auction, so it belongs in a
     store of its own and not among the serving models.
     """
-    sets = materialize(read_prepared_sets(spark, train_dir, test_dir).drop("width"))
-    rows = validation_holdout(drop_incomplete(sets), seed=settings.seed)
+    files = read_prepared_sets(spark, train_dir, test_dir).drop("width")
+    sets = materialize(validation_holdout(files, seed=settings.seed))
+    rows = drop_incomplete(sets)
     train = rows.where(in_split(TRAIN))
     untrained = initial_model(rows, settings)
     reports = {
-        "missing_counts": missing_counts(sets.where(in_split(TRAIN)).drop("split")),
+        "missing_counts": missing_counts(sets.where(~in_split(TEST)).drop("split")),
         "training_statistics": describe_features(train),
         # Computed now, so that inputs which the network can't take fail before the long fit.
         "trial_predictions": materialize(price_predictions(untrained, head_batch(train))),

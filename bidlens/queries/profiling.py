@@ -8,7 +8,7 @@ from bidlens.operators import profiling, quality, sketches
 from bidlens.operators.bids import all_bids, labelled_bids, priced
 from bidlens.plans.training import clean_priced_bids
 from bidlens.queries.inputs import RUN_DATE, flat_bids, logged_events, responses, training_window
-from bidlens.schema import NETWORK, NUMERIC_FEATURES, PRICE
+from bidlens.schema import NETWORK, NUMERIC_FEATURES, PRICE, TIME_FEATURES
 from bidlens.sources import messages
 from bidlens.sources.tables import EVENTS, read_events, read_messages, table_path
 from bidlens.sources.workspace import materialize
@@ -68,7 +68,9 @@ def network_price_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def price_by_time_and_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move with the calendar, the screen size and the operating system."""
-    return profiling.price_by_feature(clean_priced_bids(logged_events(spark, data_dir)))
+    features = [*TIME_FEATURES, "actualSize", "deviceOsInt"]
+    bids = clean_priced_bids(logged_events(spark, data_dir), [*features, PRICE])
+    return profiling.price_by_feature(bids, features)
 
 
 def feature_price_association(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ def in_lookback(column: str, run_date: date, days: int) -> Column:
     return F.col(column).between(window[0], window[-1])
 
 
-def write_event_log(events: DataFrame, log_dir: str, mode: str = "error") -> None:
-    """Store events in the folders that their ``day`` and ``hour`` columns name."""
-    events.hint("rebalance", *LOG_FOLDERS).write.parquet(log_dir, mode, list(LOG_FOLDERS))
+def write_event_log(events: DataFrame, log_dir: str) -> None:
+    """Add events to a new or existing log, in the folders that their ``day`` and ``hour`` name."""
+    PartitionedTable(events.sparkSession, log_dir, LOG_SCHEMA, LOG_FOLDERS).append(events)
 
 
 def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:

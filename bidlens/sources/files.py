@@ -1,10 +1,11 @@
 """Parquet and CSV files that give back exactly the values that were written."""
 
+import secrets
 import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +32,16 @@ def write_parquet(rows: DataFrame, path: str, overwrite: bool = False) -> None:
     rows.write.parquet(path, mode="overwrite" if overwrite else "error")
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add files to a table, and none of those that a killed job left uncommitted in it.
+
+    Hadoop's committer publishes all that it finds in the staging folder of its attempt id, which
+    is 0 for every job unless it is set.
+    """
+    attempt = secrets.randbelow(2**31)
+    writer.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidlens.operators.joins import possible_matches
-from bidlens.sources.files import small_table
+from bidlens.sources.files import append_parquet, small_table
 from bidlens.sources.filesystem import glob
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -53,7 +53,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files. No existing file changes."""
-        self._writer(rows).mode("append").parquet(self.path)
+        append_parquet(self._writer(rows), self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` belong in, and no others."""

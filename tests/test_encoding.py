@@ -64,6 +64,11 @@ def test_every_feature_has_a_spare_row_under_a_cap(training):
     assert_same_rows(capped_vocabulary(training, 2, FEATURES), kept + spare)
 
 
+def test_a_cap_beyond_all_labels_folds_only_nulls(training):
+    kept = [("city", 0, "b", 2, 0), ("city", 1, "a", 1, 0), ("city", 2, "c", 1, 0)]
+    assert_same_rows(capped_vocabulary(training, 10**6, ["city"]), [*kept, ("city", 3, None, 1, 0)])
+
+
 def test_vector_names_keep_the_prefix_only_for_response_features():
     names = map(encoding.vector_name, ["actualDeviceIDType", "ageInt", "actualSeatId"])
     stems = [name.removesuffix("_oneHotEncoded") for name in names]

@@ -69,7 +69,7 @@ def test_without_prices_no_row_is_an_outlier(spark):
     assert profiling.remove_outliers(prices(spark, [None, None])).count() == 2
 
 
-@pytest.mark.parametrize("training", [[], [3.0], [3.0, 3.0]])
+@pytest.mark.parametrize("training", [[], [3.0], [3.0, 3.0], [0.1] * 88])
 def test_a_feature_without_spread_scales_to_zero(spark, training):
     scaling = profiling.fit_scaling(prices(spark, training), [PRICE])
     assert rows_of(profiling.standardize(prices(spark, [9.0]), scaling)) == [(9.0, 0.0)]

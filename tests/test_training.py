@@ -13,7 +13,14 @@ from bidlens.models.network import Network, SquaredError
 from bidlens.models.pruning import prune_features
 from bidlens.models.scoring import STATUS_TARGET, predict_price, predict_status
 from bidlens.models.shards import packed_shards, shard_count
-from bidlens.models.training import TrainingSettings, continue_training, initial_model, train_model
+from bidlens.models.training import (
+    TrainingSettings,
+    continue_training,
+    initial_model,
+    run_epochs,
+    train_model,
+    training_shards,
+)
 from bidlens.operators.sampling import TRAIN, in_split
 from bidlens.schema import FLOOR, PRICE
 from tests.builders import TOY_FEATURES, TOY_SCHEMA, arrow_table, toy_bids
@@ -55,6 +62,16 @@ def test_weights_depend_on_the_train_rows_alone(trained, toy_rows):
     np.testing.assert_array_equal(again.network.parameters, trained.model.network.parameters)
 
 
+def test_lost_shards_are_rebuilt_as_they_were(trained, toy_rows):
+    model = initial_model(toy_rows, SETTINGS)
+    with training_shards(model, toy_rows, SETTINGS) as shards:
+        epochs = run_epochs(model, shards, SETTINGS)
+        next(epochs)
+        shards.batches.unpersist(blocking=True)
+        *_, last = epochs
+    np.testing.assert_array_equal(last.model.network.parameters, trained.model.network.parameters)
+
+
 def test_the_best_epoch_can_be_kept(toy_rows):
     price = F.when(in_split(TRAIN), F.col(PRICE)).otherwise(2.0)
     rows = toy_rows.withColumn(PRICE, price)

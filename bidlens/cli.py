@@ -9,7 +9,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlens.models.decisions import Marketplace
+from bidlens.models.decisions import Marketplace, demand_networks
+from bidlens.models.scoring import PRICE_TARGET
 from bidlens.models.store import ModelStore
 from bidlens.models.training import TrainingSettings
 from bidlens.plans import incremental
@@ -27,14 +28,21 @@ from bidlens.queries import (
     streams,
     training,
 )
-from bidlens.schema import MESSAGE_SCHEMA, NETWORK_SCHEMA, PRE_BID_CATEGORIES, REQUEST_SCHEMA
+from bidlens.schema import (
+    LOG_SCHEMA,
+    MESSAGE_SCHEMA,
+    NETWORK_SCHEMA,
+    PRE_BID_CATEGORIES,
+    REQUEST_SCHEMA,
+)
 from bidlens.session import build_session
 from bidlens.sources.event_log import LOOKBACK_DAYS, read_event_log, scan_recent_days
 from bidlens.sources.files import read_parquet, write_parquet
 from bidlens.sources.messages import accepted_events
+from bidlens.streaming import summaries, tables
 from bidlens.streaming.control import folder_stream, wait_for
 from bidlens.streaming.landing import start_landing
-from bidlens.streaming.serving import start_serving
+from bidlens.streaming.serving import start_serving, start_versioned_scoring
 
 Arguments = argparse.Namespace
 
@@ -52,6 +60,12 @@ _FOLDERS = {
     "train": "the prepared train files",
 }
 
+_MAINTAINED_TABLES = {
+    "flat-bids": tables.start_flat_bids,
+    "network-hours": summaries.start_network_hours,
+    "win-impressions": tables.start_win_impressions,
+}
+
 _OPTIONS = {
     "drop-features": {
         "nargs": "+",
@@ -66,6 +80,7 @@ _OPTIONS = {
     "last-day": {"type": date.fromisoformat, "default": date.max, "help": "end of the range"},
     "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days before the run date"},
     "run-date": {"type": date.fromisoformat, "help": "as YYYY-MM-DD; by default today, in UTC"},
+    "table": {"required": True, "choices": _MAINTAINED_TABLES, "help": "the table to maintain"},
     "traffic-share": {"type": float, "default": 1.0, "help": "share of the auctions to use"},
 }
 
@@ -124,7 +139,34 @@ def serve(spark: SparkSession, args: Arguments) -> None:
     networks = read_parquet(spark, args.networks, NETWORK_SCHEMA)
     market = Marketplace.load(ModelStore(spark, args.models), networks)
     requests = folder_stream(spark, args.requests, REQUEST_SCHEMA)
-    wait_for(start_serving(requests, market, args.output, args.checkpoint, args.interval))
+    wait_for(start_serving(requests, market, *_stream_output(args)))
+
+
+def score_stream(spark: SparkSession, args: Arguments) -> None:
+    """Score arriving requests, each with the price model that was in force at its time."""
+    store = ModelStore(spark, args.models)
+    networks = demand_networks(read_parquet(spark, args.networks, NETWORK_SCHEMA))
+    requests = folder_stream(spark, args.requests, REQUEST_SCHEMA)
+    wait_for(start_versioned_scoring(requests, store, networks, *_stream_output(args)))
+
+
+def maintain(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table up to date as files arrive in the log."""
+    events = folder_stream(spark, args.log, LOG_SCHEMA)
+    wait_for(_MAINTAINED_TABLES[args.table](events, *_stream_output(args)))
+
+
+def track_revenue(spark: SparkSession, args: Arguments) -> None:
+    """Keep each day's fill rate and winning price current as messages arrive."""
+    messages = folder_stream(spark, args.messages, MESSAGE_SCHEMA)
+    wait_for(summaries.start_daily_revenue(messages, *_stream_output(args)))
+
+
+def track_error(spark: SparkSession, args: Arguments) -> None:
+    """Keep the current price model's error per day and network current as messages arrive."""
+    model = ModelStore(spark, args.models).current(PRICE_TARGET)
+    messages = folder_stream(spark, args.messages, MESSAGE_SCHEMA)
+    wait_for(summaries.start_prediction_error(messages, model, *_stream_output(args)))
 
 
 def daily_run(spark: SparkSession, args: Arguments) -> None:
@@ -181,7 +223,8 @@ def build_parser() -> argparse.ArgumentParser:
     window = ("log", "run-date", "lookback-days")
     modelling = ("traffic-share", "epochs", "drop-features")
     serving = ("requests", "networks", "models", "output")
-    add(land, "messages", "output", "quarantine", "checkpoint", "interval")
+    streaming = ("checkpoint", "interval")
+    add(land, "messages", "output", "quarantine", *streaming)
     add(merge_messages, "messages", "log")
     add(backfill, "log", "output", "first-day", "last-day")
     add(merge_bids, *window, "output")
@@ -189,7 +232,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(train, "train", "test", "models", "run-date", "epochs")
     add(retrain, *window, "models", *modelling)
     add(score, *serving)
-    add(serve, *serving, "checkpoint", "interval")
+    add(serve, *serving, *streaming)
+    add(score_stream, *serving, *streaming)
+    add(maintain, "table", "log", "output", *streaming)
+    add(track_revenue, "messages", "output", *streaming)
+    add(track_error, "messages", "models", "output", *streaming)
     add(daily_run, "messages", *window, *serving, *modelling)
     querying = add(query, "data")
     names = sorted(available_queries())
@@ -206,6 +253,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(build_session(args.master), args)
 
 
+def _stream_output(args: Arguments) -> tuple[str, str, str | None]:
+    return args.output, args.checkpoint, args.interval
+
+
 def _price_settings(args: Arguments) -> TrainingSettings:
     features = PRICE_SETTINGS.features.without(args.drop_features)
     return replace(PRICE_SETTINGS, epochs=args.epochs, features=features)

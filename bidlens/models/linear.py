@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import stacked
 from bidlens.models.inputs import PRE_BID_FEATURES, FeatureSet, ModelInputs, frequent_labels
 from bidlens.models.shards import Batch, Shards, packed_shards
 from bidlens.operators.joins import BROADCAST_BYTES, join_large_dictionaries
 from bidlens.operators.profiling import Scaling
+from bidlens.operators.vocabulary import aggregate_by_label
 from bidlens.schema import PRICE
 from bidlens.sources.workspace import materialize
 
@@ -112,12 +112,9 @@ def _update_rare_weights(
     residuals = _with_rare_total(model, rows).select(
         *features, (F.col(PRICE) - _prediction(model, rows)).alias("residual")
     )
-    rare = (
-        residuals.select(stacked(features), "residual")
-        .groupBy("feature", "label")
-        .agg(F.count("*").alias("frequency"), F.sum("residual").alias("residual"))
-        .where(F.isnotnull("label") & (F.col("frequency") < least_frequency))
-    )
+    totals = F.count("*").alias("frequency"), F.sum("residual").alias("residual")
+    is_rare = F.isnotnull("label") & (F.col("frequency") < least_frequency)
+    rare = aggregate_by_label(residuals, features, *totals).where(is_rare)
     old = F.lit(0.0)
     if model.rare_weights is not None:
         rare = rare.join(model.rare_weights, ["feature", "label"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import fractional_columns, quoted, stacked
 from bidlens.operators.joins import for_every_feature, join_null_safe
 from bidlens.operators.ordering import QUARTILES, exact_quantiles
+from bidlens.operators.vocabulary import aggregate_by_label
 from bidlens.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PRICE
 
 # A price is an outlier if it lies more than this many interquartile ranges beyond a quartile.
@@ -127,10 +128,8 @@ def feature_price_association(
     total, mean, std, lowest, highest = bids.agg(*moments(PRICE)).first()
     total_squares = std**2 * (total - 1) if lowest != highest else None
 
-    deviations = bids.select(stacked(features), (F.col(PRICE) - (mean or 0.0)).alias("deviation"))
-    labels = deviations.groupBy("feature", "label").agg(
-        F.expr("pow(sum(deviation), 2) / count(*) AS squares")
-    )
+    squares = F.sum(F.col(PRICE) - (mean or 0.0)) ** 2 / F.count("*")
+    labels = aggregate_by_label(bids, features, squares.alias("squares"))
     between = labels.groupBy("feature").agg(
         F.count("*").alias("groupCount"), F.expr("if(count(*) > 1, sum(squares), 0) AS squares")
     )

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import stacked
+from bidlens.functions.columns import quoted, text_literal
 from bidlens.operators.joins import for_every_feature
 from bidlens.operators.ordering import number_rows
 from bidlens.schema import CATEGORY_COLUMNS, CONTEXT_CATEGORIES, INT, LONG, TEXT, struct_of
@@ -57,10 +57,26 @@ class Vocabulary:
         return {feature: (labels, size) for feature, labels, size in sizes.collect()}
 
 
+def aggregate_by_label(rows: DataFrame, features: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by each feature on its own, in a single pass: one row per ``feature`` and ``label``.
+
+    A label is a value as text, and null is a group too. Features go by number until the groups are
+    formed, because hashing their names for every value would take a third of the time.
+    """
+    labels = ", ".join(f"string({quoted(name)})" for name in features)
+    names = ", ".join(map(text_literal, features))
+    return (
+        rows.selectExpr("*", f"posexplode(array({labels})) AS (_feature, _label)")
+        .groupBy("_feature", "_label")
+        .agg(*aggregates)
+        .withColumn("_feature", F.expr(f"array({names})[_feature]"))
+        .withColumnsRenamed({"_feature": "feature", "_label": "label"})
+    )
+
+
 def value_counts(rows: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """The ``frequency`` of each ``feature``'s values as text, null included, in a single pass."""
-    values = rows.select(stacked(features))
-    return values.groupBy("feature", "label").agg(F.count("*").alias("frequency"))
+    """The ``frequency`` of each ``feature``'s values, null included."""
+    return aggregate_by_label(rows, features, F.count("*").alias("frequency"))
 
 
 def label_counts(rows: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:

@@ -14,7 +14,7 @@ from bidlens.sources.files import small_table
 BROADCAST_BYTES = 64 * 2**20
 BROADCAST_ROWS = 2_000_000
 
-# Outside its this many most frequent labels, no label of a column holds over 0.1% of the rows.
+# A label that isn't among a column's 1,000 most frequent holds at most 0.1% of the rows.
 HOT_LABELS = 1000
 
 
@@ -40,14 +40,21 @@ def possible_matches(
 ) -> DataFrame:
     """At least the ``stored`` rows whose ``key``, by default all their columns, is ``arriving``.
 
-    If few rows arrive, their hashes are broadcast and the large side is thinned out while it is
-    scanned, so that it never has to be shuffled. Otherwise all of ``stored`` is returned.
+    The large side is thinned out while it is scanned, so that its rows needn't be shuffled. The
+    sieve is a Bloom filter, held as a table of at most `BROADCAST_ROWS` 64-bit words. Many arriving
+    rows would fill it up, so these are first cut to the hashes that both sides have.
     """
+    row_hash = F.xxhash64(*(key or stored.columns)).alias("_hash")
+    hashes, hashed = arriving.select(row_hash), stored.select("*", row_hash)
     if arriving_rows > BROADCAST_ROWS:
-        return stored
-    row_hash = F.xxhash64(*(key or stored.columns))
-    hashes = F.broadcast(arriving.select(row_hash.alias("_hash")))
-    return stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
+        hashes = hashes.distinct().intersect(hashed.select("_hash").distinct())
+
+    # A hash picks its word by its high bits, and three bits in that word by its low ones.
+    place = f"(_hash >>> 18) % {BROADCAST_ROWS}"
+    bits = " | ".join(f"(1L << int((_hash >>> {shift}) & 63))" for shift in (0, 6, 12))
+    words = hashes.groupBy(F.expr(f"{place} AS _place")).agg(F.expr(f"bit_or({bits}) AS _word"))
+    has_bits = F.expr(f"_place = {place} AND (({bits}) & ~_word) = 0")
+    return hashed.join(F.broadcast(words), has_bits, "left_semi").drop("_hash")
 
 
 def fitting_features(sizes: Mapping[str, int], budget: int) -> list[str]:

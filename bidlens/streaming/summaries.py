@@ -52,8 +52,6 @@ PREDICTION_ERROR_SCHEMA = struct_of(
     eventDay=DATE, actualNetworkId=LONG, pricedRows=LONG, mae=DOUBLE, mse=DOUBLE, meanError=DOUBLE
 )
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def summary_table(spark: SparkSession, output_dir: str, schema: StructType) -> PartitionedTable:
     """The summary that one of these streams keeps under ``output_dir``."""
@@ -64,8 +62,13 @@ def start_daily_revenue(
     messages: DataFrame, output_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each day's fill rate and winning price current. A redelivered request counts once."""
-    outcomes = request_outcomes(accepted_events(messages))
-    writer = _summarize(outcomes, output_dir, OUTCOME_SCHEMA, daily_revenue)
+    auctions = _detail_table(messages.sparkSession, output_dir, OUTCOME_SCHEMA)
+
+    def changed_days(outcomes: DataFrame) -> DataFrame:
+        days = auctions.insert_missing(outcomes)
+        return daily_revenue(auctions.read(days))
+
+    writer = _upserting(request_outcomes(accepted_events(messages)), output_dir, changed_days)
     return start(writer, checkpoint_dir, interval)
 
 
@@ -77,13 +80,15 @@ def start_network_hours(
     Spark's state store holds the running totals, one row per network and hour. The detail table
     gets the totals that a batch changed, of which the one with the most responses is the newest.
     """
+    changes = _detail_table(events.sparkSession, output_dir, NETWORK_HOUR_SCHEMA)
 
-    def newest(totals: DataFrame) -> DataFrame:
-        hours = totals.groupBy(NETWORK, "eventDay", "hour")
+    def changed_days(totals: DataFrame) -> DataFrame:
+        # A stateful stream doesn't merge small partitions, and would write a file from each.
+        changes.append(totals.repartition("eventDay"))
+        hours = changes.read(changes.partition_sizes(totals)).groupBy(NETWORK, "eventDay", "hour")
         return hours.agg(F.expr("max_by(struct(*), responses) AS newest")).select("newest.*")
 
-    changed = network_clock_hours(auction_responses(events))
-    writer = _summarize(changed, output_dir, NETWORK_HOUR_SCHEMA, newest)
+    writer = _upserting(network_clock_hours(auction_responses(events)), output_dir, changed_days)
     return start(writer.outputMode("update"), checkpoint_dir, interval)
 
 
@@ -95,31 +100,29 @@ def start_prediction_error(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a price model's error per day and network current. Each response is scored once."""
-    writer = _summarize(
-        priced(auction_responses(accepted_events(messages))),
-        output_dir,
-        extended(AUCTION_BID_SCHEMA, prediction=DOUBLE),
-        summary_of=lambda scored: regression_metrics(scored, ["eventDay", NETWORK], label=PRICE),
-        complete=lambda new: predict_price(model, new, "prediction"),
-    )
-    return start(writer, checkpoint_dir, interval)
+    schema = extended(AUCTION_BID_SCHEMA, prediction=DOUBLE)
+    scored = _detail_table(messages.sparkSession, output_dir, schema)
 
+    def changed_days(bids: DataFrame) -> DataFrame:
+        days = scored.insert_missing(bids, lambda new: predict_price(model, new, "prediction"))
+        return regression_metrics(scored.read(days), ["eventDay", NETWORK], label=PRICE)
 
-def _summarize(
-    rows: DataFrame,
-    output_dir: str,
-    detail_schema: StructType,
-    summary_of: Transform,
-    complete: Transform | None = None,
+    responses = priced(auction_responses(accepted_events(messages)))
+    return start(_upserting(responses, output_dir, changed_days), checkpoint_dir, interval)
+
+
+def _detail_table(spark: SparkSession, output_dir: str, schema: StructType) -> PartitionedTable:
+    return PartitionedTable(spark, f"{output_dir}/details", schema, ("eventDay",))
+
+
+def _upserting(
+    rows: DataFrame, output_dir: str, changed_days: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    spark = rows.sparkSession
-    details = PartitionedTable(spark, f"{output_dir}/details", detail_schema, ("eventDay",))
+    """``changed_days`` records a batch and returns the whole summary of the days it touched."""
 
     def upsert(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            days = details.insert_missing(batch, complete)
-        if days:
-            summary = summary_of(details.read(days))
-            summary_table(spark, output_dir, summary.schema).replace_partitions(summary)
+            summary = changed_days(batch)
+        summary_table(rows.sparkSession, output_dir, summary.schema).replace_partitions(summary)
 
     return rows.writeStream.foreachBatch(upsert)

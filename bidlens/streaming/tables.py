@@ -58,11 +58,12 @@ def start_win_impressions(
     nearby_days = F.array(*(event_day(F.try_add("eventTimestamp", F.lit(ms))) for ms in shifts))
 
     def add_matches(batch: DataFrame, _: int) -> None:
-        with cached(_wins_and_impressions(batch).distinct()) as arriving:
+        with cached(_wins_and_impressions(batch)) as arriving:
             seen.insert_missing(arriving)
             days = seen.partition_sizes(arriving.select(F.explode(nearby_days).alias("eventDay")))
             related = possible_matches(seen.read(days), arriving, sum(days.values()), AUCTION_KEY)
-            with cached(_pairs(arriving, related).union(_pairs(related, arriving))) as pairs:
+            new = arriving.distinct()
+            with cached(_pairs(new, related).union(_pairs(related, new))) as pairs:
                 matches.insert_missing(pairs)
 
     return start(events.writeStream.foreachBatch(add_matches), checkpoint_dir, interval)

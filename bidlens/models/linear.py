@@ -6,8 +6,8 @@ stay a table, and the two sets are updated in turns. A label left over holds so
 penalty outweighs its data, which makes the turns converge quickly.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from bidlens.models.inputs import PRE_BID_FEATURES, FeatureSet, ModelInputs, frequent_labels
 from bidlens.models.shards import Batch, Shards, packed_shards
-from bidlens.operators.joins import BROADCAST_BYTES, join_large_dictionaries
+from bidlens.operators.joins import BROADCAST_BYTES, fitting_features, join_large_dictionaries
 from bidlens.operators.profiling import Scaling
-from bidlens.operators.vocabulary import aggregate_by_label
+from bidlens.operators.vocabulary import LABEL_BYTES_SQL, aggregate_by_label
 from bidlens.schema import PRICE
 from bidlens.sources.workspace import materialize
 
@@ -36,13 +36,15 @@ _MAX_STEPS = 1000
 class LinearModel:
     """Weights for the slots of ``inputs``, then its numbers, then the intercept.
 
-    ``rare_weights`` has the ``value`` of each further ``label`` of the ``rare_features``.
+    ``rare_weights`` has the ``value`` of each further ``feature`` and ``label``, and ``rare_bytes``
+    the size of each feature's part of that table.
     """
 
     inputs: ModelInputs
     weights: np.ndarray
+    broadcast_bytes: int
     rare_weights: DataFrame | None = None
-    rare_features: tuple[str, ...] = ()
+    rare_bytes: Mapping[str, int] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted price. Values that no training row had weigh nothing."""
@@ -65,7 +67,7 @@ def fit_ridge(
         bids, features.categories, weights_per_label=1, budget=broadcast_bytes, null_is_label=True
     )
     inputs = ModelInputs(labels, dict.fromkeys(features.numbers, Scaling(0.0, 1.0)))
-    model = LinearModel(inputs, np.zeros(inputs.slots + len(inputs.scaling) + 1))
+    model = LinearModel(inputs, np.zeros(inputs.slots + len(inputs.scaling) + 1), broadcast_bytes)
     shrinkage = penalty * bids.count()
 
     for _ in range(_MAX_STEPS):
@@ -81,9 +83,16 @@ def fit_ridge(
 
 
 def _with_rare_total(model: LinearModel, rows: DataFrame) -> DataFrame:
-    tables = {c: model.rare_weights.where(F.col("feature") == c) for c in model.rare_features}
+    """Add the total weight of each row's rare labels. Small tables of them are broadcast."""
+    tables = {c: model.rare_weights.where(F.col("feature") == c) for c in model.rare_bytes}
+    small = fitting_features(model.rare_bytes, model.broadcast_bytes)
+    large = {name: table for name, table in tables.items() if name not in small}
+    joined = join_large_dictionaries(rows, large, suffix="_weight")
+    for name in small:
+        entries = F.broadcast(tables[name].select("label", "value").toDF("_key", f"{name}_weight"))
+        keyed = joined.withColumn("_key", F.col(name).cast("string"))
+        joined = keyed.join(entries, "_key", "left")
     total = sum((F.zeroifnull(f"{name}_weight") for name in tables), F.lit(0.0))
-    joined = join_large_dictionaries(rows, tables, suffix="_weight")
     return joined.select(*rows.columns, total.alias("_rare_total"))
 
 
@@ -105,8 +114,8 @@ def _update_rare_weights(
 ) -> tuple[LinearModel, float]:
     """One step for all rare labels at once, and how far from their best values they were.
 
-    Every feature of a row may move at the same time. Counting each row once per feature damps the
-    step so that it can't overshoot.
+    All rare labels of a row move at the same time. Counting each row once for every feature that
+    may have such labels damps the step so that it can't overshoot.
     """
     features = list(model.inputs.labels)
     residuals = _with_rare_total(model, rows).select(
@@ -120,13 +129,14 @@ def _update_rare_weights(
         rare = rare.join(model.rare_weights, ["feature", "label"])
         old = F.col("value")
     slope = F.col("residual") - shrinkage * old
-    step = slope / (len(features) * F.col("frequency") + shrinkage)
+    step = slope / (len(model.rare_bytes or features) * F.col("frequency") + shrinkage)
     updated = materialize(
         rare.select("feature", "label", (old + step).alias("value"), F.abs(slope).alias("slope"))
     )
-    slopes = dict(updated.groupBy("feature").max("slope").collect())
-    model = replace(model, rare_weights=updated.drop("slope"), rare_features=tuple(sorted(slopes)))
-    return model, max(slopes.values(), default=0.0) / shrinkage
+    parts = updated.groupBy("feature").agg(F.sum(F.expr(LABEL_BYTES_SQL)), F.max("slope")).collect()
+    sizes = {feature: size for feature, size, _ in sorted(parts)}
+    distance = max((steepest for *_, steepest in parts), default=0.0) / shrinkage
+    return replace(model, rare_weights=updated.drop("slope"), rare_bytes=sizes), distance
 
 
 def _solve(

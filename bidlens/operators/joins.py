@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import all_of
+from bidlens.functions.columns import all_of, quoted
 from bidlens.schema import TEXT, struct_of
 from bidlens.sources.files import small_table
 
@@ -77,16 +77,17 @@ def join_large_dictionaries(
     are broadcast, so a label with a third of all rows, such as a placeholder device id, never
     meets in one task. All other labels are matched by a shuffle join.
     """
+    # A row that needs no cold entry gets a key that has none. It differs between rows and, for
+    # copies, between tasks, and it stays the same when a task is retried.
+    idle_key = f"string(xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))}))"
     joined = rows
     for column, dictionary in dictionaries.items():
         label = F.col(column).cast("string")
         cold_entries = dictionary.selectExpr("concat('=', label) AS _key", "value AS _cold_value")
-        # A row that needs no cold entry gets a key that has none and that differs between tasks.
         cold_key = F.when(F.col("_hot_label").isNull(), F.concat(F.lit("="), label))
-        idle_key = F.spark_partition_id().cast("string")
         joined = (
             joined.join(_hot_entries(rows, label, dictionary), label == F.col("_hot_label"), "left")
-            .withColumn("_key", F.coalesce(cold_key, idle_key))
+            .withColumn("_key", F.coalesce(cold_key, F.expr(idle_key)))
             .join(cold_entries, "_key", "left")
             .withColumn(column + suffix, F.coalesce("_hot_value", "_cold_value"))
             .drop("_key", "_hot_label", "_hot_value", "_cold_value")

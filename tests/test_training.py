@@ -150,7 +150,7 @@ def test_ridge_regression_finds_the_exact_minimum(toy_rows, broadcast_bytes):
     expected = design @ np.linalg.solve(train.T @ train + penalties, train.T @ labels)
 
     model = fit_ridge(toy_rows.where(in_split(TRAIN)), TOY_FEATURES, penalty, broadcast_bytes)
-    assert bool(model.rare_features) == (broadcast_bytes == 1000)
+    assert bool(model.rare_bytes) == (broadcast_bytes == 1000)
     found = sorted(rows_of(model.predict(toy_rows).select("sessionId", "prediction")))
     np.testing.assert_allclose([prediction for _, prediction in found], expected, atol=0.002)
 

@@ -179,9 +179,10 @@ class SparseRmsProp:
     square. That is caught up when the slot next occurs.
     """
 
-    def __init__(self, network: Network, rate: float):
+    def __init__(self, network: Network, rate: float, max_step: float = np.inf):
         self._network = network
         self._rate = rate
+        self._max_step = max_step
         self._mean_squares = Network(network.architecture, np.zeros_like(network.parameters))
         self._steps = 0
         self._decayed_until = np.zeros(network.architecture.slots, np.int64)
@@ -195,6 +196,7 @@ class SparseRmsProp:
         slot_squares *= missed_decay.astype(slot_squares.dtype)[:, None]
         slot_step = rmsprop_step(gradient.slot_rows, slot_squares, self._rate)
         dense_step = rmsprop_step(gradient.dense, squares.dense, self._rate)
+        dense_step /= max(1.0, np.linalg.norm(dense_step) / self._max_step)
         self._steps += 1
         squares.slot_weights[slots], self._decayed_until[slots] = slot_squares, self._steps
 

@@ -41,9 +41,14 @@ PREPARED_SETTINGS = TrainingSettings(
     features=FeatureSet(tuple(map(index_name, CATEGORY_COLUMNS)), SCALAR_FEATURES), min_frequency=1
 )
 
-# The alternative design. At a constant rate of 0.1, its sigmoid units would stay saturated.
+# The alternative design. Unclipped, its first steps at rate 0.1 can saturate every unit for good.
 SIGMOID_SETTINGS = TrainingSettings(
-    hidden=(100, 100), activation="sigmoid", learning_rate=0.1, rate_decay=0.85, keep_best=True
+    hidden=(100, 100),
+    activation="sigmoid",
+    learning_rate=0.1,
+    rate_decay=0.9,
+    max_step=0.1,
+    keep_best=True,
 )
 
 STATUS_SETTINGS = TrainingSettings(epochs=12, learning_rate=0.002, keep_best=True)

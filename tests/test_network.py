@@ -66,6 +66,14 @@ def test_sparse_rmsprop_equals_dense_rmsprop():
     np.testing.assert_allclose(network.parameters, np.mean(visited[-AVERAGED_STEPS:], axis=0))
 
 
+def test_a_long_step_of_the_dense_layers_is_clipped():
+    network = Network.initial(Architecture(12, 2, (4, 3, 1), "sigmoid"), [0.0], seed=1)
+    before = network.dense.copy()
+    _, gradient = network.gradient(*random_batch(np.random.default_rng(5), 8), SquaredError())
+    SparseRmsProp(network, rate=0.1, max_step=0.05).step(gradient)
+    assert np.linalg.norm(network.dense - before) == pytest.approx(0.05, rel=1e-4)
+
+
 def test_softmax_survives_huge_values():
     np.testing.assert_allclose(softmax(np.array([[1e300, 1e300, -1e300]])), [[0.5, 0.5, 0]])
 

@@ -24,8 +24,8 @@ STATUS_TARGET = "status"
 _PRICE_FIELDS = {"predictedPrice": DOUBLE}
 _STATUS_FIELDS = {"bidProbability": DOUBLE, "likelyStatus": INT}
 
-_BLOCK_ROWS = 512
-_OFFERS_PER_BATCH = 16_384
+_BLOCK_ROWS = 256
+_OFFERS_PER_BATCH = 8_192
 
 
 @dataclass(frozen=True)

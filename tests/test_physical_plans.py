@@ -47,7 +47,7 @@ def test_floor_backtest_cuts_auctions_to_two_offers_before_shuffling(spark, smal
     assert "row_number(), 2, Partial" in plan
 
 
-def test_a_payload_is_parsed_once_and_checked_once(spark, small_dir, plan_of):
+def test_the_payload_parsers_are_not_copied_into_later_steps(spark, small_dir, plan_of):
     responses = bids.auction_responses(accepted_events(read_messages(spark, small_dir)))
     assert plan_of(responses).count("from_json(") == 2
 

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +67,7 @@ _MAINTAINED_TABLES = {
 }
 
 _OPTIONS = {
+    "day": {"type": date.fromisoformat, "required": True, "help": "a day folder of the log"},
     "drop-features": {
         "nargs": "+",
         "default": (),
@@ -77,7 +78,7 @@ _OPTIONS = {
     "epochs": {"type": int, "default": PRICE_SETTINGS.epochs, "help": "epochs of the price model"},
     "first-day": {"type": date.fromisoformat, "default": date.min, "help": "start of the range"},
     "interval": {"help": "keep running at this interval, such as '5 minutes'"},
-    "last-day": {"type": date.fromisoformat, "default": date.max, "help": "end of the range"},
+    "last-day": {"type": date.fromisoformat, "help": "end of the range; by default yesterday"},
     "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days before the run date"},
     "run-date": {"type": date.fromisoformat, "help": "as YYYY-MM-DD; by default today, in UTC"},
     "table": {"required": True, "choices": _MAINTAINED_TABLES, "help": "the table to maintain"},
@@ -100,7 +101,13 @@ def merge_messages(spark: SparkSession, args: Arguments) -> None:
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Flatten each unfinished day of the log into a folder of its own."""
     events = read_event_log(spark, args.log)
-    incremental.backfill_daily_bids(events, args.output, args.first_day, args.last_day)
+    last_day = args.last_day or args.run_date - timedelta(1)
+    incremental.backfill_daily_bids(events, args.output, args.first_day, last_day)
+
+
+def rebuild_day(spark: SparkSession, args: Arguments) -> None:
+    """Flatten one day of a backfill again, leaving the other days alone."""
+    incremental.rebuild_day(read_event_log(spark, args.log), args.output, args.day)
 
 
 def merge_bids(spark: SparkSession, args: Arguments) -> None:
@@ -227,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(land, "messages", "output", "quarantine", *streaming)
     add(merge_messages, "messages", "log")
     add(backfill, "log", "output", "first-day", "last-day")
+    add(rebuild_day, "log", "output", "day")
     add(merge_bids, *window, "output")
     add(transform, *window, "output", "traffic-share")
     add(train, "train", "test", "models", "run-date", "epochs")

@@ -1,4 +1,4 @@
-"""Random draws that depend only on a seed and on a row's own values.
+"""Hashes and random draws that depend only on a seed and on a row's own values.
 
 Unlike ``rand``, they don't change with partitioning, row order or the retry of a lost task.
 """
@@ -17,9 +17,18 @@ def seeded_hash(columns: Sequence[str], seed: int, purpose: str) -> Column:
     """A 64-bit hash of ``columns``. Hashes for different purposes are independent.
 
     Spark's hash skips nulls, so that (null, 1) and (1, null) would agree; null flags part them.
+    Hashing one struct keeps the generated methods short enough for the JVM to compile.
     """
     values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
-    return F.expr(f"xxhash64({text_literal(f'{purpose}:{seed}')}, {values})")
+    return F.expr(f"xxhash64({text_literal(f'{purpose}:{seed}')}, struct({values}))")
+
+
+def fingerprint(columns: Sequence[str], names: tuple[str, str]) -> list[Column]:
+    """A 128-bit hash of ``columns``, as two named halves.
+
+    The chance that any two of a trillion different rows share one is about 10^-15.
+    """
+    return [seeded_hash(columns, half, "identity").alias(name) for half, name in enumerate(names)]
 
 
 def uniform_draw(columns: Sequence[str], seed: int, purpose: str) -> Column:

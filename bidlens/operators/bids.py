@@ -12,14 +12,26 @@ from pyspark.sql import functions as F
 
 from bidlens import codes
 from bidlens.functions.columns import all_of, built_once, fractional_columns
+from bidlens.functions.hashing import fingerprint
 from bidlens.functions.statuses import response_status_code
 from bidlens.functions.values import fill_blank, finite_or_null, is_finite
 from bidlens.operators.requests import context_features, event_day_column, is_ad_request
-from bidlens.schema import CONTEXT_COLUMNS, MONEY_COLUMNS, NETWORK, PRICE, STATUS, UNENCODED_COLUMNS
+from bidlens.schema import (
+    CONTEXT_CATEGORIES,
+    CONTEXT_COLUMNS,
+    MONEY_COLUMNS,
+    NETWORK,
+    PRICE,
+    STATUS,
+    UNENCODED_COLUMNS,
+)
 
 # The fields of a listed response that flat bids are made from.
 RESPONSE_FIELDS = ("networkId", "responseStatus", "price", "campaignID", "creativeID", "seatId")
 
+_CONTEXT_PRINT = ("_context_high", "_context_low")
+_ROW_PRINT = ("_row_high", "_row_low")
+
 
 def has_demand_winner(
     groups: Sequence[str] = codes.DEMAND_GROUPS, formats: Sequence[int] = codes.DEMAND_FORMATS
@@ -86,37 +98,32 @@ def losing_bids(events: DataFrame) -> DataFrame:
 def flat_responses(events: DataFrame, *keys: Column | str) -> DataFrame:
     """The rows of `winning_bids` and `losing_bids`, repeats included, from a single scan.
 
-    The winner is put at the head of the list of responses, and the list is exploded once.
     ``keys`` are columns of the event that lead each of its rows.
     """
-    requests = events.where(is_ad_request()).select(*keys, *context_features(), *_all_responses())
-    carried = [name for name in requests.columns if name not in ("won", "responses")]
-    return (
-        requests.select("*", F.posexplode_outer("responses").alias("position", "response"))
-        .select("*", "response.*")
-        .where(_makes_flat_bid())
-        .select(*carried, *_response_features())
-    )
+    return _flatten(events, keys).drop(*_CONTEXT_PRINT)
 
 
-def all_bids(events: DataFrame, *keys: Column | str) -> DataFrame:
+def all_bids(events: DataFrame, *keys: Column | str, columns: Sequence[str] = ()) -> DataFrame:
     """The flat bid table: the distinct winning and losing bids with their request context.
 
     It has no auction id and its time stops at the minute, so equal responses of different
-    auctions within one minute are one row, unless they differ in the added ``keys``.
+    auctions within one minute are one row, unless they differ in the added ``keys``. Naming a few
+    ``columns`` gives the same rows as selecting them afterwards, from a far smaller shuffle.
     """
-    return flat_responses(events, *keys).distinct()
+    return _distinct(_flatten(events, keys), columns)
 
 
 def auction_responses(events: DataFrame) -> DataFrame:
     """Flat bids with ``sessionId``, ``eventDay`` and finite or null prices. Repeats stay."""
-    prices = {name: finite_or_null(F.col(name)) for name in MONEY_COLUMNS}
-    return flat_responses(events, "sessionId", event_day_column()).withColumns(prices)
+    return _flatten_by_auction(events).drop(*_CONTEXT_PRINT)
 
 
-def auction_bids(events: DataFrame) -> DataFrame:
-    """The distinct `auction_responses`: redeliveries count once, different auctions stay apart."""
-    return auction_responses(events).distinct()
+def auction_bids(events: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The distinct `auction_responses`: redeliveries count once, different auctions stay apart.
+
+    ``columns`` works as in `all_bids`.
+    """
+    return _distinct(_flatten_by_auction(events), columns)
 
 
 def priced(bids: DataFrame) -> DataFrame:
@@ -150,6 +157,35 @@ def labelled_bids(bids: DataFrame) -> DataFrame:
     return tag_label(drop_incomplete(bids))
 
 
+def _flatten(events: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Put each request's winner at the head of its responses, and explode that list once.
+
+    The context's fingerprint is taken before the explosion, and costs nothing unless it is used.
+    """
+    requests = events.where(is_ad_request()).select(*keys, *context_features(), *_all_responses())
+    requests = requests.select("*", *fingerprint(CONTEXT_CATEGORIES, _CONTEXT_PRINT))
+    carried = [name for name in requests.columns if name not in ("won", "responses")]
+    return (
+        requests.select("*", F.posexplode_outer("responses").alias("position", "response"))
+        .select("*", "response.*")
+        .where(_makes_flat_bid())
+        .select(*carried, *_response_features())
+    )
+
+
+def _flatten_by_auction(events: DataFrame) -> DataFrame:
+    prices = {name: finite_or_null(F.col(name)) for name in MONEY_COLUMNS}
+    return _flatten(events, ["sessionId", event_day_column()]).withColumns(prices)
+
+
+def _distinct(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """With ``columns``, a fingerprint stands in for all the others during the shuffle."""
+    if not columns:
+        return flat.drop(*_CONTEXT_PRINT).distinct()
+    rest = [name for name in flat.columns if name not in CONTEXT_CATEGORIES]
+    return flat.select(*columns, *fingerprint(rest, _ROW_PRINT)).distinct().drop(*_ROW_PRINT)
+
+
 @built_once
 def _all_responses() -> tuple[Column, Column]:
     """Whether a request's winner counts, and the list of its winner and other responses."""

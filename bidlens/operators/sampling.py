@@ -73,10 +73,9 @@ def in_random_order(rows: DataFrame, seed: int = SEED, partitions: int | None =
 
 def shuffle_rows(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """Give each of the distinct ``rows`` a random ``shard`` and a gapless ``position`` in it."""
-    shard = F.pmod(seeded_hash(rows.columns, seed, "shard"), F.lit(shards)).cast("int")
     # Billions of rows make equal 64-bit hashes likely, and a second hash settles those ties.
     order = {name: seeded_hash(rows.columns, seed, name) for name in ("_order", "_tie")}
-    keyed = rows.withColumns({"shard": shard, **order})
+    keyed = rows.withColumns(order).withColumn("shard", F.pmod("_order", F.lit(shards)).cast("int"))
     numbered = number_rows_by_hash(keyed, "shard", list(order), "position", groups=shards)
     return numbered.select("shard", "position", *rows.columns)
 

@@ -9,12 +9,13 @@ from bidlens.concurrency import run_concurrently
 from bidlens.operators import encoding, sketches, vocabulary
 from bidlens.operators.bids import all_bids, flat_responses, labelled_bids
 from bidlens.operators.requests import live_request_features
+from bidlens.operators.sampling import use_all_cores
 from bidlens.operators.vocabulary import Vocabulary
-from bidlens.queries.inputs import RUN_DATE, flat_bids, logged_events, training_window
+from bidlens.queries.inputs import RUN_DATE, flat_bids, training_window
 from bidlens.schema import CONTEXT_CATEGORIES
 from bidlens.sources.event_log import LOOKBACK_DAYS
 from bidlens.sources.files import store_parquet
-from bidlens.sources.tables import read_requests
+from bidlens.sources.tables import read_events, read_requests
 from bidlens.sources.workspace import materialize, work_folder
 
 
@@ -48,7 +49,7 @@ def encode_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each feature lies in the model's input vector."""
-    return encoding.feature_layout(flat_responses(logged_events(spark, data_dir)))
+    return encoding.feature_layout(flat_responses(use_all_cores(read_events(spark, data_dir))))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_label_rates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Per feature, how much live traffic carries values that the training window never saw."""
-    training = flat_responses(training_window(logged_events(spark, data_dir), run_date))
+    events = use_all_cores(read_events(spark, data_dir))
+    training = flat_responses(training_window(events, run_date))
     requests = live_request_features(read_requests(spark, data_dir))
     return vocabulary.unseen_label_rates(requests, training)
 
@@ -71,7 +73,7 @@ def vocabulary_day_changes(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The labels that appear, vanish or move between the rebuild of a date and the one before."""
-    events = logged_events(spark, data_dir)
+    events = read_events(spark, data_dir)
     windows = [all_bids(training_window(events, run_date - timedelta(back))) for back in (1, 0)]
     old, new = run_concurrently(spark, vocabulary.category_vocabulary, windows)
     return vocabulary.vocabulary_changes(old, new)
@@ -79,7 +81,8 @@ def vocabulary_day_changes(
 
 def window_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of labels of each column at every daily rebuild."""
-    return sketches.window_vocabulary_sizes(logged_events(spark, data_dir), LOOKBACK_DAYS)
+    events = use_all_cores(read_events(spark, data_dir))
+    return sketches.window_vocabulary_sizes(events, LOOKBACK_DAYS)
 
 
 def frequent_labels_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators.bids import all_bids, auction_bids
-from bidlens.operators.sampling import use_all_cores
 from bidlens.sources.event_log import LOOKBACK_DAYS, in_lookback, write_event_log
 from bidlens.sources.tables import read_events
 from bidlens.sources.workspace import work_folder
@@ -14,24 +13,19 @@ from bidlens.sources.workspace import work_folder
 RUN_DATE = date(2024, 3, 12)
 
 
-def logged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole log, spread over all cores for the heavy work of flattening."""
-    return use_all_cores(read_events(spark, data_dir))
-
-
 def training_window(events: DataFrame, run_date: date) -> DataFrame:
     """The events in the day folders that the model of ``run_date`` is built from."""
     return events.where(in_lookback("day", run_date, LOOKBACK_DAYS))
 
 
-def flat_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat bid table of the whole log."""
-    return all_bids(logged_events(spark, data_dir))
+def flat_bids(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The flat bid table of the whole log, or some of its ``columns``."""
+    return all_bids(read_events(spark, data_dir), columns=columns)
 
 
-def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct responses of the whole log, each with its auction and day."""
-    return auction_bids(logged_events(spark, data_dir))
+def responses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The whole log's distinct responses with auction and day, or some of their ``columns``."""
+    return auction_bids(read_events(spark, data_dir), columns)
 
 
 def log_in_folders(spark: SparkSession, data_dir: str, run_date: date | None = None) -> str:

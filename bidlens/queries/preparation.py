@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.operators import bids, requests, sampling
 from bidlens.plans.stages import count_stages, register_stage_views
-from bidlens.queries.inputs import RUN_DATE, flat_bids, log_in_folders, logged_events, responses
+from bidlens.queries.inputs import RUN_DATE, flat_bids, log_in_folders, responses
 from bidlens.schema import EVENT_IDENTITY, FLAT_BID_SCHEMA, NETWORK, PRICE, STATUS, TIME_FEATURES
 from bidlens.sources import event_log
 from bidlens.sources.files import read_csv, store_parquet, write_csv
@@ -71,7 +71,7 @@ def labelled_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each stage of the preparation as a view, and count its rows."""
-    return count_stages(spark, register_stage_views(logged_events(spark, data_dir)))
+    return count_stages(spark, register_stage_views(read_events(spark, data_dir)))
 
 
 def bids_csv_round_trip(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
@@ -99,8 +99,8 @@ def sample_traffic(
 
 def auction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validation and test sets that share no auction."""
-    split = sampling.auction_split(responses(spark, data_dir))
-    return split.select("sessionId", "eventDay", NETWORK, PRICE, STATUS, "split")
+    rows = responses(spark, data_dir, "sessionId", "eventDay", NETWORK, PRICE, STATUS)
+    return sampling.auction_split(rows)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

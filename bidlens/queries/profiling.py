@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.operators import profiling, quality, sketches
 from bidlens.operators.bids import all_bids, labelled_bids, priced
 from bidlens.plans.training import clean_priced_bids
-from bidlens.queries.inputs import RUN_DATE, flat_bids, logged_events, responses, training_window
-from bidlens.schema import NETWORK, NUMERIC_FEATURES, PRICE, TIME_FEATURES
+from bidlens.queries.inputs import RUN_DATE, flat_bids, responses, training_window
+from bidlens.schema import NETWORK, NUMERIC_FEATURES, PRICE, TIME_FEATURES, UNENCODED_COLUMNS
 from bidlens.sources import messages
 from bidlens.sources.tables import EVENTS, read_events, read_messages, table_path
 from bidlens.sources.workspace import materialize
@@ -36,23 +36,27 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the numeric model inputs, with exact quartiles."""
-    numbers = labelled_bids(flat_bids(spark, data_dir)).select(*NUMERIC_FEATURES)
-    return profiling.describe_features(materialize(numbers))
+    numbers = labelled_bids(flat_bids(spark, data_dir, *UNENCODED_COLUMNS))
+    return profiling.describe_features(materialize(numbers.select(*NUMERIC_FEATURES)))
 
 
 def describe_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the numeric model inputs from one pass, with approximate quartiles."""
-    return sketches.describe_features_approx(labelled_bids(flat_bids(spark, data_dir)))
+    numbers = labelled_bids(flat_bids(spark, data_dir, *UNENCODED_COLUMNS))
+    return sketches.describe_features_approx(numbers)
 
 
 def standardize_features(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The numeric inputs of all labelled bids, scaled by statistics of the training window."""
-    events = logged_events(spark, data_dir)
-    scaling = profiling.fit_scaling(labelled_bids(all_bids(training_window(events, run_date))))
-    numbers = labelled_bids(all_bids(events)).select(NETWORK, "label", *NUMERIC_FEATURES)
-    return profiling.standardize(numbers, scaling)
+    events = read_events(spark, data_dir)
+    training, whole = (
+        labelled_bids(all_bids(part, columns=[NETWORK, *UNENCODED_COLUMNS]))
+        for part in (training_window(events, run_date), events)
+    )
+    numbers = whole.select(NETWORK, "label", *NUMERIC_FEATURES)
+    return profiling.standardize(numbers, profiling.fit_scaling(training))
 
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,17 +66,17 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_price_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles, fences and the number of outliers for each network and ad format."""
-    prices = priced(responses(spark, data_dir)).select(NETWORK, "adFormat", PRICE)
+    prices = priced(responses(spark, data_dir, NETWORK, "adFormat", PRICE))
     return sketches.price_fences_approx(materialize(prices))
 
 
 def price_by_time_and_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move with the calendar, the screen size and the operating system."""
     features = [*TIME_FEATURES, "actualSize", "deviceOsInt"]
-    bids = clean_priced_bids(logged_events(spark, data_dir), [*features, PRICE])
+    bids = clean_priced_bids(read_events(spark, data_dir), [*features, PRICE])
     return profiling.price_by_feature(bids, features)
 
 
 def feature_price_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the variation in price each category column explains alone."""
-    return profiling.feature_price_association(clean_priced_bids(logged_events(spark, data_dir)))
+    return profiling.feature_price_association(clean_priced_bids(read_events(spark, data_dir)))

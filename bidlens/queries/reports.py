@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import floors, networks, revenue
 from bidlens.queries.inputs import flat_bids, responses
+from bidlens.schema import NETWORK, PRICE, STATUS
 from bidlens.sources.event_log import LOOKBACK_DAYS
 from bidlens.sources.tables import read_events
 
@@ -30,17 +31,19 @@ def impression_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, share of wins and mean bid for each network and hour of the day."""
-    return networks.network_hour_summary(flat_bids(spark, data_dir))
+    return networks.network_hour_summary(flat_bids(spark, data_dir, NETWORK, "hour", PRICE, STATUS))
 
 
 def response_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each network answers by country and ad format."""
-    return networks.response_status_mix(responses(spark, data_dir))
+    bids = responses(spark, data_dir, NETWORK, "actualCountryCode", "adFormat", STATUS)
+    return networks.response_status_mix(bids)
 
 
 def network_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's day against the training window before it."""
-    return networks.network_price_drift(responses(spark, data_dir), LOOKBACK_DAYS)
+    bids = responses(spark, data_dir, NETWORK, "eventDay", PRICE, STATUS)
+    return networks.network_price_drift(bids, LOOKBACK_DAYS)
 
 
 def static_floor_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +53,4 @@ def static_floor_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def floor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad slot's fill rate and revenue under other static floors, and its best floor."""
-    return floors.floor_backtest(responses(spark, data_dir))
+    return floors.floor_backtest(responses(spark, data_dir, *floors.AUCTION, PRICE, STATUS))

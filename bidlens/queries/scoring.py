@@ -13,9 +13,16 @@ from bidlens.operators.bids import priced, with_known_status
 from bidlens.operators.sampling import use_all_cores
 from bidlens.plans.scoring import run_scoring
 from bidlens.plans.training import clean_priced_bids
-from bidlens.queries.inputs import logged_events, responses
+from bidlens.queries.inputs import responses
 from bidlens.schema import NETWORK, PRICE, STATUS
-from bidlens.sources.tables import NETWORKS, REQUESTS, read_networks, read_requests, table_path
+from bidlens.sources.tables import (
+    NETWORKS,
+    REQUESTS,
+    read_events,
+    read_networks,
+    read_requests,
+    table_path,
+)
 from bidlens.sources.workspace import work_folder
 
 
@@ -58,7 +65,7 @@ def bid_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame
 def feature_knockout_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price model's error with each of its inputs unknown."""
     model = ModelStore(spark, data_dir).current(PRICE_TARGET)
-    bids = clean_priced_bids(logged_events(spark, data_dir))
+    bids = clean_priced_bids(read_events(spark, data_dir))
     return evaluation.feature_knockout_importance(model, bids)
 
 

@@ -3,23 +3,24 @@
 SELECT
     *,
     coalesce(eventType = 'AD_REQUEST' AND NOT sdkEvent, false) AS isRequest,
-    coalesce(winnerBidderGroup IN ('RTB', 'Non-RTB', 'PMN') AND adFormat IN (1, 2, 4), false) AS won,
+    coalesce(winnerBidderGroup IN ('RTB', 'Non-RTB', 'PMN') AND adFormat IN (1, 2, 4), false)
+        AS won,
     try_cast(regexp_extract(age, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1) AS INT) AS ageInt,
     dnt AS dontTrack,
     networkInstancePlacementId AS placmentId,
     gender IS NOT DISTINCT FROM 'M' AS genderBool,
     (deviceOs IS NOT DISTINCT FROM 'Android')::INT AS deviceOsInt,
     coalesce(
-        list_position(['First place price', 'Second place price', 'Fixed price'], auctionType) - 1, 3
+        list_position(['First place price', 'Second place price', 'Fixed price'], auctionType) - 1,
+        3
     ) AS auctionTypeInt,
     coalesce(list_position(['UNKNOWN', 'WIFI', '3G'], connectionType) - 1, 3) AS connectionTypeInt,
     coalesce(
         list_position(['Video', 'Display', 'VideoAndDisplay', 'None'], inventoryType) - 1, 4
     ) AS inventoryTypeInt,
     coalesce(
-        list_position(['GPS/Location Services', 'IP Address', 'User provided'], iabLocationType) - 1,
-        3
-    ) AS locationTypeInt,
+        list_position(['GPS/Location Services', 'IP Address', 'User provided'], iabLocationType), 4
+    ) - 1 AS locationTypeInt,
     coalesce(nullif(city, ''), 'None') AS actualCity,
     coalesce(nullif(countryCode, ''), 'None') AS actualCountryCode,
     coalesce(nullif(bundleId, ''), 'None') AS actualBundleId,

@@ -46,7 +46,8 @@ layer1 AS (
     WHERE layer = 1
 ),
 layer2 AS (
-    SELECT rowId, modelId, [greatest(0, u.bias + list_dot_product(u.weights, x)) FOR u IN units] AS x
+    SELECT
+        rowId, modelId, [greatest(0, u.bias + list_dot_product(u.weights, x)) FOR u IN units] AS x
     FROM layer1 JOIN layers USING (modelId)
     WHERE layer = 2
 ),

@@ -1,5 +1,7 @@
 """Folder operations through Spark's Hadoop file systems, so that any storage URI works."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,13 +26,25 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that doesn't exist yet, to be removed when the application ends."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same on every machine."""
     filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    return filesystem.makeQualified(location).toString()
+
+
+class TemporaryFolder:
+    """A newly made folder under ``parent``, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent.rstrip('/')}/bidlens-{purpose}-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 class Progress:

@@ -2,17 +2,19 @@
 
 import re
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.sources.files import store_parquet
-from bidlens.sources.filesystem import create_temporary_folder
+from bidlens.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("stage_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets a default."""
@@ -21,23 +23,38 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bidlens-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "session").path)
     return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared folder, which lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/bidlens-{purpose}-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read that, which cuts their lineage.
 
-    Unlike a row checkpoint, the table is compressed and lets each reader skip columns.
+    Unlike a row checkpoint, the table is compressed and lets each reader skip columns. It lasts
+    until the enclosing `stage_scope` ends, or else until the application does.
+    """
+    return _store(rows, _SCOPE.get())
+
+
+@contextmanager
+def stage_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that `materialize` writes in a block when the block ends.
+
+    Yields a function like `materialize` for results that have to outlive the block.
     """
-    return store_parquet(rows, f"{work_folder(rows.sparkSession, 'stage')}/rows")
+    outer, folders = _SCOPE.get(), []
+    token = _SCOPE.set(folders)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
@@ -48,3 +65,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, scope: list[TemporaryFolder] | None) -> DataFrame:
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "stage")
+    if scope is not None:
+        scope.append(folder)
+    return store_parquet(rows, f"{folder.path}/rows")

@@ -15,7 +15,8 @@ from bidlens.llm.quality import assess_quality
 from bidlens.llm.repeats import remove_repeats
 from bidlens.llm.simhash import near_duplicate_groups
 from bidlens.llm.style_tree import extract_main_text
-from bidlens.llm.token_store import TokenEncoding, TokenStore
+from bidlens.llm.token_encoding import TokenEncoding
+from bidlens.llm.token_store import TokenStore
 from bidlens.llm.warc import WarcArchive, read_warc_chunks, resolve_records
 from bidlens.sources.tables import table_path
 from bidlens.sources.workspace import work_folder

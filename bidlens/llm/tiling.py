@@ -12,18 +12,19 @@ from xxhash import xxh3_64_intdigest
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
-# Scripts that are written without spaces, in which each character is a token: kana and ideographs.
-_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
+# Punctuation beyond ASCII, and kana and ideographs, which are written without spaces between words.
+_BREAKS = re.compile(r"[^\x00-\x7f\xdf-\xf6](?:(?<=\W)|(?<=([\u3040-\u30ff\u3400-\u9fff])))")
+_ASCII_BREAKS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
 class Tokens:
     """The case-folded words of a text, without punctuation, and their running hash."""
 
     def __init__(self, text: str):
-        self.words = _TOKEN.findall(text.casefold())
+        spaced = text.lower() if text.isascii() else _BREAKS.sub(r" \1 ", text.casefold())
+        self.words = spaced.encode().translate(_ASCII_BREAKS).split()
         count = len(self.words)
-        codes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, self.words)), np.uint64, count)
+        codes = np.fromiter(map(xxh3_64_intdigest, self.words), np.uint64, count)
         self._sums = np.zeros(count + 1, np.uint64)
         np.cumsum(codes * np.full(count, _BASE, np.uint64).cumprod(), out=self._sums[1:])
         self._scales = np.full(count, _INVERSE, np.uint64).cumprod()

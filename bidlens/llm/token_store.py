@@ -13,11 +13,11 @@ index, so neither a lost executor nor a speculative task can damage a store.
 """
 
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -31,6 +31,7 @@ from tokenizers import Tokenizer
 from bidlens.functions.hashing import uniform_draw
 from bidlens.llm.frames import KEY, keyed_texts
 from bidlens.llm.tasks import Rows, create_file, map_rows, open_file
+from bidlens.llm.token_encoding import TokenEncoding
 from bidlens.sources.filesystem import qualified
 
 MAGIC = b"TOKZSTD1"
@@ -40,24 +41,9 @@ _INDEX = (
     "tokens_before long, n_tokens long"
 )
 _SAMPLE_TEXT_BYTES = 8192
-_CACHED_WORD_BYTES = 96 * 2**20
-_CACHE_ENTRY_BYTES = 130
 _READ_AHEAD_BYTES = 4 * 2**20
 
 
-@dataclass(frozen=True)
-class TokenEncoding:
-    """How texts become ids: a ``tokenizers`` JSON file, and the id that ends each document.
-
-    Set ``wordwise`` only for a tokenizer that drops white space and encodes each word without regard
-    to its neighbours. A task then encodes each distinct word once, which is several times faster.
-    """
-
-    tokenizer_file: str
-    end_id: int
-    wordwise: bool = False
-
-
 class TokenStore:
     """The store in the folder ``path``, which Spark and Arrow must both be able to reach."""
 
@@ -72,6 +58,7 @@ class TokenStore:
         dictionary_bytes: int = 112 * 1024,
         sample_documents: int = 2000,
         level: int = 3,
+        shard_text_bytes: int = 128 * 2**20,
     ) -> None:
         """Encode and store every document in ascending ``doc_id`` order. The store must be new.
 
@@ -85,7 +72,7 @@ class TokenStore:
         shipped, folder = self._spark.sparkContext.broadcast(definition), f"{self.path}/shards"
 
         def encoded(rows: Rows) -> Rows:
-            encode = _Encoder(Tokenizer.from_str(shipped.value), encoding, id_bytes)
+            encode = encoding.encoder(shipped.value, id_bytes)
             return ((doc_id, encode(text)) for doc_id, text in rows)
 
         def train(rows: Rows) -> Rows:
@@ -93,7 +80,8 @@ class TokenStore:
             yield content, hashlib.sha256(content).hexdigest(), id_bytes
 
         texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-        sample = _sample(texts, sample_documents).select("doc_id", "text")
+        count, text_bytes = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
+        sample = _sample(texts, count, sample_documents).select("doc_id", "text")
         # The empty text makes sure that the training task runs even if the sample has no rows.
         padded = sample.union(self._spark.range(1).withColumn("text", F.lit(b""))).coalesce(1)
         trained = map_rows(padded, train, "content binary, sha256 string, id_bytes int")
@@ -103,8 +91,11 @@ class TokenStore:
         def write_shard(rows: Rows) -> Rows:
             return _write_shard(encoded(rows), folder, dictionary, id_bytes, level)
 
-        ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY).select("doc_id", "text")
-        map_rows(ordered, write_shard, _INDEX).write.parquet(f"{self.path}/index")
+        cores = self._spark.sparkContext.defaultParallelism
+        shards = cores * math.ceil((text_bytes or 1) / shard_text_bytes / cores)
+        ordered = texts.repartitionByRange(shards, *KEY).sortWithinPartitions(*KEY)
+        index = map_rows(ordered.select("doc_id", "text"), write_shard, _INDEX)
+        index.write.parquet(f"{self.path}/index")
 
     def index(self) -> DataFrame:
         """Where each document lies, and as ``start`` the number of ids of all documents before it."""
@@ -152,44 +143,10 @@ class TokenStore:
         return map_rows(entries, decode, f"doc_id long, start long, {columns}")
 
 
-class _Encoder:
-    """Turns UTF-8 texts into serialized ids."""
-
-    def __init__(self, tokenizer: Tokenizer, encoding: TokenEncoding, id_bytes: int):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._wordwise, self._id_bytes = tokenizer, encoding.wordwise, id_bytes
-        self._end = self._serialize([encoding.end_id])
-        self._words: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-
-    def __call__(self, text: bytes) -> bytes:
-        if not self._wordwise:
-            ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-            return self._serialize(ids) + self._end
-        if self._cached_bytes > _CACHED_WORD_BYTES:
-            self._words, self._cached_bytes = {}, 0
-        words = text.split()
-        if unknown := list(set(words).difference(self._words)):
-            self._learn(unknown)
-        return b"".join(map(self._words.__getitem__, words)) + self._end
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        tokens = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = self._serialize(tokens.ids)
-        cuts = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)) * self._id_bytes
-        self._words.update(zip(words, (ids[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
-        self._cached_bytes += len(ids) + sum(map(len, words)) + len(words) * _CACHE_ENTRY_BYTES
-
-    def _serialize(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self._id_bytes}").tobytes()
-
-
-def _sample(texts: DataFrame, size: int) -> DataFrame:
+def _sample(texts: DataFrame, count: int, size: int) -> DataFrame:
     """A repeatable sample of at most ``size`` short texts, thinned out where they are read."""
     drawn = texts.withColumn("draw", uniform_draw(KEY, 0, "dictionary"))
-    likely = drawn.where(F.col("draw") < 4 * size / max(texts.count(), 1))
+    likely = drawn.where(F.col("draw") < 4 * size / max(count, 1))
     return likely.where(F.length("text") <= _SAMPLE_TEXT_BYTES).orderBy("draw").limit(size)
 
 

@@ -29,6 +29,19 @@ def map_rows(rows: DataFrame, work: Callable[[Rows], Iterable[tuple]], schema: s
     return rows.mapInArrow(lambda batches: _batches(work(_tuples(batches)), arrow_schema), columns)
 
 
+def in_lots(rows: Iterable[tuple], lot_bytes: int) -> Iterator[list[tuple]]:
+    """Consecutive rows in lists, each of which ends once it takes about ``lot_bytes`` of memory."""
+    lot, size = [], 0
+    for row in rows:
+        lot.append(row)
+        size += sum(getattr(value, "nbytes", 0) or sys.getsizeof(value) for value in row)
+        if size >= lot_bytes:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 def create_file(uri: str) -> pa.NativeFile:
     """Open a new file for writing, and make its folder if need be."""
     filesystem, path = _locate(uri)
@@ -56,12 +69,5 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Rows:
 
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        size += sum(getattr(value, "nbytes", 0) or sys.getsizeof(value) for value in row)
-        if size >= _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*pending, strict=True)), schema=schema)
-            pending, size = [], 0
-    if pending:
-        yield pa.record_batch(list(zip(*pending, strict=True)), schema=schema)
+    for lot in in_lots(rows, _BATCH_BYTES):
+        yield pa.record_batch(list(zip(*lot, strict=True)), schema=schema)

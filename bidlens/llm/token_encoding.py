@@ -1,18 +1,21 @@
 """Turning texts into serialized token ids with the ``tokenizers`` library."""
 
-import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_LATIN_LETTERS = [chr(c) for c in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha()]
-_PLAIN_WORD = re.compile(f"([{''.join(_LATIN_LETTERS)}]+)([.,;:!?]*)")
-_PROBE = "The  café, isn't\nStraße. ÉCOLE?! 42nd\t" + "".join(_LATIN_LETTERS)
+from bidlens.llm.tasks import Rows, in_lots
 
-_CACHE_BYTES = 128 * 2**20
-_CACHE_ENTRY_BYTES = 100
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = f"^(?P<letters>[{_LATIN_LETTERS}]+)(?P<marks>[!#$%&*,.:;?]*)$"
+_PROBE = f"The  café, isn't\nStraße. ÉCOLE?! 42nd\t{_LATIN_LETTERS}"
+
+# The more text is encoded at once, the smaller is the share of distinct words in it.
+_LOT_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -20,58 +23,63 @@ class TokenEncoding:
     """How texts become ids: a ``tokenizers`` JSON file, and the id that ends each document.
 
     Set ``wordwise`` only for a tokenizer that drops white space and encodes each run of letters on
-    its own. A task then encodes each distinct word once, which is several times faster.
+    its own. Repeated words are then encoded once, which is about ten times faster.
     """
 
     tokenizer_file: str
     end_id: int
     wordwise: bool = False
 
-    def encoder(self, definition: str, id_bytes: int) -> Callable[[bytes], bytes]:
-        """From UTF-8 to little-endian ids with the end id, given the tokenizer file's content."""
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids = _WordIds(tokenizer, id_bytes)
-        if self.wordwise and ids.of_words(_PROBE.encode()) != ids.of_text(_PROBE.encode()):
-            raise ValueError(f"{self.tokenizer_file} doesn't encode word by word")
-        encode, end = ids.of_words if self.wordwise else ids.of_text, ids.serialize([self.end_id])
-        return lambda text: encode(text) + end
-
 
-class _WordIds(dict):
-    """A bounded cache of the serialized ids of words, and of the letters that they share."""
+class Encoder:
+    """A task's tokenizer, made from the ``definition`` that the encoding's file holds."""
 
-    def __init__(self, tokenizer: Tokenizer, id_bytes: int):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+    def __init__(self, encoding: TokenEncoding, definition: str, id_bytes: int):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._format = {2: "H", 4: "I"}[id_bytes]
+        self._end = self._serialize([encoding.end_id])
         self._spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
-        self._bytes = 0
-
-    def of_text(self, text: bytes) -> bytes:
-        return self.serialize(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def of_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def serialize(self, ids: list[int]) -> bytes:
+        self._encode = self._by_words if encoding.wordwise else self._whole
+        if self._encode(probe := pa.array([_PROBE], pa.large_string())) != self._whole(probe):
+            raise ValueError(f"{encoding.tokenizer_file} doesn't encode word by word")
+
+    def encode(self, documents: Rows) -> Rows:
+        """From (id, text) to (id, little-endian token ids followed by the end id)."""
+        for lot in in_lots(documents, _LOT_BYTES):
+            doc_ids, texts = zip(*lot, strict=True)
+            encoded = self._encode(pa.array(texts, pa.large_string()))
+            for doc_id, ids in zip(doc_ids, encoded, strict=True):
+                yield doc_id, ids.as_py() + self._end
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return self._each(texts, lambda text: encode(text, add_special_tokens=False).ids)
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(words.values, self._words)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type))
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """A plain word is its letters and its closing marks. Any other is encoded as a text."""
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        letters = _once_each(pc.struct_field(parts, "letters").fill_null(""), self._letters)
+        rest = _once_each(pc.coalesce(pc.struct_field(parts, "marks"), words), self._whole)
+        return pc.binary_join_element_wise(letters, rest, pa.scalar(b"", rest.type))
+
+    def _letters(self, runs: pa.Array) -> pa.Array:
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        return self._each(runs, lambda run: [token.id for token in tokenize(run.translate(spelling))])
+
+    def _each(self, texts: pa.Array, encode: Callable[[str], Sequence[int]]) -> pa.Array:
+        ids = [self._serialize(encode(text)) for text in texts.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.large_binary())
+
+    def _serialize(self, ids: Sequence[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self._format}", *ids)
 
-    def __missing__(self, key: bytes | str) -> bytes:
-        """Encode a word, given as bytes, or its letters, given as the model spells them."""
-        if isinstance(key, str):
-            ids = self.serialize([token.id for token in self._model.tokenize(key)])
-        elif plain := _PLAIN_WORD.fullmatch(key.decode()):
-            ids = self[plain[1].translate(self._spelling)] + self[plain[2].encode()]
-        else:
-            ids = self.of_text(key)
-        self._bytes += len(key) + len(ids) + _CACHE_ENTRY_BYTES
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        self[key] = ids
-        return ids
-
     def _spell(self, letter: str) -> str:
         """What the tokenizer's normalizer and pre-tokenizer make of a letter."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -79,3 +87,9 @@ class _WordIds(dict):
         if splitter is None:
             return normal
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+
+def _once_each(values: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``convert`` of all values, computed for the distinct ones only."""
+    coded = values.dictionary_encode()
+    return convert(coded.dictionary).take(coded.indices)

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from bidlens.functions.hashing import uniform_draw
 from bidlens.llm.frames import KEY, keyed_texts
 from bidlens.llm.tasks import Rows, create_file, map_rows, open_file
-from bidlens.llm.token_encoding import TokenEncoding
+from bidlens.llm.token_encoding import Encoder, TokenEncoding
 from bidlens.sources.filesystem import qualified
 
 MAGIC = b"TOKZSTD1"
@@ -72,18 +72,17 @@ class TokenStore:
         shipped, folder = self._spark.sparkContext.broadcast(definition), f"{self.path}/shards"
 
         def encoded(rows: Rows) -> Rows:
-            encode = encoding.encoder(shipped.value, id_bytes)
-            return ((doc_id, encode(text)) for doc_id, text in rows)
+            return Encoder(encoding, shipped.value, id_bytes).encode(rows)
 
         def train(rows: Rows) -> Rows:
             content = _train_dictionary([ids for _, ids in encoded(rows)], dictionary_bytes, level)
             yield content, hashlib.sha256(content).hexdigest(), id_bytes
 
-        texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-        count, text_bytes = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
+        texts = keyed_texts(docs)
+        count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         sample = _sample(texts, count, sample_documents).select("doc_id", "text")
         # The empty text makes sure that the training task runs even if the sample has no rows.
-        padded = sample.union(self._spark.range(1).withColumn("text", F.lit(b""))).coalesce(1)
+        padded = sample.union(self._spark.range(1).withColumn("text", F.lit(""))).coalesce(1)
         trained = map_rows(padded, train, "content binary, sha256 string, id_bytes int")
         trained.write.parquet(f"{self.path}/dictionary")
         dictionary, _ = self._dictionary()
@@ -147,7 +146,7 @@ def _sample(texts: DataFrame, count: int, size: int) -> DataFrame:
     """A repeatable sample of at most ``size`` short texts, thinned out where they are read."""
     drawn = texts.withColumn("draw", uniform_draw(KEY, 0, "dictionary"))
     likely = drawn.where(F.col("draw") < 4 * size / max(count, 1))
-    return likely.where(F.length("text") <= _SAMPLE_TEXT_BYTES).orderBy("draw").limit(size)
+    return likely.where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES).orderBy("draw").limit(size)
 
 
 def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:

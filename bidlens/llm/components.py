@@ -14,7 +14,7 @@ from bidlens.sources.workspace import stage_scope
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each ``node`` as its ``root``; roots themselves are left out.
+    """The smallest node reachable from each ``node`` as its ``root``. Roots are left out.
 
     ``links`` has two columns of non-null nodes. No node's neighbours are ever gathered in one task.
     """

@@ -1,8 +1,8 @@
 """Benchmark decontamination by greedy string tiling, which also catches reordered passages.
 
 A *seed* is a run of ``min_match`` words. Every tile consists of seeds that a document shares with a
-test item, so joining the seeds of both sides bounds the coverage of each pair from above. Only pairs
-whose bound reaches the threshold are tiled, and none that could reach it is missed.
+test item, so joining the seeds of both sides bounds the coverage of each pair from above. Only
+pairs whose bound reaches the threshold are tiled, and none that could reach it is missed.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo the disguises of identifiers and keep track of the offsets."""
 
 import re
 import unicodedata
@@ -33,6 +33,10 @@ def _ascii_twin(character: str) -> str:
     return plain if plain.isascii() and len(plain) == 1 else character
 
 
+def _ascii_twins(run: str) -> str:
+    return "".join(map(_ascii_twin, run))
+
+
 def _bracketed(word: str) -> str:
     return rf" {{0,3}}[\[({{<] ?(?i:{word}) ?[\])}}>] {{0,3}}"
 
@@ -41,12 +45,13 @@ _DIGIT = f"(?:{'|'.join(DIGIT_NAMES)})"
 _DOT = rf"(?:{_bracketed(r'dot|[.]')}| (?i:dot) |_dot_)"
 _LABEL = r"[A-Za-z0-9-]{1,63}+"
 # "at" is a common word, so on its own it counts only before a domain that is disguised as well.
-_AT = rf"{_bracketed('at|@')}|_at_| @ | AT (?={_LABEL}\.\w)| (?i:at) (?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT})"
+_BARE_AT = rf" (?i:at) (?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT})"
+_AT = rf"{_bracketed('at|@')}|_at_| @ | AT (?={_LABEL}\.\w)|{_BARE_AT}"
 
 # Each look-ahead at the start of a pattern only lets the search skip other characters quickly.
 TRANSDUCERS = (
     Transducer(re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]+"), lambda _: ""),
-    Transducer(re.compile("[\u00a0\u0370-\U0010ffff]+"), lambda run: "".join(map(_ascii_twin, run))),
+    Transducer(re.compile("[\u00a0\u0370-\U0010ffff]+"), _ascii_twins),
     Transducer(
         re.compile(rf"(?ai)\b(?=[zotfsen]){_DIGIT}\b(?:[ -](?={_DIGIT}\b))?"),
         lambda name: str(DIGIT_NAMES.index(name.lower().rstrip(" -"))),

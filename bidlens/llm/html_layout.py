@@ -18,10 +18,11 @@ BLOCK_TAGS = BOX_TAGS | frozenset(
     "summary tbody td tfoot th thead tr".split()
 )
 
-# Elements that hold nothing for a reader of the article. They are skipped up to their end tag.
-SKIPPED_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+# Elements that hold nothing for a reader of the article. They are skipped up to their end tag, and
+# code that lacks one runs to the end of the page.
+CODE_TAGS = frozenset(("script", "style"))
+SKIPPED_TAGS = CODE_TAGS | frozenset(
+    "audio button canvas iframe noscript object select svg template textarea title video".split()
 )
 
 # Elements, and words in a class, id or role, by which a page declares its furniture.
@@ -33,6 +34,9 @@ FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# The id of a heading is an anchor made from its wording, and says nothing about its role.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # The open elements that a start tag ends, because their own end tags are optional.
 _ENDS = {
     "dd": ("p", "dd", "dt"),
@@ -69,6 +73,7 @@ class Box:
     style: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
+    title_chars: int = 0
 
 
 class Layout:
@@ -82,7 +87,7 @@ class Layout:
         self._parts: list[str] = []
         self._in_link = False
 
-        at = 0
+        at, unclosed = 0, set()
         html = html.removeprefix("\ufeff")
         while markup := _MARKUP.search(html, at):
             if markup.start() > at:
@@ -91,9 +96,13 @@ class Layout:
             closes, tag, attributes = markup.groups("")
             if (tag := tag.lower()) not in SKIPPED_TAGS:
                 self._add_tag(tag, bool(closes), attributes)
-            elif not closes and not attributes.endswith("/"):
-                end = _END_TAGS[tag].search(html, at)
-                at = end.end() if end else len(html)
+            elif not closes and not attributes.endswith("/") and tag not in unclosed:
+                if end := _END_TAGS[tag].search(html, at):
+                    at = end.end()
+                elif tag in CODE_TAGS:
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
         self._add_text(html[at:])
         self._end_block()
 
@@ -122,6 +131,8 @@ class Layout:
             box = self._open[-1][1]
             self.blocks.append((box, text))
             self.boxes[box].chars += len(text)
+            if self._open[-1][0] == "h1":
+                self.boxes[box].title_chars += len(text)
         self._parts.clear()
 
     def _start_element(self, tag: str, attributes: str) -> None:
@@ -144,6 +155,8 @@ class Layout:
     def _box(self, tag: str, attributes: str, parent: int) -> Box | None:
         """The box that an element opens, if any. Digits in names vary by page and are left out."""
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        if tag in _HEADINGS:
+            values.pop("id", None)
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
         is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -156,4 +169,5 @@ class Layout:
         is_named_so = not is_article and not words.isdisjoint(FURNITURE_WORDS)
         is_furniture = tag in FURNITURE_TAGS or tag == "form" or is_page_header or is_named_so
         signature = ".".join([tag, *sorted(words)])
-        return Box(parent, signature, is_furniture or is_hidden, is_article, in_article or is_article)
+        in_article |= is_article
+        return Box(parent, signature, is_furniture or is_hidden, is_article, in_article)

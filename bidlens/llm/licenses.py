@@ -1,7 +1,7 @@
 """Licence scanning by diagonal voting, in DataFrame operations only.
 
-The hash of every run of k words in a document is joined to the places where templates have that run.
-A copy of a template puts all its hits on one *diagonal*, the document place minus the template
+The hash of every run of k words in a document is joined to the places where templates have that
+run. A copy of a template puts all its hits on one *diagonal*, the document place minus the template
 place, and each inserted or deleted word moves the later hits to a neighbouring diagonal. So hits
 vote by diagonal, neighbouring diagonals merge into a band, and each band is verified by aligning
 its words with the template in order. Only hits are shuffled, never texts.
@@ -24,7 +24,9 @@ BROADCAST_GRAMS = 250_000
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TEMPLATE = ["template", "label", "length", "width"]
-_GRAMS = "template int, label string, length int, width int, offset int, gram string, marked boolean"
+_GRAMS = (
+    "template int, label string, length int, width int, offset int, gram string, marked boolean"
+)
 
 
 def scan_licenses(
@@ -40,8 +42,8 @@ def scan_licenses(
     has its ``first_word`` and ``last_word`` (from 0), the position of its ``template`` in
     ``templates``, its ``label``, and as ``score`` the share of the template's words that it has in
     order, which is at least ``min_score``. One edit may shift the words by up to ``max_shift``, but
-    by no more than an eighth of the template, so that names match only as they are written. Null and
-    empty texts have no matches, and repeated rows each get the matches of their text.
+    by no more than an eighth of the template, so that names match only as they are written. Null
+    and empty texts have no matches, and repeated rows each get the matches of their text.
     """
     texts = keyed_texts(docs)
     hits = _hits(texts, templates, gram_words)
@@ -111,7 +113,8 @@ def _verified(bands: DataFrame) -> DataFrame:
     """Walk along each band, and count only words that advance in both the text and the template."""
 
     def state(text_end: Column, template_end: Column, words: Column) -> Column:
-        return F.struct(text_end.alias("text"), template_end.alias("template"), words.alias("words"))
+        ends = text_end.alias("text"), template_end.alias("template")
+        return F.struct(*ends, words.alias("words"))
 
     def advance(reached: Column, hit: Column) -> Column:
         text_end, template_end = hit["place"] + F.col("width"), hit["offset"] + F.col("width")

@@ -1,8 +1,8 @@
 """Mixing sources to target weights on a low-discrepancy schedule, in DataFrame operations only.
 
 Each source's documents are shuffled anew for every epoch, laid end to end up to the source's target
-and cut into blocks of equally many tokens. Slot i of the mix goes to the source whose stretch of the
-cumulative weights holds the i-th van der Corput point, and a source's n-th slot takes its n-th
+and cut into blocks of equally many tokens. Slot i of the mix goes to the source whose stretch of
+the cumulative weights holds the i-th van der Corput point, and a source's n-th slot takes its n-th
 block. Every stretch of the schedule thus has nearly the proportions of the whole.
 
 A token is a run of characters between ASCII white space.
@@ -103,7 +103,7 @@ def plan_mix(
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """The sources of ``docs`` by code point, null last, with ``cycle`` repeated as their weights."""
+    """The sources of ``docs`` by code point, null last, with ``cycle`` repeated as weights."""
     sources = docs.select(F.col("source").cast("string"), F.lit(0).alias("corpus")).distinct()
     ranked = number_rows(sources, "corpus", [F.asc_nulls_last("source")], "place", groups=1)
     weight = F.lit([float(value) for value in cycle])[(F.col("place") % len(cycle)).cast("int")]
@@ -167,9 +167,9 @@ def _ranked_slots(sources: DataFrame, block_tokens: int) -> DataFrame:
     high = F.col("low") + F.col("blocks") - 1
     cells = F.sequence(F.shiftright("low", _CELL_BITS), F.shiftright(high, _CELL_BITS))
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
-    points = sources.sparkSession.range(2**bits).select(
-        F.col("id").alias("slot"), point.alias("point"), F.shiftright(point, _CELL_BITS).alias("cell")
-    )
+    numbers = sources.sparkSession.range(2**bits)
+    points = numbers.select(F.col("id").alias("slot"), point.alias("point"))
+    points = points.withColumn("cell", F.shiftright("point", _CELL_BITS))
     near = points.join(stretches.withColumn("cell", F.explode(cells)).hint("merge"), "cell")
     slots = stage(near.where(F.col("point").between(F.col("low"), high)).select("_source", "slot"))
     ranges = F.shiftright("slot", max(bits - RANGE_BITS, 0))

@@ -1,7 +1,8 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers.
 
 The detectors run on each text as it is written and again on its deobfuscated form, whose spans are
-mapped back to the source. Every document is handled on its own, in linear time and without a shuffle.
+mapped back to the source. Every document is handled on its own, in linear time and without a
+shuffle.
 """
 
 import re

@@ -40,7 +40,7 @@ def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> TokenStor
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, its sources weighing 3, 1, 2 in turn and used up to twice."""
+    """One and a half times the corpus, with sources weighing 3, 1, 2 and used up to twice."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), budget_share=1.5, max_epochs=2)
 
 

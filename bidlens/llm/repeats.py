@@ -1,9 +1,9 @@
 """Removal of long repeated byte strings, by longest-previous-factor arrays over suffix arrays.
 
-One suffix array of a corpus fits no machine, so the suffixes are dealt into buckets by the minimizer
-of their first ``min_bytes`` bytes, their *anchor*. Suffixes that share that many bytes share their
-anchor, so the suffix arrays of the buckets find every repeat. Neighbouring suffixes mostly have the
-same anchor and travel together as a *segment*.
+One suffix array of a corpus fits no machine, so the suffixes are dealt into buckets by the
+minimizer of their first ``min_bytes`` bytes, their *anchor*. Suffixes that share that many bytes
+share their anchor, so the suffix arrays of the buckets find every repeat. Neighbouring suffixes
+mostly have the same anchor and travel together as a *segment*.
 
 Until the suffixes are sorted, only hashes are shuffled. Segments whose anchor is unique drop out,
 and identical segments are merged into their first copy. A bucket that is still too large for a
@@ -77,7 +77,8 @@ def _repeated_runs(pieces: DataFrame, anchors: list[int], search: _Search) -> Da
     first = F.min(F.struct(*_RUN, "base")).alias("first")
     variants = stage(segments.groupBy("anchor", "digest").agg(first, F.count("*").alias("copies")))
 
-    copied = join_groups(segments, variants.where("copies > 1"), ["anchor", "digest"], "copies", _RUN)
+    repeated = variants.where("copies > 1")
+    copied = join_groups(segments, repeated, ["anchor", "digest"], "copies", _RUN)
     is_copy = F.struct(*_RUN, "base") > F.col("first") if search.keep_first else F.col("copies") > 1
     runs = copied.where(is_copy).select(*_RUN)
 
@@ -97,8 +98,9 @@ def _shared_segments(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
                 block = data[offset : offset + _SCANNED_AT_ONCE + min_bytes - 1]
                 starts, anchors = minimizer_runs(block, min_bytes, anchor_bytes)
                 stops = np.append(starts[1:] + min_bytes - 1, len(block))
-                hashes = _hashes(block, anchors, anchors + anchor_bytes), _hashes(block, starts, stops)
-                yield *key, base, starts + base + offset, stops + base + offset, *hashes
+                places = starts + base + offset, stops + base + offset
+                anchor_hashes = _hashes(block, anchors, anchors + anchor_bytes)
+                yield *key, base, *places, anchor_hashes, _hashes(block, starts, stops)
 
     lists = ("start", "stop", "anchor", "digest")
     columns = "_id long, _tag long, base long, " + ", ".join(f"{c} array<long>" for c in lists)

@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Exactly one row of ``docs`` per group of `near_duplicate_groups`, one with the smallest id."""
+    """One row of ``docs`` per group of `near_duplicate_groups`, that with the smallest id."""
     groups = _grouped(docs, shingle_words, radius)
     firsts = groups.where("_id = first._id AND _tag = first._tag").select(*KEY)
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))

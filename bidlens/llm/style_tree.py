@@ -36,7 +36,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, min_pages: int =
     distinct pages, or on a page without a host, gives no evidence and counts as important. Since
     rotating adverts and reader comments vary as much as articles do, a page's own markup scales the
     importance: links count for nothing, nor does declared furniture, nor what lies outside a
-    declared article. The box with the most important text always stays.
+    declared article or else outside the title's box, if that holds most of what is important. The
+    box with the most important text always stays.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. Null, empty and all-furniture pages give an empty text. Broken markup is
@@ -96,8 +97,8 @@ def _style_tree(nodes: DataFrame, min_pages: int) -> DataFrame:
     count = F.col("count")
     styles = nodes.groupBy("node", "style").count().groupBy("node")
     looks = styles.agg(F.sum(count).alias("pages"), F.sum(count * F.log(count)).alias("sameness"))
-    blocks = nodes.select("node", F.explode("blocks").alias("block")).groupBy("node", "block").count()
-    texts = blocks.groupBy("node").agg(F.avg(F.log(count)).alias("spread"))
+    blocks = nodes.select("node", F.explode("blocks").alias("block")).groupBy("node", "block")
+    texts = blocks.count().groupBy("node").agg(F.avg(F.log(count)).alias("spread"))
 
     def per_log_pages(value: Column) -> Column:
         return F.coalesce(F.try_divide(value, F.log("pages")), F.lit(0.0))
@@ -120,6 +121,7 @@ def _kept_boxes(boxes: list[Box], ratings: dict[int, float], threshold: float) -
     chars = [box.chars * allowed for box, allowed in zip(boxes, eligible, strict=True)]
     prose = [max(count - box.link_chars, 0) for box, count in zip(boxes, chars, strict=True)]
     worth = [count * ratings.get(number, 1.0) for number, count in enumerate(prose)]
+    worth = [value * near for value, near in zip(worth, _under_title(boxes, worth), strict=True)]
     main = max(range(len(boxes)), key=lambda number: (worth[number], prose[number]))
 
     branch_chars, branch_worth = _branch_sums(boxes, chars), _branch_sums(boxes, worth)
@@ -139,21 +141,39 @@ def _kept_boxes(boxes: list[Box], ratings: dict[int, float], threshold: float) -
 def _eligible_boxes(boxes: list[Box]) -> list[bool]:
     """Whether the page's own markup allows each box to be part of the article.
 
-    Some sites wrap everything in a form, or in a box named after the sidebar that it makes room for.
-    If furniture leaves no prose, the boxes around a declared article therefore don't count as such.
+    Some sites wrap everything in a form, or in a box named after the sidebar that it makes room
+    for. If furniture leaves no prose, boxes around the article or around all others are spared.
     """
     articles = _branch_sums(boxes, [box.is_article for box in boxes])
+    chars = _branch_sums(boxes, [box.chars for box in boxes])
     for spare_wrappers in (False, True):
         free = {-1: True}
         for number, box in enumerate(boxes):
-            is_wrapper = spare_wrappers and articles[number] > 0
-            free[number] = free[box.parent] and (is_wrapper or not box.is_furniture)
+            is_wrapper = articles[number] > 0 or box.chars < chars[number] == chars[0]
+            is_spared = spare_wrappers and is_wrapper
+            free[number] = free[box.parent] and (is_spared or not box.is_furniture)
         if with_prose := [b for n, b in enumerate(boxes) if free[n] and b.chars > b.link_chars]:
             break
     has_article = any(box.in_article for box in with_prose)
     return [free[n] and (box.in_article or not has_article) for n, box in enumerate(boxes)]
 
 
+def _under_title(boxes: list[Box], worth: list[float]) -> list[bool]:
+    """Whether each box is in the smallest branch that has a title and most of the important text.
+
+    Siblings that look like that branch count as part of it. Without a title, all boxes do.
+    """
+    titles = _branch_sums(boxes, [box.title_chars for box in boxes])
+    body = _branch_sums(boxes, [max(worth[n] - box.title_chars, 0) for n, box in enumerate(boxes)])
+    candidates = (n for n, title in enumerate(titles) if title and 2 * body[n] > body[0])
+    root = boxes[max(candidates, default=0)]
+    inside = {-1: False}
+    for number, box in enumerate(boxes):
+        is_alike = (box.parent, box.signature) == (root.parent, root.signature)
+        inside[number] = is_alike or inside[box.parent]
+    return [inside[number] or box.in_article for number, box in enumerate(boxes)]
+
+
 def _branch_sums(boxes: list[Box], values: list[float]) -> list[float]:
     """Each box's value plus those of all boxes inside it."""
     sums = list(values)

@@ -60,7 +60,8 @@ class Encoder:
     def _by_words(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         ids = _once_each(words.values, self._words)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type))
+        by_text = pa.ListArray.from_arrays(words.offsets, ids)
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type))
 
     def _words(self, words: pa.Array) -> pa.Array:
         """A plain word is its letters and its closing marks. Any other is encoded as a text."""
@@ -71,7 +72,7 @@ class Encoder:
 
     def _letters(self, runs: pa.Array) -> pa.Array:
         tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        return self._each(runs, lambda run: [token.id for token in tokenize(run.translate(spelling))])
+        return self._each(runs, lambda run: [t.id for t in tokenize(run.translate(spelling))])
 
     def _each(self, texts: pa.Array, encode: Callable[[str], Sequence[int]]) -> pa.Array:
         ids = [self._serialize(encode(text)) for text in texts.to_numpy(zero_copy_only=False)]

@@ -97,7 +97,7 @@ class TokenStore:
         index.write.parquet(f"{self.path}/index")
 
     def index(self) -> DataFrame:
-        """Where each document lies, and as ``start`` the number of ids of all documents before it."""
+        """Where each document lies, and as ``start`` the number of ids before it."""
         entries = self._spark.read.schema(_INDEX).parquet(f"{self.path}/index")
         # There is one shard per writing task, so their totals are few whatever the corpus holds.
         totals = entries.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
@@ -160,7 +160,9 @@ def _header(dictionary: bytes) -> bytes:
     return MAGIC + hashlib.sha256(dictionary).digest()
 
 
-def _write_shard(documents: Rows, folder: str, dictionary: bytes, id_bytes: int, level: int) -> Rows:
+def _write_shard(
+    documents: Rows, folder: str, dictionary: bytes, id_bytes: int, level: int
+) -> Rows:
     """Write a task's documents to a new file, and yield their index entries."""
     shared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)

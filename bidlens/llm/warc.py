@@ -3,8 +3,8 @@
 The table has a row for each chunk of a record's payload, and one for an empty payload:
 
 - ``record_id`` and ``chunk_number`` (from 0) identify it.
-- ``headers`` are the record's WARC fields by lower-case name, and ``http_head`` is what precedes the
-  payload in its block.
+- ``headers`` are the record's WARC fields by lower-case name, and ``http_head`` is what precedes
+  the payload in its block.
 - ``data`` is the chunk.
 
 The reader adds ``bytes_so_far`` and ``digest_so_far``, which cover the payload up to the end of the
@@ -39,7 +39,9 @@ _READ_CHUNKS = (
 )
 _MANIFEST = "file string, n_records long, n_bytes long"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 
 class WarcArchive:

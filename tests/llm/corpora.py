@@ -15,7 +15,7 @@ CLASHING_NAMES = ("_id", "_tag", "_row", "kept", "count", "size", "copy", "spans
 
 ODD_TEXTS = (
     *(None, "", " \t\n\x0b\x0c\r", "one", "two words", "\n\n.\n", "a\0b c\x1cd e\x85f g\xa0h"),
-    *("\U0001f600 ÉCOLE Straße İ K " * 9, "x" * 5000, "ab " * 700),
+    *("\U0001f600 ÉCOLE Straße İ \u212a " * 9, "x" * 5000, "ab " * 700),
 )
 
 

@@ -63,8 +63,8 @@ def test_the_search_finds_what_tiling_every_pair_finds(spark, monkeypatch, bound
     ]
     expected = []
     for doc_id, text in enumerate(texts):
-        covered = [sum(tile[2] for tile in plain_tiles(item, text, 4)) for _, item in ITEMS]
-        shares = [(-n / len(item.split()), key) for n, (key, item) in zip(covered, ITEMS, strict=True)]
+        covered = {key: sum(tile[2] for tile in plain_tiles(item, text, 4)) for key, item in ITEMS}
+        shares = [(-covered[key] / len(item.split()), key) for key, item in ITEMS]
         leaks = sorted(share for share in shares if share[0] <= -0.5)
         best = (-leaks[0][0], leaks[0][1]) if leaks else (0.0, None)
         expected.append((doc_id, len(leaks), *best))

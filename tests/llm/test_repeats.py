@@ -79,7 +79,7 @@ def test_tangled_repeats_equal_plain_python(spark, keep_first, bucket_bytes):
 
 def test_a_cut_character_leaves_valid_text(spark):
     found = remove_repeats(documents(spark, [(1, "sharedé"), (2, "sharedè!")]), min_bytes=5)
-    assert sorted(rows_of(found.select("doc_id", "text"))) == [(1, "sharedé"), (2, "�!")]
+    assert sorted(rows_of(found.select("doc_id", "text"))) == [(1, "sharedé"), (2, "\ufffd!")]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -18,7 +18,9 @@ SINGLE_PAGES = {
     '<div>text</div><div><h3>More</h3><ul><li><a href="/">another story</a></ul></div>': "text",
     '<ul><li>one<li>two</ul><table><tr><td>a<td>b <a href="/">c</a></table>': "one\ntwo\na\nb c",
     "<div>" * 5000 + "deep</span></section>": "deep",
-    "<p>&#" + "9" * 5000 + ';<a href="': "�",
+    "<p>&#" + "9" * 5000 + ';<a href="': "\ufffd",
+    '<div class="k"><h1>T</h1>the story</div><div class="q">a remark</div>': "T\nthe story",
+    "<form><nav>n</nav><div><h2 id=social-life>S</h2><button>text</div></form>": "S\ntext",
     "<nav>only a menu</nav>": "",
     "": "",
     None: "",
@@ -36,7 +38,8 @@ def unlabelled_page(number, article):
 
 
 def test_what_a_site_repeats_goes_even_without_telling_markup(spark):
-    articles = {n: f"Summary\n{prose(100 + max(n, 5), 20)}\n{prose(200 + max(n, 5))}" for n in range(15)}
+    stories = [f"Summary\n{prose(100 + n, 20)}\n{prose(200 + n)}" for n in range(10)]
+    articles = dict(enumerate(stories + stories[:1] * 5))
     hosts = ("http://www.a.example/", "https://A.example:8080/")
     rows = [(n, f"{hosts[n % 2]}{n}", unlabelled_page(n, text)) for n, text in articles.items()]
     elsewhere = [(50, "http://b.example/", f"<div>{prose(-1, 80)}</div><div>text</div>")] * 4

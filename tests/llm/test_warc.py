@@ -41,7 +41,8 @@ def chunks(spark, tmp_path_factory):
 
 
 def test_the_largest_id_holds_each_payload(spark, corpus_dir):
-    given = [(n, (h or "").encode()) for n, h in stored_rows(corpus_dir, "pages", "page_id", "html")]
+    stored = stored_rows(corpus_dir, "pages", "page_id", "html")
+    given = [(page_id, (html or "").encode()) for page_id, html in stored]
     holders = {payload: page_id for page_id, payload in sorted(given)}
     kinds = [("response", None) if holders[p] == n else ("revisit", holders[p]) for n, p in given]
     expected = [(n, len(p), digest(p), *kind) for (n, p), kind in zip(given, kinds, strict=True)]
@@ -89,7 +90,8 @@ def test_a_damaged_file_is_an_error(damaged):
 def test_a_huge_record_is_never_held_whole():
     file, part = io.BytesIO(), bytes(2**16)
     tracemalloc.start()
-    write_record(file, {"warc-record-id": "<x>", "content-length": str(2**26)}, repeat(part, 1024), 1)
+    headers = {"warc-record-id": "<x>", "content-length": str(2**26)}
+    write_record(file, headers, repeat(part, 1024), 1)
     file.seek(0)
     count = sum(1 for _ in read_chunks(file, len(part)))
     _, peak = tracemalloc.get_traced_memory()

@@ -16,6 +16,10 @@ RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-7
 AVERAGED_STEPS = 8
 
+# The first layer starts within Glorot's limit for about 6,500 inputs. A row has equally many ones
+# however wide the encoding is, so the limit mustn't shrink with the vocabularies.
+INPUT_WEIGHT_LIMIT = 0.03
+
 # In a log loss, smaller probabilities count as this one.
 LEAST_PROBABILITY = 1e-15
 
@@ -77,14 +81,17 @@ class Network:
     def initial(
         cls, architecture: Architecture, output_bias: Sequence[float], seed: int
     ) -> "Network":
-        """Glorot-uniform weights in single precision, with zero biases in the hidden layers."""
+        """Glorot-uniform weights in single precision, with zero biases in the hidden layers.
+
+        No weight but a slot's depends on the number of slots, which may be just the broadcast ones.
+        """
         random = np.random.default_rng(seed)
         network = cls(architecture, np.zeros(architecture.size, np.float32))
-        inputs = architecture.slots + architecture.numbers
-        fan_ins = (inputs, inputs, *architecture.units[:-1])
-        for weights, fan_in in zip((network.slot_weights, *network.weights), fan_ins, strict=True):
-            limit = np.sqrt(6 / (fan_in + weights.shape[1]))
+        for weights in network.weights[1:]:
+            limit = np.sqrt(6 / sum(weights.shape))
             weights[:] = random.uniform(-limit, limit, weights.shape)
+        for weights in (network.weights[0], network.slot_weights):
+            weights[:] = random.uniform(-INPUT_WEIGHT_LIMIT, INPUT_WEIGHT_LIMIT, weights.shape)
         network.biases[-1][:] = output_bias
         return network
 

@@ -32,7 +32,7 @@ _OFFERS_PER_BATCH = 8_192
 class Model:
     """A network together with its encoding, small enough to broadcast.
 
-    A stored model can have features with too many labels for that. Their weights stay tables, in
+    A model can have features with too many labels for that. Their weights stay tables, in
     ``large_features``, and are joined to the rows: ``value`` is a ``label``'s first-layer weights
     less those of the feature's spare slot.
     """

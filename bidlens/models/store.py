@@ -9,12 +9,14 @@ An export is a folder of four tables:
 
 A store is a folder that is an export itself, or has exports under ``runDate=.../model=...``, or
 both. Such an export counts once it has its marker, which is written last, and is never changed.
-A stopped job therefore leaves all published models usable.
+A stopped job therefore leaves all published models usable. Models that are published together share
+the marker of the last one, whose name lists the others.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,12 @@ from pyspark.sql.types import ArrayType
 
 from bidlens.concurrency import run_concurrently
 from bidlens.models.inputs import ModelInputs
+from bidlens.models.labels import as_matrix, large_labels, split_labels, with_large_labels
 from bidlens.models.network import Architecture, Network
-from bidlens.models.scoring import Model
+from bidlens.models.scoring import PRICE_TARGET, STATUS_TARGET, Model
 from bidlens.operators.encoding import labels_by_feature
-from bidlens.operators.joins import BROADCAST_BYTES, fitting_features
+from bidlens.operators.joins import BROADCAST_BYTES
 from bidlens.operators.profiling import Scaling
-from bidlens.operators.vocabulary import LABEL_BYTES_SQL
 from bidlens.schema import DOUBLE, FLOOR, INT, LONG, TEXT, TIMESTAMP, struct_of
 from bidlens.sources.files import read_parquet, small_table, write_parquet
 from bidlens.sources.filesystem import exists, glob, touch
@@ -56,6 +58,8 @@ TABLE_SCHEMAS = {
 _PUBLISHED = "_PUBLISHED"
 _IDS_PER_DATE = 10_000
 
+Reports = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class ModelVersion:
@@ -69,6 +73,18 @@ class ModelVersion:
     folder: str
 
 
+class Release(NamedTuple):
+    """A price and a status model that serve together."""
+
+    price: ModelVersion
+    status: ModelVersion
+
+    @property
+    def published_at(self) -> datetime:
+        """The time from which both models are there."""
+        return max(version.published_at for version in self)
+
+
 @dataclass(frozen=True)
 class ModelStore:
     """The models under one folder. Each run date takes one publishing job at a time."""
@@ -76,27 +92,40 @@ class ModelStore:
     spark: SparkSession
     root: str
 
-    def versions(self, target: str) -> list[ModelVersion]:
-        """A target's models, from the first published to the current one. Ties go by id."""
-        markers = glob(self.spark, self.root, f"runDate=*/model=*/{_PUBLISHED}")
-        exports = [f"{self.root}/{marker.removesuffix(f'/{_PUBLISHED}')}" for marker in markers]
-        folders = {int(folder.rpartition("=")[2]): folder for folder in exports}
+    def versions(self, *targets: str) -> list[ModelVersion]:
+        """The models of the targets, from the first published to the last. Ties go by id."""
+        folders = {}
+        for marker in glob(self.spark, self.root, f"runDate=*/model=*/{_PUBLISHED}*"):
+            day, model, name = marker.split("/")
+            for model_id in (model.partition("=")[2], *name.split("-")[1:]):
+                folders[int(model_id)] = f"{self.root}/{day}/model={model_id}"
+        exports = list(folders.values())
         if exists(self.spark, table_path(self.root, "saved_models")):
             exports.append(self.root)
         if not exports:
             return []
         reader = self.spark.read.schema(TABLE_SCHEMAS["saved_models"])
         headers = reader.parquet(*(table_path(folder, "saved_models") for folder in exports))
-        rows = headers.where(F.col("target") == target).toArrow().to_pylist()
+        rows = headers.where(F.col("target").isin(*targets)).toArrow().to_pylist()
         versions = [_version(row, folders.get(row["modelId"], self.root)) for row in rows]
         return sorted(versions, key=lambda version: (version.published_at, version.model_id))
 
     def latest(self, target: str, as_of: date = date.max) -> ModelVersion:
         """A target's last version that was published on or before the UTC day ``as_of``."""
-        versions = [v for v in self.versions(target) if v.published_at.date() <= as_of]
-        if not versions:
-            raise LookupError(f"No {target} model is published under {self.root}")
-        return versions[-1]
+        return self._last(self.versions(target), target, as_of)
+
+    def latest_release(self, as_of: date = date.max) -> Release:
+        """The `latest` version of both targets, from a single look at the store."""
+        versions = self.versions(PRICE_TARGET, STATUS_TARGET)
+        return Release(*(self._last(versions, t, as_of) for t in (PRICE_TARGET, STATUS_TARGET)))
+
+    def daily_releases(self) -> list[Release]:
+        """The last models of each UTC day on which both targets were published, oldest first."""
+        days: dict[date, dict[str, ModelVersion]] = {}
+        for version in self.versions(PRICE_TARGET, STATUS_TARGET):
+            days.setdefault(version.published_at.date(), {})[version.target] = version
+        whole = (models for models in days.values() if len(models) == 2)
+        return [Release(models[PRICE_TARGET], models[STATUS_TARGET]) for models in whole]
 
     def current(self, target: str, as_of: date = date.max) -> Model:
         """Load the `latest` version of a target."""
@@ -107,52 +136,55 @@ class ModelStore:
         features, labels, units = (
             self._table(version, name) for name in ("model_features", "model_labels", "model_units")
         )
-        sizes = labels.groupBy("feature").agg(F.expr(f"sum({LABEL_BYTES_SQL} + 8 * size(weights))"))
-        bytes_by_feature = dict(sizes.collect())
-        large = bytes_by_feature.keys() - fitting_features(bytes_by_feature, broadcast_bytes)
-        small_labels = labels.where(~F.col("feature").isin(*large))
-        tables = run_concurrently(self.spark, DataFrame.toArrow, [features, small_labels, units])
-
-        inputs, network = _assemble(version, *tables)
-        effects = {name: _label_effects(labels, features, name) for name in sorted(large)}
-        return Model(version.target, inputs, network, effects)
-
-    def publish(
-        self, model: Model, run_date: date, reports: Mapping[str, DataFrame] | None = None
-    ) -> ModelVersion:
-        """Store a model and its reports as a new version, in force from the start of ``run_date``.
-
-        It supersedes earlier versions of that date, but not the models of later dates.
+        small, large = split_labels(labels, broadcast_bytes)
+        features, units = run_concurrently(self.spark, DataFrame.toArrow, [features, units])
+        model = Model(version.target, *_assemble(version, features, small, units))
+        return with_large_labels(model, labels, large)
+
+    def publish(self, model: Model, run_date: date, reports: Reports | None = None) -> ModelVersion:
+        """`publish_together` for one model."""
+        return self.publish_together([(model, reports or {})], run_date)[0]
+
+    def publish_together(
+        self, models: Sequence[tuple[Model, Reports]], run_date: date
+    ) -> list[ModelVersion]:
+        """Store models and their reports as new versions. Readers see all of them or none.
+
+        They supersede earlier versions of ``run_date``, but not those of later dates. Today's
+        models are in force from now on, so that no request that was already served changes its
+        model. The models of another date are in force from its start.
         """
-        if model.large_features:
-            raise ValueError("Only a model that is loaded whole can be published")
         day_folder = f"{self.root}/runDate={run_date}"
         taken = [int(name.partition("=")[2]) for name in glob(self.spark, day_folder, "model=*")]
-        model_id = max(taken, default=int(f"{run_date:%Y%m%d}") * _IDS_PER_DATE) + 1
-        version = ModelVersion(
-            model_id,
-            model.target,
-            datetime.combine(run_date, time.min, UTC),
-            model.network.architecture.activation,
-            model.inputs.scaling,
-            f"{day_folder}/model={model_id}",
-        )
-        tables = {
-            name: small_table(self.spark, rows, TABLE_SCHEMAS[name])
-            for name, rows in _export(version, model).items()
-        } | dict(reports or {})
-
-        def write(name: str) -> None:
-            write_parquet(tables[name], table_path(version.folder, name))
-
-        run_concurrently(self.spark, write, list(tables))
-        touch(self.spark, f"{version.folder}/{_PUBLISHED}")
-        return version
+        first_id = max(taken, default=int(f"{run_date:%Y%m%d}") * _IDS_PER_DATE) + 1
+        numbered = {n: (f"{day_folder}/model={n}", *m) for n, m in enumerate(models, first_id)}
+        tables = [
+            (rows, table_path(folder, name))
+            for key, (folder, model, reports) in numbered.items()
+            for name, rows in {**_export(self.spark, key, model), **reports}.items()
+        ]
+        run_concurrently(self.spark, lambda table: write_parquet(*table), tables)
+
+        now, versions = datetime.now(UTC), []
+        moment = now if now.date() == run_date else datetime.combine(run_date, time.min, UTC)
+        for key, (folder, model, _) in numbered.items():
+            activation, scaling = model.network.architecture.activation, model.inputs.scaling
+            versions.append(ModelVersion(key, model.target, moment, activation, scaling, folder))
+            write_parquet(_header(self.spark, versions[-1]), table_path(folder, "saved_models"))
+        marker = "-".join([_PUBLISHED, *(str(version.model_id) for version in versions[:-1])])
+        touch(self.spark, f"{versions[-1].folder}/{marker}")
+        return versions
 
     def report(self, version: ModelVersion, name: str) -> DataFrame:
         """One of the reports that were published with a model."""
         return self.spark.read.parquet(table_path(version.folder, name))
 
+    def _last(self, versions: Sequence[ModelVersion], target: str, as_of: date) -> ModelVersion:
+        found = [v for v in versions if v.target == target and v.published_at.date() <= as_of]
+        if not found:
+            raise LookupError(f"No {target} model is published under {self.root}")
+        return found[-1]
+
     def _table(self, version: ModelVersion, name: str) -> DataFrame:
         rows = read_parquet(self.spark, table_path(version.folder, name), TABLE_SCHEMAS[name])
         return rows.where(f"modelId = {version.model_id}")
@@ -170,15 +202,19 @@ def _version(header: Mapping, folder: str) -> ModelVersion:
     )
 
 
-def _export(version: ModelVersion, model: Model) -> dict[str, Sequence[tuple]]:
-    """The rows of a model's four tables."""
-    key, inputs, network = version.model_id, model.inputs, model.network
-    floor = inputs.scaling.get(FLOOR, Scaling(0.0, 0.0))
-    numbers = [(name, *scaling) for name, scaling in inputs.scaling.items()]
-    return {
-        "saved_models": [
-            (key, version.target, version.published_at, *floor, version.activation, numbers)
-        ],
+def _header(spark: SparkSession, version: ModelVersion) -> DataFrame:
+    """The reverse of `_version`."""
+    floor = version.scaling.get(FLOOR, Scaling(0.0, 0.0))
+    numbers = [(name, *scaling) for name, scaling in version.scaling.items()]
+    identity = version.model_id, version.target, version.published_at
+    row = *identity, *floor, version.activation, numbers
+    return small_table(spark, [row], TABLE_SCHEMAS["saved_models"])
+
+
+def _export(spark: SparkSession, key: int, model: Model) -> dict[str, DataFrame]:
+    """A model's three tables of weights. Those of its large features never leave the executors."""
+    inputs, network = model.inputs, model.network
+    rows = {
         "model_features": [
             (key, feature, network.slot_weights[slots[-1]].astype(float))
             for feature, slots in inputs.slot_ranges.items()
@@ -194,6 +230,10 @@ def _export(version: ModelVersion, model: Model) -> dict[str, Sequence[tuple]]:
             for unit, bias in enumerate(biases)
         ],
     }
+    tables = {name: small_table(spark, rows[name], TABLE_SCHEMAS[name]) for name in rows}
+    if (large := large_labels(model)) is not None:
+        tables["model_labels"] = tables["model_labels"].union(large.select(F.lit(key), "*"))
+    return tables
 
 
 def _assemble(
@@ -213,20 +253,9 @@ def _assemble(
 
     is_spare = np.zeros(inputs.slots, bool)
     is_spare[[slots[-1] for slots in inputs.slot_ranges.values()]] = True
-    network.slot_weights[is_spare] = _matrix(features["otherWeights"], sizes[0])
-    network.slot_weights[~is_spare] = _matrix(labels["weights"], sizes[0])
+    network.slot_weights[is_spare] = as_matrix(features["otherWeights"], sizes[0])
+    network.slot_weights[~is_spare] = as_matrix(labels["weights"], sizes[0])
     for layer, weights, biases in zip(layers, network.weights, network.biases, strict=True):
-        weights[:] = _matrix(layer["weights"], len(weights)).T
+        weights[:] = as_matrix(layer["weights"], len(weights)).T
         biases[:] = layer["bias"].to_numpy()
     return inputs, network
-
-
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), width)
-
-
-def _label_effects(labels: DataFrame, features: DataFrame, feature: str) -> DataFrame:
-    spare = features.where(F.col("feature") == feature).select("feature", "otherWeights")
-    return labels.join(F.broadcast(spare), "feature").selectExpr(
-        "label", "zip_with(weights, otherWeights, (own, other) -> own - other) AS value"
-    )

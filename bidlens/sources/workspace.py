@@ -41,6 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _SCOPE.get())
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state in the shared folder.
+
+    Spark's checkpoint cleaner, where it is on, removes the files once nothing refers to the result.
+    """
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def stage_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that `materialize` writes in a block when the block ends.

@@ -14,8 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bidlens.functions.times import DAY_MS, EARLIEST_MS, HOUR_MS, LATEST_MS
-from bidlens.models.inputs import FeatureSet
-from bidlens.schema import BOOLEAN, DOUBLE, INT, LONG, TEXT, struct_of
+from bidlens.models.inputs import FeatureSet, ModelInputs
+from bidlens.models.network import Architecture, Network
+from bidlens.models.scoring import Model
+from bidlens.schema import BOOLEAN, DOUBLE, INT, LONG, NETWORK, TEXT, struct_of
+from bidlens.sources.files import small_table
 
 DAY = date(2024, 3, 11)
 NOON_MS = int(datetime(2024, 3, 11, 12, tzinfo=UTC).timestamp() * 1000)
@@ -114,6 +117,11 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> D
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Tuples as a DataFrame with a schema in SQL notation."""
+    return small_table(spark, rows, StructType.fromDDL(schema))
+
+
 def deliver(folder: Path, rows: Iterable[Mapping], schema: StructType) -> None:
     """Add one more Parquet file to a folder, as if it had just arrived."""
     folder.mkdir(exist_ok=True)
@@ -156,3 +164,13 @@ def toy_bids(count: int = 1500) -> list[dict]:
         }
 
     return [row(number) for number in range(count)]
+
+
+def lookup_model(target: str, outputs_by_network: Mapping[int, list[float]]) -> Model:
+    """A network without hidden layers, whose outputs are set for each network id."""
+    labels = {NETWORK: pa.array(map(str, outputs_by_network), pa.string())}
+    weights = np.array(list(outputs_by_network.values()), float)
+    architecture = Architecture(len(weights) + 1, 0, (weights.shape[1],))
+    network = Network(architecture, np.zeros(architecture.size))
+    network.slot_weights[:-1] = weights
+    return Model(target, ModelInputs(labels, {}), network)

@@ -14,7 +14,8 @@ from bidlens.operators.quality import validate_auction_log
 from bidlens.schema import BOOLEAN, DOUBLE, LOG_SCHEMA, LONG, TEXT, SchemaMismatch, struct_of
 from bidlens.sources.event_log import scan_recent_days, write_event_log
 from bidlens.sources.files import read_csv, small_table, store_parquet, write_csv
-from bidlens.sources.workspace import materialize, shared_folder
+from bidlens.sources.filesystem import exists
+from bidlens.sources.workspace import materialize, shared_folder, stage_scope
 from tests.builders import AWKWARD_TEXTS, event, frame
 from tests.comparison import assert_same_rows
 
@@ -89,3 +90,11 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_removes_its_stage_tables_but_not_its_result(spark):
+    with stage_scope() as keep:
+        step = materialize(spark.range(3))
+        result = keep(step.where("id > 0"))
+    assert not any(exists(spark, file) for file in step.inputFiles())
+    assert_same_rows(result, [(1,), (2,)])

@@ -1,35 +1,57 @@
 """Distributed training on toy bids whose rule is known."""
 
+import subprocess
+import sys
 from dataclasses import replace
+from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bidlens.models.evaluation import regression_metrics, status_metrics
-from bidlens.models.inputs import frequent_labels
 from bidlens.models.linear import fit_ridge
 from bidlens.models.network import Network, SquaredError
 from bidlens.models.pruning import prune_features
 from bidlens.models.scoring import STATUS_TARGET, predict_price, predict_status
 from bidlens.models.shards import packed_shards, shard_count
+from bidlens.models.store import ModelStore
 from bidlens.models.training import (
     TrainingSettings,
     continue_training,
+    fit_model,
     initial_model,
     run_epochs,
     train_model,
     training_shards,
 )
+from bidlens.operators.joins import BROADCAST_BYTES
 from bidlens.operators.sampling import TRAIN, in_split
 from bidlens.schema import FLOOR, PRICE
-from tests.builders import TOY_FEATURES, TOY_SCHEMA, arrow_table, toy_bids
+from tests.builders import TOY_FEATURES, TOY_SCHEMA, arrow_table, frame, toy_bids
 from tests.comparison import assert_same_rows, rows_of
 
 SETTINGS = TrainingSettings(
     TOY_FEATURES, (16, 16), learning_rate=0.01, rate_decay=0.7, epochs=5, batch_size=16, shards=3
 )
 
+# Too little for the devices and the hours, whose weights then stay tables.
+TINY_BROADCAST = 1000
+
+ON_TWO_CORES = """
+import sys
+import numpy as np
+from bidlens.models.training import TrainingSettings, train_model
+from bidlens.session import build_session
+from tests.builders import TOY_FEATURES, TOY_SCHEMA, frame, toy_bids
+
+spark = build_session("local[2]", {"spark.sql.execution.arrow.maxRecordsPerBatch": "777"})
+rows = frame(spark, toy_bids(15_000), TOY_SCHEMA)
+model = train_model(rows, TrainingSettings(TOY_FEATURES, epochs=1)).model
+np.save(sys.argv[1], model.network.parameters)
+"""
+
 
 def errors_by_split(model, rows):
     metrics = regression_metrics(predict_price(model, rows, "prediction"), ["split"], label=PRICE)
@@ -69,7 +91,8 @@ def test_lost_shards_are_rebuilt_as_they_were(trained, toy_rows):
         next(epochs)
         shards.batches.unpersist(blocking=True)
         *_, last = epochs
-    np.testing.assert_array_equal(last.model.network.parameters, trained.model.network.parameters)
+    expected = trained.model.network.parameters
+    np.testing.assert_array_equal(last.weights.network.parameters, expected)
 
 
 def test_the_best_epoch_can_be_kept(toy_rows):
@@ -95,15 +118,44 @@ def test_a_model_without_train_rows_still_predicts(toy_rows):
     assert np.isfinite(errors_by_split(model, rows)["test"])
 
 
-def test_a_byte_budget_keeps_only_the_most_frequent_labels(toy_rows):
-    labels, least = frequent_labels(toy_rows, ["device", "hour"], weights_per_label=10, budget=750)
-    assert labels["device"].to_pylist() == ["zero"]
-    assert len(labels["hour"]) == 6
-    assert least > 1
+def test_weights_in_a_table_train_like_broadcast_ones(spark, trained, toy_rows, tmp_path):
+    model, history = train_model(toy_rows, replace(SETTINGS, broadcast_bytes=TINY_BROADCAST))
+    assert list(model.large_features) == ["device", "hour"]
+    assert_same_rows(history, trained.history, tolerance=1e-4)
+
+    store = ModelStore(spark, str(tmp_path))
+    version = store.publish(model, date(2024, 3, 12))
+    train = [row for row in toy_bids() if row["split"] == TRAIN]
+    values = {(name, row[name]) for row in train for name in TOY_FEATURES.categories}
+    labels = [(name, str(value).lower()) for name, value in values if value is not None]
+    assert_same_rows(store.report(version, "model_labels").select("feature", "label"), labels)
+    expected = predict_price(trained.model, toy_rows)
+    assert_same_rows(predict_price(store.load(version), toy_rows), expected, tolerance=1e-3)
+
+
+def test_many_shards_do_not_dilute_a_rare_label(spark, trained):
+    rows = toy_bids()
+    rare = rows[1]["device"]
+    assert sum(row["device"] == rare and row["split"] == TRAIN for row in rows) <= 3
+    dearer = [row | {PRICE: row[PRICE] + 0.5 * (row["device"] == rare)} for row in rows]
+    settings = replace(SETTINGS, shards=24, epochs=6, rate_decay=0.9)
+    model = fit_model(trained.model, frame(spark, dearer, TOY_SCHEMA), settings).model
+
+    twins = frame(spark, [rows[1], {**rows[1], "device": "zero"}], TOY_SCHEMA)
+    found = dict(rows_of(predict_price(model, twins).select("device", "predictedPrice")))
+    assert found[rare] - found["zero"] == pytest.approx(0.5, abs=0.2)
+
+
+def test_default_settings_give_equal_weights_on_any_number_of_cores(spark, tmp_path):
+    command = [sys.executable, "-c", ON_TWO_CORES, f"{tmp_path}/weights.npy"]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    rows = frame(spark, toy_bids(15_000), TOY_SCHEMA)
+    model = train_model(rows, TrainingSettings(TOY_FEATURES, epochs=1)).model
+    np.testing.assert_allclose(np.load(command[-1]), model.network.parameters, atol=1e-6)
 
 
 def test_shards_grow_in_number_and_not_in_size():
-    assert [shard_count(rows, cores=8) for rows in (0, 9_000, 10**6, 10**11)] == [2, 4, 8, 25_000]
+    assert [shard_count(rows) for rows in (0, 9_000, 10**6, 10**10)] == [2, 4, 8, 40_000]
 
 
 def test_executors_add_up_large_results(trained, toy_rows):
@@ -118,7 +170,8 @@ def test_executors_add_up_large_results(trained, toy_rows):
     assert counts.tolist() == [[1500, 0]]
 
 
-def test_whole_data_steps_equal_a_local_computation(toy_rows):
+@pytest.mark.parametrize("budget", [BROADCAST_BYTES, TINY_BROADCAST], ids=["broadcast", "table"])
+def test_whole_data_steps_equal_a_local_computation(toy_rows, budget):
     model = initial_model(toy_rows, SETTINGS)
     table = arrow_table(toy_bids(), TOY_SCHEMA).to_batches()[0]
     (slots, numbers), labels = model.inputs.encode(table), table[PRICE].to_numpy()
@@ -134,9 +187,11 @@ def test_whole_data_steps_equal_a_local_computation(toy_rows):
         squares = 0.9 * squares + 0.1 * full.parameters**2
         network.parameters -= 0.001 * full.parameters / (np.sqrt(squares) + 1e-7)
 
-    refreshed, history = continue_training(model, toy_rows, steps=3)
+    start = initial_model(toy_rows, replace(SETTINGS, broadcast_bytes=budget))
+    refreshed, history = continue_training(start, toy_rows, steps=3)
     assert_same_rows(history, expected)
-    np.testing.assert_allclose(refreshed.network.outputs(slots, numbers), outputs)
+    found = predict_price(refreshed, toy_rows).select("sessionId", "predictedPrice")
+    assert_same_rows(found, enumerate(outputs[:, 0].tolist()))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 1000], ids=["broadcast", "rare labels joined"])
@@ -156,7 +211,7 @@ def test_ridge_regression_finds_the_exact_minimum(toy_rows, broadcast_bytes):
 
 
 def test_pruning_drops_noise_and_stops_at_a_feature_that_matters(toy_rows):
-    steps = prune_features(toy_rows, SETTINGS, tolerance=3.0, retrain_epochs=2).collect()
+    steps = prune_features(toy_rows, SETTINGS, tolerance=3.0).collect()
     assert [step.accepted for step in steps] == [True, True, True, False]
     assert {step.droppedFeature for step in steps[1:3]} == {"device", "consent"}
     assert steps[2].keptFeatures == "actualNetworkId,hour,floorPrice"

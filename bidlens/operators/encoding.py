@@ -63,17 +63,9 @@ def index_categories(
     Dictionaries are broadcast, smallest first, as far as they fit into ``broadcast_bytes``. The
     others are joined, so no vocabulary is ever cut short.
     """
-    sizes = {name: vocabulary.size_in_bytes(name) for name in features}
-    small = fitting_features(sizes, broadcast_bytes)
-    entries = vocabulary.entries.withColumnRenamed("labelIndex", "value")
-    large = {c: entries.where(F.col("feature") == c) for c in features if c not in small}
-
-    indexed = join_large_dictionaries(rows, large, suffix="I")
-    if large:
-        indexed = indexed.fillna({index_name(name): vocabulary.size(name) for name in large})
-    if small:
-        local = entries.where(F.col("feature").isin(small)).toArrow().sort_by("value")
-        indexed = _index_in_tasks(indexed, labels_by_feature(local, small))
+    indexed, labels = _index_large_features(rows, vocabulary, features, broadcast_bytes)
+    if labels:
+        indexed = _index_in_tasks(indexed, labels)
     return indexed.select(*rows.columns, *map(index_name, features))
 
 
@@ -81,19 +73,7 @@ def one_hot(
     indexed: DataFrame, vocabulary: Vocabulary, features: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
     """Add a sparse vector for each indexed feature: K + 1 places with exactly one 1."""
-    widths = [vocabulary.size(name) + 1 for name in features]
-    names = [vector_name(name) for name in features]
-
-    @F.arrow_udf(struct_of(**dict.fromkeys(names, VECTOR)))
-    def one_hot_vectors(indexes: pa.Array) -> pa.Array:
-        ones = np.ones((len(indexes), 1))
-        vectors = [
-            sparse_vectors(width, index.to_numpy()[:, None], ones)
-            for width, index in zip(widths, indexes.flatten(), strict=True)
-        ]
-        return pa.StructArray.from_arrays(vectors, names)
-
-    return _with_fields(indexed, one_hot_vectors, [index_name(name) for name in features])
+    return _one_hot_in_tasks(indexed, vocabulary, features, labels={})
 
 
 def drop_intermediates(encoded: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -104,9 +84,9 @@ def drop_intermediates(encoded: DataFrame, features: Sequence[str] = CATEGORY_CO
 def encode_bids(
     bids: DataFrame, vocabulary: Vocabulary, features: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
-    """Replace the category columns by one-hot vectors."""
-    indexed = index_categories(bids, vocabulary, features)
-    return drop_intermediates(one_hot(indexed, vocabulary, features), features)
+    """Replace the category columns by one-hot vectors, in a single pass through Arrow."""
+    indexed, labels = _index_large_features(bids, vocabulary, features, BROADCAST_BYTES)
+    return drop_intermediates(_one_hot_in_tasks(indexed, vocabulary, features, labels), features)
 
 
 def one_hot_positions(encoded: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -159,6 +139,42 @@ def assemble_features(
     return indexed.select(*bids.columns, vector.alias("features"))
 
 
+def _index_large_features(
+    rows: DataFrame, vocabulary: Vocabulary, features: Sequence[str], broadcast_bytes: int
+) -> tuple[DataFrame, dict[str, pa.Array]]:
+    """``rows`` with the indexes of the features that can't be broadcast, and the others' labels."""
+    sizes = {name: vocabulary.size_in_bytes(name) for name in features}
+    small = fitting_features(sizes, broadcast_bytes)
+    entries = vocabulary.entries.withColumnRenamed("labelIndex", "value")
+    large = {c: entries.where(F.col("feature") == c) for c in features if c not in small}
+
+    indexed = join_large_dictionaries(rows, large, suffix="I")
+    if large:
+        indexed = indexed.fillna({index_name(name): vocabulary.size(name) for name in large})
+    local = entries.where(F.col("feature").isin(small)).toArrow().sort_by("value")
+    return indexed, labels_by_feature(local, small)
+
+
+def _one_hot_in_tasks(
+    rows: DataFrame, vocabulary: Vocabulary, features: Sequence[str], labels: Mapping[str, pa.Array]
+) -> DataFrame:
+    """Add the vectors. Features with ``labels`` are indexed on the way, the others already are."""
+    widths = [vocabulary.size(name) + 1 for name in features]
+    names = [vector_name(name) for name in features]
+    shipped = rows.sparkSession.sparkContext.broadcast([labels.get(name) for name in features])
+
+    @F.arrow_udf(struct_of(**dict.fromkeys(names, VECTOR)))
+    def one_hot_vectors(inputs: pa.Array) -> pa.Array:
+        ones, vectors = np.ones((len(inputs), 1)), []
+        for width, values, known in zip(widths, inputs.flatten(), shipped.value, strict=True):
+            index = values if known is None else label_positions(values, known)
+            vectors.append(sparse_vectors(width, index.to_numpy()[:, None], ones))
+        return pa.StructArray.from_arrays(vectors, names)
+
+    inputs = [name if name in labels else index_name(name) for name in features]
+    return _with_fields(rows, one_hot_vectors, inputs)
+
+
 def _index_in_tasks(rows: DataFrame, labels: Mapping[str, pa.Array]) -> DataFrame:
     """Index many columns in one vectorised pass, which is faster than a join for each."""
     shipped = rows.sparkSession.sparkContext.broadcast(list(labels.values()))

@@ -17,6 +17,8 @@ BROADCAST_ROWS = 2_000_000
 # A label that isn't among a column's 1,000 most frequent holds at most 0.1% of the rows.
 HOT_LABELS = 1000
 
+STREAM_SALTS = 16
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -76,18 +78,24 @@ def join_large_dictionaries(
     as ``c + suffix``, or null if there is none. The entries for the column's most frequent labels
     are broadcast, so a label with a third of all rows, such as a placeholder device id, never
     meets in one task. All other labels are matched by a shuffle join.
+
+    A stream can't be counted ahead of time, so each of its labels is salted instead, at the price
+    of `STREAM_SALTS` copies of the dictionary. Calling this on each batch of the stream is cheaper.
     """
-    # A row that needs no cold entry gets a key that has none. It differs between rows and, for
-    # copies, between tasks, and it stays the same when a task is retried.
-    idle_key = f"string(xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))}))"
+    # This differs between rows and, for copies, between tasks, and stays the same in a retry. A row
+    # that needs no cold entry takes it as a key that has none.
+    draw = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+    salts = STREAM_SALTS if rows.isStreaming else 1
     joined = rows
     for column, dictionary in dictionaries.items():
         label = F.col(column).cast("string")
-        cold_entries = dictionary.selectExpr("concat('=', label) AS _key", "value AS _cold_value")
-        cold_key = F.when(F.col("_hot_label").isNull(), F.concat(F.lit("="), label))
+        copies = dictionary.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+        cold_entries = copies.selectExpr("concat(salt, '=', label) AS _key", "value AS _cold_value")
+        salted_label = F.concat(F.expr(f"concat(pmod({draw}, {salts}), '=')"), label)
+        cold_key = F.when(F.col("_hot_label").isNull(), salted_label)
         joined = (
             joined.join(_hot_entries(rows, label, dictionary), label == F.col("_hot_label"), "left")
-            .withColumn("_key", F.coalesce(cold_key, F.expr(idle_key)))
+            .withColumn("_key", F.coalesce(cold_key, F.expr(f"string({draw})")))
             .join(cold_entries, "_key", "left")
             .withColumn(column + suffix, F.coalesce("_hot_value", "_cold_value"))
             .drop("_key", "_hot_label", "_hot_value", "_cold_value")
@@ -96,10 +104,7 @@ def join_large_dictionaries(
 
 
 def _hot_entries(rows: DataFrame, label: Column, dictionary: DataFrame) -> DataFrame:
-    """The most frequent labels of ``rows``, with their values where the dictionary knows them.
-
-    A stream can't be counted ahead of time, but its batches bound what any task receives.
-    """
+    """The most frequent labels of ``rows``, with their values where the dictionary knows them."""
     renamed = ("label AS _hot_label", "value AS _hot_value")
     if rows.isStreaming:
         return dictionary.selectExpr(*renamed).where(F.lit(False))

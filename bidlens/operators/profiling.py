@@ -12,6 +12,7 @@ from bidlens.operators.joins import for_every_feature, join_null_safe
 from bidlens.operators.ordering import QUARTILES, exact_quantiles
 from bidlens.operators.vocabulary import aggregate_by_label
 from bidlens.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PRICE
+from bidlens.sources.workspace import stage_scope
 
 # A price is an outlier if it lies more than this many interquartile ranges beyond a quartile.
 FENCE_WIDTH = 1.5
@@ -88,18 +89,30 @@ def quartile_fences(width: float = FENCE_WIDTH) -> tuple[Column, Column]:
     return F.col("p25") - margin, F.col("p75") + margin
 
 
-def remove_outliers(rows: DataFrame, column: str = PRICE, width: float = FENCE_WIDTH) -> DataFrame:
-    """Drop the rows whose value lies outside the exact quartile fences. Nulls stay.
+class Fences(NamedTuple):
+    """The lowest and the highest value that is no outlier; None if there were no values."""
+
+    low: float | None = None
+    high: float | None = None
+
+    def exclude(self, value: Column) -> Column:
+        """Whether a value lies strictly outside. Null doesn't."""
+        return F.coalesce(~value.between(F.lit(self.low), F.lit(self.high)), F.lit(False))
+
 
-    The fences are cut to nine decimals, so that a price on a fence isn't lost to floating-point
-    noise. ``rows`` is read twice.
+def outlier_fences(rows: DataFrame, column: str = PRICE, width: float = FENCE_WIDTH) -> Fences:
+    """The fences from a column's exact quartiles.
+
+    They are cut to nine decimals, so that a price on a fence isn't lost to floating-point noise.
     """
-    quartiles = exact_quantiles(rows, column, QUARTILES)
     fences = [F.round(fence, _FENCE_DECIMALS) for fence in quartile_fences(width)]
-    low, high = quartiles.select(fences).first()
-    if low is None:
-        return rows
-    return rows.where(F.col(column).isNull() | F.col(column).between(low, high))
+    with stage_scope():
+        return Fences(*exact_quantiles(rows, column, QUARTILES).select(fences).first())
+
+
+def remove_outliers(rows: DataFrame, column: str = PRICE, width: float = FENCE_WIDTH) -> DataFrame:
+    """Drop the rows outside their own `outlier_fences`. Nulls stay. ``rows`` is read twice."""
+    return rows.where(~outlier_fences(rows, column, width).exclude(F.col(column)))
 
 
 def price_by_feature(bids: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from bidlens.codes import IMPRESSION
 from bidlens.functions.times import HOUR_MS
 from bidlens.functions.values import finite_or_null, sum_or_zero
 from bidlens.operators.bids import has_demand_winner
-from bidlens.operators.joins import join_null_safe
+from bidlens.operators.joins import HOT_LABELS, join_null_safe
 from bidlens.operators.requests import event_day_column, is_ad_request
 from bidlens.operators.sampling import SEED, sample_traffic
 from bidlens.schema import BOOLEAN, DATE, DOUBLE, LONG, struct_of
@@ -28,6 +28,9 @@ OUTCOME_SCHEMA = struct_of(
 # An impression counts for a win if it follows within this time.
 IMPRESSION_WINDOW_MS = HOUR_MS
 
+_WINS_PER_SALT = 64
+_MOST_SALTS = 1024
+
 
 def request_outcomes(events: DataFrame) -> DataFrame:
     """Each ad request's floor and winner, repeats included. A mediation win counts as not won."""
@@ -100,17 +103,25 @@ def match_impressions(wins: DataFrame, impressions: DataFrame) -> DataFrame:
     """Pair each win with its auction's impressions of the following hour, adding ``delayMs``.
 
     The join key includes the hour of the win, so an auction id that is reused all the time is
-    spread over tasks, and only events that lie close together in time are ever compared.
+    spread over tasks, and only events that lie close together in time are ever compared. The wins
+    of the busiest keys are salted as well, and their impressions go to every salt.
     """
-    win_hour = f"eventTimestamp div {IMPRESSION_WINDOW_MS}"
+    key, win_hour = ["sessionId", "_win_hour"], f"eventTimestamp div {IMPRESSION_WINDOW_MS}"
+    timed = wins.withColumn("_win_hour", F.expr(win_hour))
     shown = impressions.selectExpr(
         "sessionId",
         "eventTimestamp AS _shown_at",
         f"explode(array({win_hour}, {win_hour} - 1)) AS _win_hour",
     )
+    needed = F.least(F.ceil(F.count("*") / _WINS_PER_SALT), F.lit(_MOST_SALTS)).alias("_salts")
+    busy = timed.groupBy(key).agg(needed).where("_salts > 1")
+    busiest = F.broadcast(busy.orderBy(F.desc("_salts"), *key).limit(HOT_LABELS))
+    salts = F.coalesce("_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        wins.withColumn("_win_hour", F.expr(win_hour))
-        .join(shown, ["sessionId", "_win_hour"])
+        timed.join(busiest, key, "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(*wins.columns), salts))
+        .join(shown.join(busiest, key, "left").withColumn("_salt", every_salt), [*key, "_salt"])
         .select(*wins.columns, F.expr("_shown_at - eventTimestamp AS delayMs"))
         .where(F.col("delayMs").between(0, IMPRESSION_WINDOW_MS))
     )

@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import quoted, stacked, text_literal
+from bidlens.functions.columns import quoted, stacked
 from bidlens.operators.bids import flat_responses
 from bidlens.operators.joins import BROADCAST_ROWS, for_every_feature, join_null_safe
 from bidlens.operators.ordering import QUARTILES
@@ -20,6 +20,9 @@ QUANTILE_ACCURACY = 10_000
 # A distinct count is exact up to 2 to this power, and has a standard error of 0.8% beyond it.
 DISTINCT_PRECISION = 14
 
+# With more groups of sketches than this in a task, Spark would sort the task's rows.
+_SKETCHES_PER_TASK = 127
+
 
 def describe_features_approx(
     rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
@@ -81,17 +84,18 @@ def frequent_labels_approx(
 ) -> DataFrame:
     """The labels that hold ``share`` of the rows or more, from one pass with fixed memory.
 
-    Frequencies are off by at most a tenth of that share. Labels just below it may appear too.
+    Frequencies are off by at most a tenth of that share. Labels just below it may appear too. Each
+    feature's labels are hashed into buckets, whose sketches are merged in different tasks.
     """
     least_share = 0.75 * share
     reported, tracked = math.ceil(2 / share), math.ceil(30 / share)
-    sketches = ", ".join(
-        f"{text_literal(name)}, approx_top_k(string({quoted(name)}), {reported}, {tracked})"
-        for name in features
+    buckets = max(_SKETCHES_PER_TASK // len(features), 1)
+    values = rows.select(stacked(features))
+    tops = values.groupBy("feature", F.pmod(F.hash("label"), F.lit(buckets))).agg(
+        F.expr(f"approx_top_k(label, {reported}, {tracked}) AS top"), F.count("*").alias("rows")
     )
     return (
-        rows.selectExpr(f"map({sketches}) AS sketches", "count(*) AS rowCount")
-        .selectExpr("explode(sketches) AS (feature, top)", "rowCount")
+        tops.withColumn("rowCount", F.sum("rows").over(Window.partitionBy("feature")))
         .selectExpr("feature", "inline(top) AS (label, frequency)", "rowCount")
         .where(F.isnotnull("label") & (F.col("frequency") >= least_share * F.col("rowCount")))
     )

@@ -16,7 +16,7 @@ from bidlens.operators.joins import for_every_feature
 from bidlens.operators.ordering import number_rows
 from bidlens.schema import CATEGORY_COLUMNS, CONTEXT_CATEGORIES, INT, LONG, TEXT, struct_of
 from bidlens.sources.files import read_parquet, store_parquet
-from bidlens.sources.workspace import materialize
+from bidlens.sources.workspace import materialize, stage_scope
 
 VOCABULARY_SCHEMA = struct_of(feature=TEXT, label=TEXT, frequency=LONG, labelIndex=INT)
 
@@ -35,8 +35,9 @@ class Vocabulary:
         cls, rows: DataFrame, features: Sequence[str] = CATEGORY_COLUMNS, path: str | None = None
     ) -> "Vocabulary":
         """Learn the dictionaries of ``features``, saving them over any earlier ones at ``path``."""
-        entries = category_vocabulary(rows, features)
-        return cls(store_parquet(entries, path, overwrite=True) if path else materialize(entries))
+        with stage_scope() as keep:
+            entries = category_vocabulary(rows, features)
+            return cls(store_parquet(entries, path, overwrite=True) if path else keep(entries))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":

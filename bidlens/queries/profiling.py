@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlens.operators import profiling, quality, sketches
 from bidlens.operators.bids import all_bids, labelled_bids, priced
@@ -61,7 +62,8 @@ def standardize_features(
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses without those whose price lies outside the quartile fences."""
-    return profiling.remove_outliers(materialize(responses(spark, data_dir)))
+    fences = profiling.outlier_fences(priced(responses(spark, data_dir, PRICE)))
+    return responses(spark, data_dir).where(~fences.exclude(F.col(PRICE)))
 
 
 def network_price_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:

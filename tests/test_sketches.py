@@ -61,6 +61,11 @@ def test_frequent_labels_include_all_dominant_and_no_rare_ones(spark, odd_dir):
         assert abs(frequency - true[feature, label]) <= 0.001 * total
 
 
+def test_no_single_task_merges_the_label_sketches(spark, small_dir):
+    plan = encoding.frequent_labels_approx(spark, small_dir)._jdf.queryExecution().executedPlan()
+    assert "SinglePartition" not in plan.toString()
+
+
 def test_small_window_vocabularies_are_counted_exactly(spark, odd_dir):
     bids = duckdb_result(duckdb_sql("flat_responses"), odd_dir).to_pylist()
     expected = []

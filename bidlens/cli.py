@@ -9,14 +9,20 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlens.models.decisions import Marketplace, demand_networks
+from bidlens.models.decisions import demand_networks
 from bidlens.models.scoring import PRICE_TARGET
 from bidlens.models.store import ModelStore
 from bidlens.models.training import TrainingSettings
 from bidlens.plans import incremental
 from bidlens.plans.daily_run import DailyRun
-from bidlens.plans.scoring import run_scoring
-from bidlens.plans.training import PREPARED_SETTINGS, PRICE_SETTINGS, run_retrain, run_training
+from bidlens.plans.scoring import run_scoring, score_logged_day
+from bidlens.plans.training import (
+    PREPARED_SETTINGS,
+    PRICE_SETTINGS,
+    run_retrain,
+    run_status_training,
+    run_training,
+)
 from bidlens.plans.transformation import PreparedFolders, run_transformation
 from bidlens.queries import (
     encoding,
@@ -36,13 +42,19 @@ from bidlens.schema import (
     REQUEST_SCHEMA,
 )
 from bidlens.session import build_session
-from bidlens.sources.event_log import LOOKBACK_DAYS, read_event_log, scan_recent_days
+from bidlens.sources.event_log import (
+    LOOKBACK_DAYS,
+    compact_event_log,
+    read_event_log,
+    scan_recent_days,
+)
 from bidlens.sources.files import read_parquet, write_parquet
 from bidlens.sources.messages import accepted_events
+from bidlens.sources.partitioned import FILE_BYTES
 from bidlens.streaming import summaries, tables
 from bidlens.streaming.control import folder_stream, wait_for
 from bidlens.streaming.landing import start_landing
-from bidlens.streaming.serving import start_serving, start_versioned_scoring
+from bidlens.streaming.serving import start_call_planning, start_serving, start_versioned_scoring
 
 Arguments = argparse.Namespace
 
@@ -75,7 +87,9 @@ _OPTIONS = {
         "metavar": "FEATURE",
         "help": "category features to leave out of the price model",
     },
+    "drop-outliers": {"action": "store_true", "help": "drop prices beyond the quartile fences"},
     "epochs": {"type": int, "default": PRICE_SETTINGS.epochs, "help": "epochs of the price model"},
+    "file-bytes": {"type": int, "default": FILE_BYTES, "help": "the size of a compacted file"},
     "first-day": {"type": date.fromisoformat, "default": date.min, "help": "start of the range"},
     "interval": {"help": "keep running at this interval, such as '5 minutes'"},
     "last-day": {"type": date.fromisoformat, "help": "end of the range; by default yesterday"},
@@ -83,13 +97,14 @@ _OPTIONS = {
     "run-date": {"type": date.fromisoformat, "help": "as YYYY-MM-DD; by default today, in UTC"},
     "table": {"required": True, "choices": _MAINTAINED_TABLES, "help": "the table to maintain"},
     "traffic-share": {"type": float, "default": 1.0, "help": "share of the auctions to use"},
+    "vocabulary": {"help": "the prepared vocabularies; by default those beside the train files"},
 }
 
 
 def land(spark: SparkSession, args: Arguments) -> None:
     """Land topic messages in day and hour folders, once each."""
     messages = folder_stream(spark, args.messages, MESSAGE_SCHEMA)
-    wait_for(*start_landing(messages, args.output, args.quarantine, args.checkpoint, args.interval))
+    wait_for(start_landing(messages, args.output, args.quarantine, args.checkpoint, args.interval))
 
 
 def merge_messages(spark: SparkSession, args: Arguments) -> None:
@@ -98,6 +113,11 @@ def merge_messages(spark: SparkSession, args: Arguments) -> None:
     incremental.merge_into_log(accepted_events(messages), args.log)
 
 
+def compact_log(spark: SparkSession, args: Arguments) -> None:
+    """Join the small files of the log's days before the run date. Landing may go on meanwhile."""
+    compact_event_log(spark, args.log, args.run_date, args.file_bytes)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Flatten each unfinished day of the log into a folder of its own."""
     events = read_event_log(spark, args.log)
@@ -119,15 +139,22 @@ def merge_bids(spark: SparkSession, args: Arguments) -> None:
 def transform(spark: SparkSession, args: Arguments) -> None:
     """Turn the log's recent days into encoded train and test files."""
     folders = PreparedFolders.under(args.output)
+    window = (args.lookback_days, args.traffic_share)
     run_transformation(
-        spark, args.log, args.run_date, folders, args.lookback_days, args.traffic_share
+        spark, args.log, args.run_date, folders, *window, drop_outliers=args.drop_outliers
     )
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit and test the price network on all features of the prepared files."""
     settings = replace(PREPARED_SETTINGS, epochs=args.epochs)
-    run_training(spark, args.train, args.test, args.models, args.run_date, settings)
+    folders = (args.train, args.test, args.models)
+    run_training(spark, *folders, args.run_date, settings, args.vocabulary)
+
+
+def score_day(spark: SparkSession, args: Arguments) -> None:
+    """Predict the bids of one day of the log with the model that the train command saved."""
+    score_logged_day(spark, args.log, args.day, args.models, args.output)
 
 
 def retrain(spark: SparkSession, args: Arguments) -> None:
@@ -136,25 +163,30 @@ def retrain(spark: SparkSession, args: Arguments) -> None:
     run_retrain(spark, args.log, args.run_date, args.models, *window, _price_settings(args))
 
 
+def retrain_status(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild and publish the status model from the log's recent days."""
+    window = (args.lookback_days, args.traffic_share)
+    run_status_training(spark, args.log, args.run_date, args.models, *window)
+
+
 def score(spark: SparkSession, args: Arguments) -> None:
     """Predict for each request and demand network whether it will bid and how much."""
     run_scoring(spark, args.requests, args.networks, args.models, args.output)
 
 
 def serve(spark: SparkSession, args: Arguments) -> None:
-    """Score arriving requests and log which networks to call."""
-    networks = read_parquet(spark, args.networks, NETWORK_SCHEMA)
-    market = Marketplace.load(ModelStore(spark, args.models), networks)
-    requests = folder_stream(spark, args.requests, REQUEST_SCHEMA)
-    wait_for(start_serving(requests, market, *_stream_output(args)))
+    """Log which networks to call for each arriving request, always with the latest models."""
+    wait_for(start_serving(*_live(spark, args), *_stream_output(args)))
+
+
+def serve_daily(spark: SparkSession, args: Arguments) -> None:
+    """Log each arriving request's floor and calls, with the pair of models in force at its time."""
+    wait_for(start_call_planning(*_live(spark, args), *_stream_output(args)))
 
 
 def score_stream(spark: SparkSession, args: Arguments) -> None:
     """Score arriving requests, each with the price model that was in force at its time."""
-    store = ModelStore(spark, args.models)
-    networks = demand_networks(read_parquet(spark, args.networks, NETWORK_SCHEMA))
-    requests = folder_stream(spark, args.requests, REQUEST_SCHEMA)
-    wait_for(start_versioned_scoring(requests, store, networks, *_stream_output(args)))
+    wait_for(start_versioned_scoring(*_live(spark, args), *_stream_output(args)))
 
 
 def maintain(spark: SparkSession, args: Arguments) -> None:
@@ -233,14 +265,18 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = ("checkpoint", "interval")
     add(land, "messages", "output", "quarantine", *streaming)
     add(merge_messages, "messages", "log")
+    add(compact_log, "log", "run-date", "file-bytes")
     add(backfill, "log", "output", "first-day", "last-day")
     add(rebuild_day, "log", "output", "day")
     add(merge_bids, *window, "output")
-    add(transform, *window, "output", "traffic-share")
-    add(train, "train", "test", "models", "run-date", "epochs")
+    add(transform, *window, "output", "traffic-share", "drop-outliers")
+    add(train, "train", "test", "models", "run-date", "epochs", "vocabulary")
+    add(score_day, "log", "day", "models", "output")
     add(retrain, *window, "models", *modelling)
+    add(retrain_status, *window, "models", "traffic-share")
     add(score, *serving)
     add(serve, *serving, *streaming)
+    add(serve_daily, *serving, *streaming)
     add(score_stream, *serving, *streaming)
     add(maintain, "table", "log", "output", *streaming)
     add(track_revenue, "messages", "output", *streaming)
@@ -261,6 +297,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(build_session(args.master), args)
 
 
+def _live(spark: SparkSession, args: Arguments) -> tuple[DataFrame, ModelStore, list[int]]:
+    requests = folder_stream(spark, args.requests, REQUEST_SCHEMA)
+    networks = demand_networks(read_parquet(spark, args.networks, NETWORK_SCHEMA))
+    return requests, ModelStore(spark, args.models), networks
+
+
 def _stream_output(args: Arguments) -> tuple[str, str, str | None]:
     return args.output, args.checkpoint, args.interval
 

@@ -14,6 +14,10 @@ DAY_MS = 24 * HOUR_MS
 EARLIEST_MS = -62_135_596_800_000
 LATEST_MS = 253_402_300_799_999
 
+# SQL that numbers the minute of an event, and that of a flat bid, which has no year.
+EVENT_MINUTE_SQL = f"eventTimestamp div {MINUTE_MS}"
+BID_MINUTE_SQL = "((month * 32 + dayOfMonth) * 24 + hour) * 60 + minute"
+
 
 def usable_millis(millis: Column) -> Column:
     """``millis`` if it lies in the years 1 to 9999, else null."""

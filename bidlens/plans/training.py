@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.models.evaluation import regression_metrics, status_metrics
 from bidlens.models.inputs import FeatureSet
-from bidlens.models.scoring import PRICE_TARGET, Model, predict_price, predict_status
+from bidlens.models.scoring import PRICE_TARGET, STATUS_TARGET, Model, predict_price, predict_status
 from bidlens.models.store import ModelStore, ModelVersion
 from bidlens.models.training import (
     Trained,
@@ -16,7 +17,7 @@ from bidlens.models.training import (
     initial_model,
     train_model,
 )
-from bidlens.operators.bids import auction_bids, drop_incomplete, priced
+from bidlens.operators.bids import auction_bids, drop_incomplete, priced, with_known_status
 from bidlens.operators.encoding import index_name
 from bidlens.operators.profiling import describe_features, missing_counts, remove_outliers
 from bidlens.operators.sampling import (
@@ -28,17 +29,18 @@ from bidlens.operators.sampling import (
     sample_traffic,
     validation_holdout,
 )
-from bidlens.plans.transformation import read_prepared_sets
+from bidlens.operators.vocabulary import Vocabulary
+from bidlens.plans.transformation import PreparedFolders, read_prepared_sets
 from bidlens.schema import CATEGORY_COLUMNS, PRICE, SCALAR_FEATURES
 from bidlens.sources.event_log import LOOKBACK_DAYS, scan_recent_days
-from bidlens.sources.workspace import materialize
+from bidlens.sources.workspace import materialize, stage_scope
 
 # Two hidden layers of 64 ReLU units, RMSprop at rate 0.001 and 100 epochs, on pre-bid features.
 PRICE_SETTINGS = TrainingSettings()
 
-# The same network on all 41 inputs of the prepared files, where even the rarest label is an input.
+# The same network on all 41 inputs of the prepared files.
 PREPARED_SETTINGS = TrainingSettings(
-    features=FeatureSet(tuple(map(index_name, CATEGORY_COLUMNS)), SCALAR_FEATURES), min_frequency=1
+    features=FeatureSet(tuple(map(index_name, CATEGORY_COLUMNS)), SCALAR_FEATURES)
 )
 
 # The alternative design. Unclipped, its first steps at rate 0.1 can saturate every unit for good.
@@ -88,18 +90,23 @@ def run_training(
     model_dir: str,
     run_date: date,
     settings: TrainingSettings = PREPARED_SETTINGS,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Fit and test the price network on the prepared files, and return each complete row's result.
 
     The model reads vocabulary positions and what is known after the auction, so it belongs in a
-    store of its own and not among the serving models.
+    store of its own and not among the serving models. It is saved with a copy of the vocabularies,
+    which by default lie beside the train files, so the next preparation can't invalidate it.
     """
+    beside = PreparedFolders.under(dirname(train_dir.rstrip("/"))).vocabulary
+    vocabulary = materialize(Vocabulary.load(spark, vocabulary_dir or beside).entries)
     files = read_prepared_sets(spark, train_dir, test_dir).drop("width")
     sets = materialize(validation_holdout(files, seed=settings.seed))
     rows = drop_incomplete(sets)
     train = rows.where(in_split(TRAIN))
     untrained = initial_model(rows, settings)
     reports = {
+        "vocabulary": vocabulary,
         "missing_counts": missing_counts(sets.where(~in_split(TEST)).drop("split")),
         "training_statistics": describe_features(train),
         # Computed now, so that inputs which the network can't take fail before the long fit.
@@ -133,6 +140,26 @@ def run_retrain(
     return price_predictions(store.load(version), rows)
 
 
+@stage_scope()
+def run_status_training(
+    spark: SparkSession,
+    log_dir: str,
+    run_date: date,
+    model_dir: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    traffic_share: float = 1.0,
+    settings: TrainingSettings = STATUS_SETTINGS,
+    least_rows: int = 1,
+) -> ModelVersion:
+    """Rebuild and publish the status model, as `run_retrain` does the price model."""
+    events = scan_recent_days(spark, log_dir, run_date, lookback_days)
+    bids = with_known_status(auction_bids(sample_traffic(events, traffic_share, settings.seed)))
+    rows = auction_split(materialize(bids), settings.seed)
+    require_training_rows(rows, least_rows)
+    trained = train_model(rows, settings, STATUS_TARGET)
+    return publish_trained(ModelStore(spark, model_dir), run_date, trained, rows)
+
+
 def require_training_rows(rows: DataFrame, least: int) -> None:
     """Raise if the train split has fewer than ``least`` rows, as after an outage of the log."""
     if least and (found := rows.where(in_split(TRAIN)).count()) < least:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators.bids import all_bids, auction_bids
 from bidlens.sources.event_log import LOOKBACK_DAYS, in_lookback, write_event_log
-from bidlens.sources.tables import read_events
+from bidlens.sources.filesystem import glob
+from bidlens.sources.tables import EVENTS, read_events, table_path
 from bidlens.sources.workspace import work_folder
 
 # The run date of queries that aren't given one.
@@ -31,8 +32,12 @@ def responses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def log_in_folders(spark: SparkSession, data_dir: str, run_date: date | None = None) -> str:
     """Store the log in day and hour folders, as the jobs expect it, and return their root.
 
-    With a ``run_date``, only the days that its job will read are copied.
+    A job with a ``run_date`` only reads the log. It gets the table itself if that lies in such
+    folders already, and otherwise a copy of just the days that it needs.
     """
+    table = table_path(data_dir, EVENTS)
+    if run_date and glob(spark, table, "day=*"):
+        return table
     events, log_dir = read_events(spark, data_dir), f"{work_folder(spark, 'log')}/events"
     write_event_log(training_window(events, run_date) if run_date else events, log_dir)
     return log_dir

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidlens.codes import STATUS_CODES
 from bidlens.concurrency import run_concurrently
-from bidlens.models import decisions, evaluation, scoring
+from bidlens.models import decisions, evaluation, replay, scoring
 from bidlens.models.decisions import Marketplace
 from bidlens.models.scoring import PRICE_TARGET, STATUS_TARGET
 from bidlens.models.store import ModelStore
@@ -76,6 +76,12 @@ def throttle_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.throttle_backtest(_with_status_scores(scored, data_dir))
 
 
+def replay_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged day's calls, fill rate and revenue under the models' floors and throttling."""
+    market = Marketplace.load(ModelStore(spark, data_dir), read_networks(spark, data_dir))
+    return replay.replay_auctions(responses(spark, data_dir), market)
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every incoming request and demand network, whether it will bid and how much."""
     requests, networks = table_path(data_dir, REQUESTS), table_path(data_dir, NETWORKS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlens.models.decisions import Marketplace, demand_networks
+from bidlens.models.decisions import demand_networks
 from bidlens.models.scoring import PRICE_TARGET
 from bidlens.models.store import ModelStore
 from bidlens.schema import LOG_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
@@ -19,7 +19,7 @@ def land_auction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _new_folders(spark)
     log_dir, quarantine_dir = f"{output}/log", f"{output}/quarantine"
     messages = _messages(spark, data_dir)
-    wait_for(*landing.start_landing(messages, log_dir, quarantine_dir, checkpoint))
+    wait_for(landing.start_landing(messages, log_dir, quarantine_dir, checkpoint))
     fields = ["sessionId", "eventType", "eventTimestamp", "city", "winBid"]
     landed = landing.read_landed(spark, log_dir)
     return landed.selectExpr(*MESSAGE_KEY, *LOG_FOLDERS, *fields, "array_size(bids) AS bidCount")
@@ -66,20 +66,24 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving requests, explore on 5% of them, and log which networks to call."""
     output, checkpoint = _new_folders(spark)
-    market = Marketplace.load(ModelStore(spark, data_dir), read_networks(spark, data_dir))
-    wait_for(serving.start_serving(_requests(spark, data_dir), market, output, checkpoint))
+    wait_for(serving.start_serving(*_live(spark, data_dir), output, checkpoint))
     return serving.read_decisions(spark, output)
 
 
 def stream_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving requests, each with the price model that was in force at its time."""
     output, checkpoint = _new_folders(spark)
-    store, networks = ModelStore(spark, data_dir), demand_networks(read_networks(spark, data_dir))
-    requests = _requests(spark, data_dir)
-    wait_for(serving.start_versioned_scoring(requests, store, networks, output, checkpoint))
+    wait_for(serving.start_versioned_scoring(*_live(spark, data_dir), output, checkpoint))
     return serving.read_versioned_scores(spark, output)
 
 
+def serve_daily_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose floors and calls for arriving requests, each with the pair of models of its time."""
+    output, checkpoint = _new_folders(spark)
+    wait_for(serving.start_call_planning(*_live(spark, data_dir), output, checkpoint))
+    return serving.read_planned_calls(spark, output)
+
+
 def _new_folders(spark: SparkSession) -> tuple[str, str]:
     folder = work_folder(spark, "stream")
     return f"{folder}/output", f"{folder}/checkpoint"
@@ -93,5 +97,6 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA)
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, table_path(data_dir, REQUESTS), REQUEST_SCHEMA)
+def _live(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModelStore, list[int]]:
+    requests = replay_table(spark, table_path(data_dir, REQUESTS), REQUEST_SCHEMA)
+    return requests, ModelStore(spark, data_dir), demand_networks(read_networks(spark, data_dir))

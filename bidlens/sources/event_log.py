@@ -4,13 +4,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bidlens.schema import LOG_SCHEMA
+from bidlens.schema import LOG_SCHEMA, LONG, extended
 from bidlens.sources.filesystem import exists
-from bidlens.sources.partitioned import PartitionedTable
+from bidlens.sources.partitioned import FILE_BYTES, PartitionedTable
 
 LOG_FOLDERS = ("day", "hour")
 
+# A landed event keeps its place in the topic, so that it can be traced back to its message.
+LANDED_SCHEMA = extended(LOG_SCHEMA, topicPartition=LONG, messageOffset=LONG)
+
 # The days of history that a daily model is built from.
 LOOKBACK_DAYS = 14
 
@@ -28,14 +32,19 @@ def in_lookback(column: str, run_date: date, days: int) -> Column:
     return F.col(column).between(window[0], window[-1])
 
 
+def log_table(spark: SparkSession, log_dir: str) -> PartitionedTable:
+    """The log as the table that every writer goes through."""
+    return PartitionedTable(spark, log_dir, LANDED_SCHEMA, LOG_FOLDERS)
+
+
 def write_event_log(events: DataFrame, log_dir: str) -> None:
     """Add events to a new or existing log, in the folders that their ``day`` and ``hour`` name."""
-    PartitionedTable(events.sparkSession, log_dir, LOG_SCHEMA, LOG_FOLDERS).append(events)
+    log_table(events.sparkSession, log_dir).append(events)
 
 
-def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:
+def read_event_log(spark: SparkSession, log_dir: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
     """The whole log. Filters on ``day`` and ``hour`` prune its folders."""
-    return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+    return _days(spark, log_dir, schema).read()
 
 
 def scan_recent_days(spark: SparkSession, log_dir: str, run_date: date, days: int = 1) -> DataFrame:
@@ -43,7 +52,23 @@ def scan_recent_days(spark: SparkSession, log_dir: str, run_date: date, days: in
 
     The files of other days aren't even listed, and a day without a folder adds no rows.
     """
+    log = _days(spark, log_dir, LOG_SCHEMA)
+    return log.read([log.partition_name(day) for day in days_before(run_date, days)])
+
+
+def past_folders(spark: SparkSession, log_dir: str, run_date: date) -> list[str]:
+    """The log's hour folders of the days before ``run_date``."""
+    return [name for name in log_table(spark, log_dir).partitions() if name < f"day={run_date}"]
+
+
+def compact_event_log(
+    spark: SparkSession, log_dir: str, run_date: date, file_bytes: int = FILE_BYTES
+) -> None:
+    """Join the small files of the `past_folders`, so that daily jobs read them fast."""
+    log_table(spark, log_dir).compact(past_folders(spark, log_dir, run_date), file_bytes)
+
+
+def _days(spark: SparkSession, log_dir: str, schema: StructType) -> PartitionedTable:
     if not exists(spark, log_dir):
         raise FileNotFoundError(f"There is no event log at {log_dir}")
-    log = PartitionedTable(spark, log_dir, LOG_SCHEMA, ("day",))
-    return log.read([log.partition_name(day) for day in days_before(run_date, days)])
+    return PartitionedTable(spark, log_dir, schema, ("day",))

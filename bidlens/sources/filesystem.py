@@ -1,6 +1,7 @@
 """Folder operations through Spark's Hadoop file systems, so that any storage URI works."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +27,30 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to a path that is still free, making its parent folders."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Can't move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location)) as file:
+        file.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same on every machine."""
     filesystem, location = _locate(spark, path)
@@ -33,7 +58,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 class TemporaryFolder:
-    """A newly made folder under ``parent``, removed when the application ends at the latest."""
+    """A newly made folder under ``parent``, which is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self.path = f"{parent.rstrip('/')}/bidlens-{purpose}-{uuid.uuid4().hex}"
@@ -41,10 +66,14 @@ class TemporaryFolder:
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._filesystem.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         """Remove the folder now, with all that it holds."""
         self._filesystem.delete(self._location, True)
-        self._filesystem.cancelDeleteOnExit(self._location)
+        self.keep()
 
 
 class Progress:

@@ -1,17 +1,40 @@
 """Parquet tables in partition folders, with the writes that incremental jobs repeat safely."""
 
-from collections.abc import Callable, Collection
+import math
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import pairwise
+from posixpath import dirname
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidlens.operators.joins import possible_matches
+from bidlens.schema import LONG, TEXT, extended, struct_of
+from bidlens.sources.commits import Commits
 from bidlens.sources.files import append_parquet, small_table
 from bidlens.sources.filesystem import glob
 
+FILE_BYTES = 128 * 2**20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MINUTE = "_minute"
+_MOST_RANGES = 100
+
+
+class Extent(NamedTuple):
+    """Where some rows belong in a table: their number by partition, and their ranges of minutes."""
+
+    partitions: dict[str, int]
+    minutes: list[tuple[int, int]]
+
+    @property
+    def rows(self) -> int:
+        """The number of rows."""
+        return sum(self.partitions.values())
 
 
 @dataclass(frozen=True)
@@ -20,12 +43,16 @@ class PartitionedTable:
 
     Partitions are named by their folders, such as ``eventDay=2024-03-11``. The calendar bounds
     their number, so their names can be collected.
+
+    ``minute`` is SQL that numbers a row's minute in time. Files store that number and are sorted by
+    it, so a lookup skips the files and Parquet pages of other minutes.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...]
+    minute: str | None = None
 
     def partition_name(self, *values: object) -> str:
         """The folder of the rows with the given values in the partition columns."""
@@ -38,50 +65,137 @@ class PartitionedTable:
         """The partitions that are stored."""
         return glob(self.spark, self.path, "/".join(f"{c}=*" for c in self.partition_by))
 
-    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """The partitions that ``rows`` belong in, each with its number of rows."""
-        counts = rows.groupBy(*(F.col(c).cast("string") for c in self.partition_by)).count()
-        return {self.partition_name(*values): count for *values, count in counts.collect()}
+    def extent(self, rows: DataFrame) -> Extent:
+        """Where ``rows`` belong. Their minutes are taken as one range for each hour."""
+        minute = F.expr(self.minute or "bigint(NULL)")
+        folders = (F.col(name).cast("string") for name in self.partition_by)
+        hours = rows.groupBy(*folders, F.floor(minute / 60))
+        sizes, minutes = defaultdict(int), []
+        for *values, _, count, first, last in hours.agg(
+            F.count("*"), F.min(minute), F.max(minute)
+        ).collect():
+            sizes[self.partition_name(*values)] += count
+            if first is not None:
+                minutes.append((first, last))
+        return Extent(dict(sizes), _fewer_ranges(minutes))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or just the given partitions. Those not stored add no rows."""
-        stored = [name for name in self.partitions() if partitions is None or name in partitions]
-        if not stored:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in stored)).select(self.schema.names)
+        return self._scan(partitions).select(self.schema.names)
+
+    def read_near(self, extent: Extent) -> DataFrame:
+        """At least the stored rows that lie in ``extent``."""
+        ranges = (f"({_MINUTE} >= {a} AND {_MINUTE} <= {b})" for a, b in extent.minutes)
+        is_near = " OR ".join([f"{_MINUTE} IS NULL", *ranges]) if self.minute else "true"
+        return self._scan(extent.partitions).where(is_near).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files. No existing file changes."""
         append_parquet(self._writer(rows), self.path)
 
+    def append_once(self, rows: DataFrame, batch: str) -> None:
+        """`append` under a name. A call with the same name only finishes what a stop left open."""
+        self._commits.add_once(batch, self._writer(rows).parquet)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` belong in, and no others."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def insert_missing(
-        self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
-    ) -> list[str]:
-        """Append the distinct ``rows`` that the table lacks, with nulls equal.
-
-        Repeating the call adds nothing, or just what a stopped call left out. Only the partitions
-        that ``rows`` belong in are read, and these are returned. ``complete`` derives any further
-        columns of the table, for the new rows alone. ``rows`` is read up to three times.
-        """
-        sizes = self.partition_sizes(rows)
+    def missing(self, rows: DataFrame, extent: Extent) -> DataFrame:
+        """The distinct ``rows`` that the table lacks, with nulls equal, given their `extent`."""
         marked = rows.selectExpr("*", "true AS _new")
-        if overlap := sizes.keys() & self.partitions():
-            stored = self.read(overlap).select(rows.columns)
-            known = possible_matches(stored, rows, sum(sizes.values()))
+        if extent.partitions.keys() & self.partitions():
+            known = possible_matches(self.read_near(extent).select(rows.columns), rows, extent.rows)
             marked = marked.union(known.selectExpr("*", "false AS _new"))
         # One aggregation drops both the repeats and the known rows, and combines copies early.
         distinct = marked.groupBy(rows.columns).agg(F.expr("every(_new) AS _new"))
-        new = distinct.where("_new").drop("_new")
-        if sizes:
-            self.append(complete(new) if complete else new)
-        return list(sizes)
+        return distinct.where("_new").drop("_new")
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append the `missing` ones among ``rows``, which are read up to three times.
+
+        Repeating the call adds nothing, or just what a stopped call left out.
+        """
+        if (extent := self.extent(rows)).rows:
+            self.append(self.missing(rows, extent))
+
+    def file_sizes(self, partitions: Collection[str]) -> dict[str, dict[str, int]]:
+        """The bytes of each data file in the given stored partitions, by partition."""
+        sizes = defaultdict(dict)
+        if partitions:
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            files = reader.load([f"{self.path}/{name}" for name in partitions])
+            for file, size in files.select(self._relative("path"), "length").collect():
+                sizes[dirname(file)][file] = size
+        return dict(sizes)
+
+    def compact(self, partitions: Collection[str], file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite those of the partitions that have more than one file for each ``file_bytes``.
+
+        Rows stay as they are, and `read` sees each once wherever the job stops. Appends may go on
+        meanwhile. The replaced files are kept, as `Commits.swap` describes.
+        """
+        self._commits.finish_swaps()
+        sizes = self.file_sizes(partitions)
+        wanted = {name: math.ceil(sum(sizes[name].values()) / file_bytes) for name in sizes}
+        crowded = {name: count for name, count in wanted.items() if len(sizes[name]) > count}
+        if not crowded:
+            return
+        files = [file for name in crowded for file in sizes[name]]
+        counts = small_table(self.spark, crowded.items(), struct_of(_folder=TEXT, _files=LONG))
+        folder = F.substring_index(self._relative("_metadata.file_path"), "/", self._depth)
+        draw = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        rows = self._open(files).withColumns({"_folder": folder, "_draw": draw})
+        placed = rows.join(F.broadcast(counts), "_folder")
+        dealt = placed.repartition("_folder", F.pmod("_draw", "_files")).select(self.schema.names)
+        self._commits.swap(files, self._sorted_writer(dealt).parquet)
+        # Large files take less room than small ones, so a large partition may now need fewer still.
+        self.compact([name for name, count in crowded.items() if count > 1], file_bytes)
+
+    @property
+    def _depth(self) -> int:
+        return len(self.partition_by)
+
+    @property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.path, self._depth)
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return extended(self.schema, **{_MINUTE: LONG}) if self.minute else self.schema
+
+    def _relative(self, path: str) -> Column:
+        return F.substring_index(path, "/", -self._depth - 1)
+
+    def _open(self, names: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        stored = [name for name in self.partitions() if partitions is None or name in partitions]
+        if not stored:
+            return small_table(self.spark, [], self._stored_schema)
+        rows = self._open(stored)
+        if doubled := self._commits.doubled_files():
+            file = F.substring_index("_metadata.file_path", "/", -doubled[0].count("/") - 1)
+            rows = rows.where(~file.isin(doubled))
+        return rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that makes few files per partition but splits a large one between tasks."""
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        return self._sorted_writer(rows.hint("rebalance", *self.partition_by))
+
+    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.minute:
+            timed = rows.withColumn(_MINUTE, F.expr(self.minute).cast("long"))
+            rows = timed.sortWithinPartitions(*self.partition_by, _MINUTE)
+        return rows.write.partitionBy(*self.partition_by)
+
+
+def _fewer_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Cover ``ranges`` with as many as a filter can take, by leaving only the widest gaps open."""
+    firsts, lasts = sorted(first for first, _ in ranges), sorted(last for _, last in ranges)
+    gaps = sorted((firsts[at] - lasts[at - 1], at) for at in range(1, len(ranges)))
+    cuts = sorted(at for gap, at in gaps[1 - _MOST_RANGES :] if gap > 1)
+    return [(firsts[a], lasts[b - 1]) for a, b in pairwise([0, *cuts, len(ranges)]) if b]

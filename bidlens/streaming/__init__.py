@@ -2,5 +2,5 @@
 
 Events may be days late and none may be dropped, so no watermark could ever release per-event
 state. Instead of a state store that grows for ever, the jobs keep what they have seen in
-day-partitioned tables, and each batch reads only the days that it touches.
+day-partitioned tables, and each batch reads only the minutes that it touches.
 """

@@ -1,21 +1,24 @@
-"""Scoring live requests as they arrive. Both streams are stateless."""
+"""Scoring live requests as they arrive. The streams are stateless and pick up new models."""
 
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from bidlens.functions.times import event_time
-from bidlens.models.decisions import Marketplace, serve_requests
+from bidlens.models.decisions import Marketplace, plan_exploring_calls, serve_requests
 from bidlens.models.scoring import PRICE_TARGET, predict_offers
-from bidlens.models.store import ModelStore, ModelVersion
+from bidlens.models.store import ModelStore, ModelVersion, Release
 from bidlens.operators.requests import live_request_features
 from bidlens.operators.sampling import SEED
-from bidlens.schema import BOOLEAN, DOUBLE, LONG, TEXT, struct_of
+from bidlens.schema import BOOLEAN, DOUBLE, FLOOR, LONG, TEXT, struct_of
+from bidlens.sources.commits import Commits
 from bidlens.sources.files import read_parquet
-from bidlens.streaming.control import start
+from bidlens.streaming.control import start_batches
 
 DECISION_SCHEMA = struct_of(
     sessionId=LONG,
@@ -31,21 +34,42 @@ VERSIONED_SCORE_SCHEMA = struct_of(
     sessionId=LONG, eventTimestamp=LONG, networkId=LONG, modelId=LONG, predictedPrice=DOUBLE
 )
 
+PLANNED_CALL_SCHEMA = struct_of(
+    sessionId=LONG,
+    eventTimestamp=LONG,
+    networkId=LONG,
+    chosenFloor=DOUBLE,
+    predictedPrice=DOUBLE,
+    bidProbability=DOUBLE,
+    arm=TEXT,
+    usedPrice=DOUBLE,
+    send=BOOLEAN,
+    reason=TEXT,
+    priceModelId=LONG,
+    statusModelId=LONG,
+)
+
+Published = TypeVar("Published", ModelVersion, Release)
+
 _MODELS_KEPT_LOADED = 4
 
 
 def start_serving(
     requests: DataFrame,
-    market: Marketplace,
+    store: ModelStore,
+    networks: Sequence[int],
     decision_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
     seed: int = SEED,
 ) -> StreamingQuery:
-    """Append one decision per request and network to a log, exactly once."""
-    decisions = serve_requests(requests, market, seed=seed)
-    writer = decisions.writeStream.format("parquet").option("path", decision_dir)
-    return start(writer, checkpoint_dir, interval)
+    """Append one decision per request and network to a log, made with the store's latest models."""
+    load = lru_cache(1)(partial(Marketplace.of, store, networks=networks))
+
+    def decide(batch: DataFrame) -> DataFrame:
+        return serve_requests(batch, load(store.latest_release()), seed=seed)
+
+    return _start_appending(requests, decide, decision_dir, checkpoint_dir, interval)
 
 
 def read_decisions(spark: SparkSession, decision_dir: str) -> DataFrame:
@@ -63,35 +87,95 @@ def start_versioned_scoring(
 ) -> StreamingQuery:
     """Score each request with the price model that was in force at its event time.
 
-    Every batch looks for newly published models. It writes a folder of its own, which a retry
-    overwrites. A request without a time, or older than every model, stays unscored.
+    A request without a time, or older than every model, stays unscored.
     """
-    load = lru_cache(_MODELS_KEPT_LOADED)(store.load)
-    keep = ["sessionId", "eventTimestamp", "modelId"]
-    network_ids = F.explode(F.lit(list(networks)).cast("array<long>")).alias("networkId")
-
-    def score(batch: DataFrame, number: int) -> None:
-        versions = store.versions(PRICE_TARGET)
-        features = live_request_features(batch).withColumn("modelId", _model_in_force(versions))
-        needed = {model_id for (model_id,) in features.select("modelId").distinct().collect()}
-        scores = features.where("modelId IS NULL").select(
-            *keep, network_ids, F.expr("double(NULL) AS predictedPrice")
-        )
-        for version in (version for version in versions if version.model_id in needed):
-            own = features.where(F.col("modelId") == version.model_id)
-            offers = predict_offers(own, keep, networks, [load(version)])
-            scores = scores.unionByName(offers.select(*keep, F.inline("offers")))
-        scores.write.mode("overwrite").parquet(f"{score_dir}/batch={number}")
-
-    return start(requests.writeStream.foreachBatch(score), checkpoint_dir, interval)
+    load, keep = lru_cache(_MODELS_KEPT_LOADED)(store.load), ["sessionId", "eventTimestamp"]
+
+    def score(batch: DataFrame) -> DataFrame:
+        parts = []
+        for version, own in _by_time_in_force(batch, store.versions(PRICE_TARGET)):
+            if version:
+                offers = predict_offers(live_request_features(own), keep, networks, [load(version)])
+                model_id = F.lit(version.model_id).alias("modelId")
+                parts.append(offers.select(*keep, model_id, F.inline("offers")))
+            else:
+                parts.append(own.select(*keep, _each_network(networks)))
+        return _united(parts, VERSIONED_SCORE_SCHEMA)
+
+    return _start_appending(requests, score, score_dir, checkpoint_dir, interval)
 
 
 def read_versioned_scores(spark: SparkSession, score_dir: str) -> DataFrame:
     """The scores that `start_versioned_scoring` has written."""
-    return read_parquet(spark, score_dir, VERSIONED_SCORE_SCHEMA).drop("batch")
+    return read_parquet(spark, score_dir, VERSIONED_SCORE_SCHEMA)
+
+
+def start_call_planning(
+    requests: DataFrame,
+    store: ModelStore,
+    networks: Sequence[int],
+    call_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    seed: int = SEED,
+) -> StreamingQuery:
+    """Choose each request's floor and calls with the daily release in force at its event time.
+
+    A request without a time, or older than every release, goes to all networks at its own floor.
+    """
+    load = lru_cache(_MODELS_KEPT_LOADED)(partial(Marketplace.of, store, networks=networks))
 
+    def plan(batch: DataFrame) -> DataFrame:
+        parts = []
+        for release, own in _by_time_in_force(batch, store.daily_releases()):
+            if release:
+                ids = {f"{version.target}ModelId": F.lit(version.model_id) for version in release}
+                parts.append(plan_exploring_calls(own, load(release), seed=seed).withColumns(ids))
+            else:
+                undecided = F.col(FLOOR).alias("chosenFloor"), F.lit(True).alias("send")
+                parts.append(own.select("*", _each_network(networks), *undecided))
+        return _united(parts, PLANNED_CALL_SCHEMA)
 
-def _model_in_force(versions: Sequence[ModelVersion]) -> Column:
+    return _start_appending(requests, plan, call_dir, checkpoint_dir, interval)
+
+
+def read_planned_calls(spark: SparkSession, call_dir: str) -> DataFrame:
+    """The calls that `start_call_planning` has written."""
+    return read_parquet(spark, call_dir, PLANNED_CALL_SCHEMA)
+
+
+def _start_appending(
+    requests: DataFrame,
+    results: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Append each batch's ``results`` once. A retry keeps them, even if the models have changed."""
+    log = Commits(requests.sparkSession, output_dir, depth=0)
+
+    def append(batch: DataFrame, name: str) -> None:
+        log.add_once(name, lambda folder: results(batch).write.parquet(folder))
+
+    return start_batches(requests, append, checkpoint_dir, interval)
+
+
+def _by_time_in_force(
+    requests: DataFrame, published: Sequence[Published]
+) -> Iterator[tuple[Published | None, DataFrame]]:
+    """The requests that precede all of ``published``, then those of each one that has any."""
     moment = event_time(F.col("eventTimestamp"))
-    newest_first = (F.when(moment >= v.published_at, v.model_id) for v in reversed(versions))
-    return F.coalesce(*newest_first, F.lit(None).cast("long"))
+    places = [F.when(moment >= item.published_at, place) for place, item in enumerate(published)]
+    in_force = F.coalesce(*reversed(places), F.lit(-1))
+    yield None, requests.where(in_force == -1)
+    for (place,) in requests.where(in_force >= 0).select(in_force).distinct().collect():
+        yield published[place], requests.where(in_force == place)
+
+
+def _each_network(networks: Sequence[int]) -> Column:
+    return F.explode(F.lit(list(networks)).cast("array<long>")).alias("networkId")
+
+
+def _united(parts: Sequence[DataFrame], schema: StructType) -> DataFrame:
+    """All rows of ``parts`` in ``schema``, with null in the columns that a part lacks."""
+    return reduce(DataFrame.union, (part.to(schema) for part in parts))

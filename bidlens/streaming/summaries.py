@@ -1,36 +1,28 @@
 """Streams that keep a small summary table current, correcting a day however late its events are.
 
-A batch adds its new rows to a detail table, and the summary's touched days are rewritten from
-that. Both steps are safe to repeat, so a batch that is retried after a stop counts nothing twice.
+A batch records the partial sums of its new rows under its own name, and the summary's touched days
+are rewritten from such sums, never from the rows. Every step is safe to repeat, so a batch that is
+retried after a stop counts nothing twice.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bidlens.models.evaluation import regression_metrics
+from bidlens.functions.times import BID_MINUTE_SQL, EVENT_MINUTE_SQL
+from bidlens.functions.values import sum_or_zero
 from bidlens.models.scoring import Model, predict_price
 from bidlens.operators.bids import auction_responses, priced
 from bidlens.operators.networks import network_clock_hours
-from bidlens.operators.revenue import OUTCOME_SCHEMA, daily_revenue, request_outcomes
-from bidlens.schema import (
-    AUCTION_BID_SCHEMA,
-    DATE,
-    DOUBLE,
-    INT,
-    LONG,
-    NETWORK,
-    PRICE,
-    extended,
-    struct_of,
-)
+from bidlens.operators.revenue import request_outcomes
+from bidlens.schema import DATE, DOUBLE, INT, LONG, NETWORK, PRICE, struct_of
 from bidlens.sources.messages import accepted_events
 from bidlens.sources.partitioned import PartitionedTable
 from bidlens.sources.workspace import cached
-from bidlens.streaming.control import start
+from bidlens.streaming.control import start, start_batches
 
 DAILY_REVENUE_SCHEMA = struct_of(
     eventDay=DATE, requests=LONG, wins=LONG, fillRate=DOUBLE, winBidSum=DOUBLE, meanWinBid=DOUBLE
@@ -62,14 +54,27 @@ def start_daily_revenue(
     messages: DataFrame, output_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each day's fill rate and winning price current. A redelivered request counts once."""
-    auctions = _detail_table(messages.sparkSession, output_dir, OUTCOME_SCHEMA)
 
-    def changed_days(outcomes: DataFrame) -> DataFrame:
-        days = auctions.insert_missing(outcomes)
-        return daily_revenue(auctions.read(days))
+    def partial_sums(auctions: DataFrame) -> DataFrame:
+        return auctions.groupBy("eventDay").agg(
+            F.count("*").alias("requests"),
+            F.count_if("won").alias("wins"),
+            F.count("winBid").alias("pricedWins"),
+            sum_or_zero(F.col("winBid")).alias("winBidSum"),
+        )
+
+    def summary(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("eventDay").agg(
+            F.expr("sum(requests) AS requests"),
+            F.expr("sum(wins) AS wins"),
+            F.expr("sum(wins) / sum(requests) AS fillRate"),
+            F.expr("sum(winBidSum) AS winBidSum"),
+            F.expr("try_divide(sum(winBidSum), sum(pricedWins)) AS meanWinBid"),
+        )
 
-    writer = _upserting(request_outcomes(accepted_events(messages)), output_dir, changed_days)
-    return start(writer, checkpoint_dir, interval)
+    outcomes = request_outcomes(accepted_events(messages))
+    upsert = _counting_once(output_dir, EVENT_MINUTE_SQL, partial_sums, summary)
+    return start_batches(outcomes, upsert, checkpoint_dir, interval)
 
 
 def start_network_hours(
@@ -80,15 +85,19 @@ def start_network_hours(
     Spark's state store holds the running totals, one row per network and hour. The detail table
     gets the totals that a batch changed, of which the one with the most responses is the newest.
     """
-    changes = _detail_table(events.sparkSession, output_dir, NETWORK_HOUR_SCHEMA)
-
-    def changed_days(totals: DataFrame) -> DataFrame:
-        # A stateful stream doesn't merge small partitions, and would write a file from each.
-        changes.append(totals.repartition("eventDay"))
-        hours = changes.read(changes.partition_sizes(totals)).groupBy(NETWORK, "eventDay", "hour")
-        return hours.agg(F.expr("max_by(struct(*), responses) AS newest")).select("newest.*")
-
-    writer = _upserting(network_clock_hours(auction_responses(events)), output_dir, changed_days)
+    spark = events.sparkSession
+    changes = PartitionedTable(spark, f"{output_dir}/details", NETWORK_HOUR_SCHEMA, ("eventDay",))
+
+    def upsert(totals: DataFrame, _: int) -> None:
+        with cached(totals):
+            # A stateful stream doesn't merge small partitions, and would write a file from each.
+            changes.append(totals.repartition("eventDay"))
+            days = changes.read(changes.extent(totals).partitions)
+        hours = days.groupBy(NETWORK, "eventDay", "hour")
+        newest = hours.agg(F.expr("max_by(struct(*), responses) AS newest")).select("newest.*")
+        summary_table(spark, output_dir, NETWORK_HOUR_SCHEMA).replace_partitions(newest)
+
+    writer = network_clock_hours(auction_responses(events)).writeStream.foreachBatch(upsert)
     return start(writer.outputMode("update"), checkpoint_dir, interval)
 
 
@@ -100,29 +109,50 @@ def start_prediction_error(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a price model's error per day and network current. Each response is scored once."""
-    schema = extended(AUCTION_BID_SCHEMA, prediction=DOUBLE)
-    scored = _detail_table(messages.sparkSession, output_dir, schema)
 
-    def changed_days(bids: DataFrame) -> DataFrame:
-        days = scored.insert_missing(bids, lambda new: predict_price(model, new, "prediction"))
-        return regression_metrics(scored.read(days), ["eventDay", NETWORK], label=PRICE)
+    def partial_sums(bids: DataFrame) -> DataFrame:
+        error = F.col("prediction") - F.col(PRICE)
+        groups = predict_price(model, bids, "prediction").groupBy("eventDay", NETWORK)
+        return groups.agg(
+            F.count("*").alias("pricedRows"),
+            F.sum(F.abs(error)).alias("absolute"),
+            F.sum(error * error).alias("squared"),
+            F.sum(error).alias("signed"),
+        )
+
+    def summary(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("eventDay", NETWORK).agg(
+            F.expr("sum(pricedRows) AS pricedRows"),
+            F.expr("sum(absolute) / sum(pricedRows) AS mae"),
+            F.expr("sum(squared) / sum(pricedRows) AS mse"),
+            F.expr("sum(signed) / sum(pricedRows) AS meanError"),
+        )
 
     responses = priced(auction_responses(accepted_events(messages)))
-    return start(_upserting(responses, output_dir, changed_days), checkpoint_dir, interval)
-
+    upsert = _counting_once(output_dir, BID_MINUTE_SQL, partial_sums, summary)
+    return start_batches(responses, upsert, checkpoint_dir, interval)
 
-def _detail_table(spark: SparkSession, output_dir: str, schema: StructType) -> PartitionedTable:
-    return PartitionedTable(spark, f"{output_dir}/details", schema, ("eventDay",))
 
-
-def _upserting(
-    rows: DataFrame, output_dir: str, changed_days: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """``changed_days`` records a batch and returns the whole summary of the days it touched."""
-
-    def upsert(batch: DataFrame, _: int) -> None:
+def _counting_once(
+    output_dir: str,
+    minute: str,
+    partial_sums: Callable[[DataFrame], DataFrame],
+    summary: Callable[[DataFrame], DataFrame],
+) -> Callable[[DataFrame, str], None]:
+    """A handler of batches that keeps the ``summary`` of all distinct rows so far."""
+
+    def upsert(batch: DataFrame, name: str) -> None:
+        spark, by_day = batch.sparkSession, ("eventDay",)
+        seen = PartitionedTable(spark, f"{output_dir}/details", batch.schema, by_day, minute)
         with cached(batch):
-            summary = changed_days(batch)
-        summary_table(rows.sparkSession, output_dir, summary.schema).replace_partitions(summary)
-
-    return rows.writeStream.foreachBatch(upsert)
+            extent = seen.extent(batch)
+            with cached(seen.missing(batch, extent)) as new:
+                sums = partial_sums(new)
+                partials = PartitionedTable(spark, f"{output_dir}/partials", sums.schema, by_day)
+                # The sums come first: once its rows are stored, a retry finds none of them new.
+                partials.append_once(sums, name)
+                seen.append(new)
+        days = summary(partials.read(extent.partitions))
+        summary_table(spark, output_dir, days.schema).replace_partitions(days)
+
+    return upsert

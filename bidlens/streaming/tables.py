@@ -1,11 +1,13 @@
 """Streams that add rows to stored tables, each row once however often and late it arrives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidlens.codes import IMPRESSION
-from bidlens.functions.times import event_day
+from bidlens.functions.times import BID_MINUTE_SQL, EVENT_MINUTE_SQL, MINUTE_MS
 from bidlens.operators.bids import flat_responses
 from bidlens.operators.joins import possible_matches
 from bidlens.operators.requests import event_day_column
@@ -24,13 +26,13 @@ from bidlens.streaming.control import start
 
 def flat_bid_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The distinct flat bids. They have no date, but equal rows agree in month and day."""
-    return PartitionedTable(spark, path, FLAT_BID_SCHEMA, ("month", "dayOfMonth"))
+    return PartitionedTable(spark, path, FLAT_BID_SCHEMA, ("month", "dayOfMonth"), BID_MINUTE_SQL)
 
 
 def match_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
     """Each won auction once for each impression that followed it."""
     schema = extended(OUTCOME_SCHEMA, delayMs=LONG)
-    return PartitionedTable(spark, f"{output_dir}/matches", schema, ("eventDay",))
+    return PartitionedTable(spark, f"{output_dir}/matches", schema, ("eventDay",), EVENT_MINUTE_SQL)
 
 
 def start_flat_bids(
@@ -51,17 +53,14 @@ def start_win_impressions(
     Wins and impressions are remembered in one table, where an impression is a row without ``won``.
     A batch is matched against the remembered rows of its own auctions within an hour of it.
     """
-    spark = events.sparkSession
-    seen = PartitionedTable(spark, f"{output_dir}/seen", OUTCOME_SCHEMA, ("eventDay",))
-    matches = match_table(spark, output_dir)
-    shifts = (-IMPRESSION_WINDOW_MS, 0, IMPRESSION_WINDOW_MS)
-    nearby_days = F.array(*(event_day(F.try_add("eventTimestamp", F.lit(ms))) for ms in shifts))
+    matches = match_table(events.sparkSession, output_dir)
+    seen = replace(matches, path=f"{output_dir}/seen", schema=OUTCOME_SCHEMA)
 
     def add_matches(batch: DataFrame, _: int) -> None:
         with cached(_wins_and_impressions(batch)) as arriving:
             seen.insert_missing(arriving)
-            days = seen.partition_sizes(arriving.select(F.explode(nearby_days).alias("eventDay")))
-            related = possible_matches(seen.read(days), arriving, sum(days.values()), AUCTION_KEY)
+            nearby = seen.read_near(seen.extent(_window_marks(arriving)))
+            related = possible_matches(nearby, arriving, arriving.count(), AUCTION_KEY)
             new = arriving.distinct()
             with cached(_pairs(new, related).union(_pairs(related, new))) as pairs:
                 matches.insert_missing(pairs)
@@ -69,6 +68,15 @@ def start_win_impressions(
     return start(events.writeStream.foreachBatch(add_matches), checkpoint_dir, interval)
 
 
+def _window_marks(rows: DataFrame) -> DataFrame:
+    """An event time, and its day, in every minute in which a partner of one of ``rows`` may lie."""
+    reach = IMPRESSION_WINDOW_MS + MINUTE_MS
+    shift = F.explode(F.sequence(F.lit(-reach), F.lit(reach), F.lit(MINUTE_MS))).alias("shift")
+    minutes = rows.select((F.expr(EVENT_MINUTE_SQL) * MINUTE_MS).alias("start")).distinct()
+    marks = minutes.select("start", shift).selectExpr("try_add(start, shift) AS eventTimestamp")
+    return marks.select("eventTimestamp", event_day_column())
+
+
 def _pairs(with_wins: DataFrame, with_impressions: DataFrame) -> DataFrame:
     return match_impressions(with_wins.where("won"), with_impressions.where("won IS NULL"))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from bidlens.cli import main
+from bidlens.models.decisions import demand_networks
 from bidlens.models.scoring import PRICE_TARGET, STATUS_TARGET
 from bidlens.models.store import ModelStore
 from bidlens.models.training import TrainingSettings
@@ -17,7 +18,7 @@ from bidlens.plans.daily_run import DailyRun
 from bidlens.plans.training import run_retrain
 from bidlens.plans.transformation import PreparedFolders, read_prepared_sets
 from bidlens.queries.sql import duckdb_sql
-from bidlens.schema import MESSAGE_SCHEMA
+from bidlens.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA
 from bidlens.sources.event_log import write_event_log
 from bidlens.sources.files import read_csv
 from bidlens.sources.tables import NETWORKS, REQUESTS, read_events, read_requests, table_path
@@ -92,6 +93,7 @@ def test_training_publishes_its_reports(spark, prepared_dir, window_dir, tmp_pat
     assert tested.keys() == {"train", "validation", "test"}
     assert sum(tested.values()) == len(duckdb_result(duckdb_sql("labelled_bids"), window_dir))
     assert len(store.load(version).inputs.columns) == 41
+    assert_same_rows(store.report(version, "vocabulary"), spark.read.parquet(folders.vocabulary))
 
 
 def test_retraining_predicts_each_kept_row_of_its_window(spark, log_dir, window_dir, tmp_path):
@@ -137,6 +139,19 @@ def test_daily_run_goes_on_after_the_last_finished_stage(spark, log_dir, odd_dir
     assert per_network == {read_requests(spark, odd_dir).count()}
 
 
+def test_from_an_empty_store_to_served_decisions(spark, log_dir, odd_dir, tmp_path):
+    models, networks = tmp_path / "models", table_path(odd_dir, NETWORKS)
+    run_command("retrain", log=log_dir, models=models, epochs=1, **WINDOW)
+    run_command("retrain-status", log=log_dir, models=models, **WINDOW)
+    deliver(tmp_path / "requests", [event()], REQUEST_SCHEMA)
+    folders = {name: tmp_path / name for name in ("requests", "output", "checkpoint")}
+    run_command("serve", models=models, networks=networks, **folders)
+
+    decisions = spark.read.parquet(str(folders["output"])).where("send IS NOT NULL")
+    expected = zip(demand_networks(spark.read.parquet(networks)))
+    assert_same_rows(decisions.select("networkId"), expected)
+
+
 def test_a_query_can_be_stored_from_the_command_line(spark, small_dir, tmp_path):
     run_command("query", "daily_revenue", data=small_dir, output=tmp_path / "result")
     expected = duckdb_result(duckdb_sql("daily_revenue"), small_dir)

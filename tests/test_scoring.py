@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +11,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bidlens.functions.times import LATEST_MS
 from bidlens.models import decisions
 from bidlens.models.evaluation import feature_knockout_importance
-from bidlens.models.inputs import ModelInputs
-from bidlens.models.network import Architecture, Network
-from bidlens.models.scoring import PRICE_TARGET, STATUS_TARGET, Model, predict_offers, predict_price
+from bidlens.models.network import softmax
+from bidlens.models.scoring import PRICE_TARGET, STATUS_TARGET, predict_offers, predict_price
 from bidlens.models.store import ModelStore
 from bidlens.models.training import TrainingSettings, initial_model
+from bidlens.operators.floors import CANDIDATE_FLOORS
 from bidlens.queries import scoring, streams
 from bidlens.queries.sql import duckdb_sql
-from bidlens.schema import NETWORK, PRICE, REQUEST_SCHEMA
-from tests.builders import TOY_FEATURES, event, frame
+from bidlens.schema import CONTEXT_COLUMNS, FLOOR, NETWORK, PRICE, REQUEST_SCHEMA, STATUS
+from bidlens.sources.tables import read_networks, read_requests
+from tests.builders import TOY_FEATURES, event, frame, lookup_model
 from tests.comparison import assert_same_rows, duckdb_result, rows_of
 
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
@@ -29,17 +32,7 @@ MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
 @pytest.fixture(scope="module")
 def model(toy_rows):
     features = replace(TOY_FEATURES, numbers=("sessionId", "floorPrice"))
-    return initial_model(toy_rows, TrainingSettings(features, (5, 3), "sigmoid", min_frequency=1))
-
-
-def lookup_model(target, outputs_by_network):
-    """A network without hidden layers, whose outputs are set for each network id."""
-    labels = {NETWORK: pa.array(map(str, outputs_by_network), pa.string())}
-    weights = np.array(list(outputs_by_network.values()), float)
-    architecture = Architecture(len(weights) + 1, 0, (weights.shape[1],))
-    network = Network(architecture, np.zeros(architecture.size))
-    network.slot_weights[:-1] = weights
-    return Model(target, ModelInputs(labels, {}), network)
+    return initial_model(toy_rows, TrainingSettings(features, (5, 3), "sigmoid"))
 
 
 def test_a_stored_model_predicts_alike_broadcast_or_joined(spark, model, toy_rows, tmp_path):
@@ -80,6 +73,22 @@ def test_a_stopped_publication_leaves_the_last_model_in_force(spark, model, tmp_
     assert store.publish(model, MONDAY).model_id == published.model_id + 2
 
 
+def test_models_of_one_release_appear_together_or_not_at_all(spark, model, tmp_path):
+    store, status = ModelStore(spark, str(tmp_path)), replace(model, target=STATUS_TARGET)
+    first = store.publish_together([(model, {}), (status, {})], MONDAY)
+    failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS value")
+    with pytest.raises(PySparkException, match="stopped"):
+        store.publish_together([(model, {}), (status, {"metrics": failing})], TUESDAY)
+    assert list(store.latest_release()) == first
+
+
+def test_a_model_of_today_is_not_backdated(spark, model, tmp_path):
+    store, before = ModelStore(spark, str(tmp_path)), datetime.now(UTC)
+    store.publish(model, before.date())
+    after = datetime.now(UTC)
+    assert after.date() > before.date() or before < store.latest(PRICE_TARGET).published_at < after
+
+
 def test_knockouts_equal_scoring_with_the_column_set_to_null(spark, odd_dir):
     model = ModelStore(spark, odd_dir).current(PRICE_TARGET)
     kept = duckdb_result(duckdb_sql("remove_outliers"), odd_dir)
@@ -138,3 +147,50 @@ def test_the_request_stream_decides_like_the_batch(spark, odd_dir):
     for row in served.to_pylist():
         likely = row["arm"] == "random" or row["bidProbability"] >= 0.2
         assert row["send"] == (likely and row["usedPrice"] >= 0.5)
+
+
+def test_each_streamed_request_is_planned_with_the_release_of_its_time(spark, odd_dir):
+    served = streams.serve_daily_models(spark, odd_dir)
+    store, requests = ModelStore(spark, odd_dir), read_requests(spark, odd_dir)
+    networks = decisions.demand_networks(read_networks(spark, odd_dir))
+    assert served.count() == requests.count() * len(networks)
+
+    days = "FROM saved_models GROUP BY epoch(publishedAt)::BIGINT // 86400 ORDER BY 1"
+    starts = rows_of(duckdb_result(f"SELECT epoch_ms(max(publishedAt)) {days}", odd_dir))
+    periods = pairwise([*starts, (LATEST_MS + 1,)])
+    for release, ((start,), (end,)) in zip(store.daily_releases(), periods, strict=True):
+        own = requests.where(F.col("eventTimestamp").between(start, end - 1))
+        market = decisions.Marketplace.of(store, release, networks)
+        ids = [F.lit(version.model_id) for version in release]
+        expected = decisions.plan_exploring_calls(own, market).select(*served.columns[:-2], *ids)
+        assert_same_rows(served.where(F.col("priceModelId") == ids[0]), expected)
+
+
+def test_the_replay_equals_a_loop_over_the_auctions(spark, odd_dir):
+    market = decisions.Marketplace.load(ModelStore(spark, odd_dir), read_networks(spark, odd_dir))
+    bids, auctions = duckdb_result(duckdb_sql("auction_bids"), odd_dir), defaultdict(list)
+    for row in bids.filter(bids["sessionId"].is_valid()).to_pylist():
+        auctions[tuple(row[c] for c in ("sessionId", "eventDay", *CONTEXT_COLUMNS))].append(row)
+
+    def scores(rows):
+        batch = pa.RecordBatch.from_pylist(rows, bids.schema)
+        prices, statuses = (m.network.outputs(*m.inputs.encode(batch)) for m in market.models)
+        return zip(rows, prices[:, 0], softmax(statuses)[:, :7].sum(axis=1), strict=True)
+
+    totals, variants = defaultdict(int), list(product(CANDIDATE_FLOORS, market.networks))
+    for rows in auctions.values():
+        offers = scores([rows[0] | {FLOOR: floor, NETWORK: network} for floor, network in variants])
+        _, chosen = min((-chance * p * (p > row[FLOOR]), row[FLOOR]) for row, p, chance in offers)
+        floored = scores([row | {FLOOR: chosen} for row in rows])
+        sent = [row for row, price, chance in floored if price >= 0.5 and chance >= 0.2]
+        policies = {"logged": (rows[0][FLOOR] or 0, rows), "floor": (chosen, rows)}
+        for policy, (floor, kept) in (policies | {"floor_throttle": (chosen, sent)}).items():
+            competing = (row[PRICE] for row in kept if row[STATUS] in (0, 1, 2))
+            prices = sorted(price for price in competing if price is not None)
+            filled = bool(prices) and prices[-1] > floor
+            paid = max([floor, *(prices[:-1] if rows[0]["auctionTypeInt"] == 1 else prices)])
+            calls = len({row[NETWORK] for row in kept} - {None})
+            totals[rows[0]["eventDay"], policy] += np.array([1.0, calls, filled, filled * paid])
+
+    expected = [(*key, *map(int, t[:3]), t[2] / t[0], t[3]) for key, t in totals.items()]
+    assert_same_rows(scoring.replay_auctions(spark, odd_dir), expected)

@@ -50,7 +50,7 @@ from bidlens.sources.event_log import (
 )
 from bidlens.sources.files import read_parquet, write_parquet
 from bidlens.sources.messages import accepted_events
-from bidlens.sources.partitioned import FILE_BYTES
+from bidlens.sources.partitioned import FILE_BYTES, PartitionedTable
 from bidlens.streaming import summaries, tables
 from bidlens.streaming.control import folder_stream, wait_for
 from bidlens.streaming.landing import start_landing
@@ -66,6 +66,7 @@ _FOLDERS = {
     "models": "the model store",
     "networks": "the table of ad networks",
     "output": "where to write",
+    "path": "the folder of the table",
     "quarantine": "where to keep the messages that can't be landed",
     "requests": "the requests to score, as Parquet files",
     "test": "the prepared test files",
@@ -118,6 +119,12 @@ def compact_log(spark: SparkSession, args: Arguments) -> None:
     compact_event_log(spark, args.log, args.run_date, args.file_bytes)
 
 
+def compact_table(spark: SparkSession, args: Arguments) -> None:
+    """Join the small files of a partitioned table that a stream or a merge has been adding to."""
+    table = PartitionedTable.found_at(spark, args.path)
+    table.compact(table.partitions(), args.file_bytes)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Flatten each unfinished day of the log into a folder of its own."""
     events = read_event_log(spark, args.log)
@@ -266,6 +273,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(land, "messages", "output", "quarantine", *streaming)
     add(merge_messages, "messages", "log")
     add(compact_log, "log", "run-date", "file-bytes")
+    add(compact_table, "path", "file-bytes")
     add(backfill, "log", "output", "first-day", "last-day")
     add(rebuild_day, "log", "output", "day")
     add(merge_bids, *window, "output")

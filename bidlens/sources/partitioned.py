@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 from posixpath import dirname
 from typing import NamedTuple
 
@@ -54,6 +54,16 @@ class PartitionedTable:
     partition_by: tuple[str, ...]
     minute: str | None = None
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> "PartitionedTable":
+        """A stored table as its files describe it, for reading and compacting."""
+        rows = spark.read.option("mergeSchema", True).parquet(path)
+        depth = next(n for n in count(1) if not glob(spark, path, "/".join(["*=*"] * (n + 1))))
+        folders = rows.inputFiles()[0].split("/")[-depth - 1 : -1]
+        partition_by = tuple(folder.partition("=")[0] for folder in folders)
+        minute = _MINUTE if _MINUTE in rows.columns else None
+        return cls(spark, path, rows.drop(_MINUTE).schema, partition_by, minute)
+
     def partition_name(self, *values: object) -> str:
         """The folder of the rows with the given values in the partition columns."""
         return "/".join(
@@ -71,10 +81,9 @@ class PartitionedTable:
         folders = (F.col(name).cast("string") for name in self.partition_by)
         hours = rows.groupBy(*folders, F.floor(minute / 60))
         sizes, minutes = defaultdict(int), []
-        for *values, _, count, first, last in hours.agg(
-            F.count("*"), F.min(minute), F.max(minute)
-        ).collect():
-            sizes[self.partition_name(*values)] += count
+        figures = hours.agg(F.count("*"), F.min(minute), F.max(minute))
+        for *values, _, size, first, last in figures.collect():
+            sizes[self.partition_name(*values)] += size
             if first is not None:
                 minutes.append((first, last))
         return Extent(dict(sizes), _fewer_ranges(minutes))
@@ -139,7 +148,7 @@ class PartitionedTable:
         self._commits.finish_swaps()
         sizes = self.file_sizes(partitions)
         wanted = {name: math.ceil(sum(sizes[name].values()) / file_bytes) for name in sizes}
-        crowded = {name: count for name, count in wanted.items() if len(sizes[name]) > count}
+        crowded = {name: most for name, most in wanted.items() if len(sizes[name]) > most}
         if not crowded:
             return
         files = [file for name in crowded for file in sizes[name]]
@@ -148,10 +157,10 @@ class PartitionedTable:
         draw = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         rows = self._open(files).withColumns({"_folder": folder, "_draw": draw})
         placed = rows.join(F.broadcast(counts), "_folder")
-        dealt = placed.repartition("_folder", F.pmod("_draw", "_files")).select(self.schema.names)
-        self._commits.swap(files, self._sorted_writer(dealt).parquet)
+        dealt = placed.repartition("_folder", F.pmod("_draw", "_files"))
+        self._commits.swap(files, self._sorted_writer(dealt[self._stored_schema.names]).parquet)
         # Large files take less room than small ones, so a large partition may now need fewer still.
-        self.compact([name for name, count in crowded.items() if count > 1], file_bytes)
+        self.compact([name for name, most in crowded.items() if most > 1], file_bytes)
 
     @property
     def _depth(self) -> int:

@@ -24,6 +24,9 @@ from bidlens.llm.html_layout import Box, Layout
 from bidlens.llm.tasks import Rows, map_rows
 from bidlens.sources.workspace import stage_scope
 
+# So many nodes take about 25 MB in a task. A larger tree is joined to the pages by a shuffle.
+BROADCAST_NODES = 250_000
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:[wW]{3}\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 _NUMBER = re.compile(r"[0-9]+")
 _NODES = "_id long, _tag long, box int, node long, style long, blocks array<long>"
@@ -47,25 +50,29 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, min_pages: int =
         *row_key("page_id", ("url", "html")),
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
+        F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host"),
         text_of("html").alias("html"),
     )
     with stage_scope() as keep:
-        host = F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host")
-        parsed = map_rows(keyed.select(*KEY, host, "html").where("host != ''"), _nodes, _NODES)
+        parsed = map_rows(keyed.select(*KEY, "host", "html").where("host != ''"), _nodes, _NODES)
         nodes = stage(parsed.dropDuplicates([*KEY, "box"]))
-        tree = stage(_style_tree(nodes, max(min_pages, 2)))
-        rated = join_groups(nodes.select(*KEY, "box", "node"), tree, ["node"], "pages", KEY)
-        ratings = F.map_from_entries(F.collect_list(F.struct("box", "importance"))).alias("ratings")
-        by_page = stage(rated.where("importance < 1").groupBy(*KEY).agg(ratings), keep)
+        tree = stage(_style_tree(nodes, max(min_pages, 2)).where("importance < 1"))
+        if tree.count() <= BROADCAST_NODES:
+            whole_tree = dict(tree.select("node", "importance").collect())
+            rated = keyed.withColumn("ratings", F.lit(None).cast("map<long, double>"))
+        else:
+            whole_tree, rated = {}, keyed.join(stage(_page_ratings(nodes, tree), keep), KEY, "left")
+    shipped = pages.sparkSession.sparkContext.broadcast(whole_tree)
 
     def prune(rows: Rows) -> Rows:
-        for page_id, url, html, ratings in rows:
-            layout = Layout(html)
-            kept = _kept_boxes(layout.boxes, dict(ratings or ()), threshold)
+        for page_id, url, host, html, ratings in rows:
+            layout, known = Layout(html), dict(ratings) if ratings else shipped.value
+            importances = [known.get(node, 1.0) for node in _paths(host, layout.boxes)]
+            kept = _kept_boxes(layout.boxes, importances, threshold)
             yield page_id, url, "\n".join(text for box, text in layout.blocks if kept[box])
 
-    rated_pages = keyed.join(by_page, KEY, "left").select("page_id", "url", "html", "ratings")
-    return map_rows(rated_pages, prune, "page_id long, url string, text string")
+    columns = rated.select("page_id", "url", "host", "html", "ratings")
+    return map_rows(columns, prune, "page_id long, url string, text string")
 
 
 def _nodes(pages: Rows) -> Rows:
@@ -76,16 +83,21 @@ def _nodes(pages: Rows) -> Rows:
         for box, text in layout.blocks:
             # Dates and counters don't make a template's text new.
             blocks[box].add(_hash(_NUMBER.sub("0", text)))
+        for number, node in enumerate(_paths(host, layout.boxes)):
+            style = _hash(" ".join(layout.boxes[number].style))
+            yield *key, number, node, style, np.fromiter(blocks[number], np.int64)
+
 
-        twins = Counter((box.parent, box.signature) for box in layout.boxes)
-        seen: Counter[tuple[int, str]] = Counter()
-        paths = {-1: _hash(host)}
-        for number, box in enumerate(layout.boxes):
-            kind = box.parent, box.signature
-            seen[kind] += 1
-            paths[number] = _hash(f"{paths[box.parent]}/{box.signature} {seen[kind]}/{twins[kind]}")
-            style = _hash(" ".join(box.style))
-            yield *key, number, paths[number], style, np.fromiter(blocks[number], np.int64)
+def _paths(host: str, boxes: list[Box]) -> list[int]:
+    """The hash of each box's path from its host. Siblings that look alike go by their position."""
+    twins = Counter((box.parent, box.signature) for box in boxes)
+    seen: Counter[tuple[int, str]] = Counter()
+    paths: list[int] = []
+    for box in boxes:
+        kind, above = (box.parent, box.signature), paths[box.parent] if paths else host
+        seen[kind] += 1
+        paths.append(_hash(f"{above}/{box.signature} {seen[kind]}/{twins[kind]}"))
+    return paths
 
 
 def _hash(text: str) -> int:
@@ -111,7 +123,14 @@ def _style_tree(nodes: DataFrame, min_pages: int) -> DataFrame:
     return tree.select("node", "pages", importance)
 
 
-def _kept_boxes(boxes: list[Box], ratings: dict[int, float], threshold: float) -> list[bool]:
+def _page_ratings(nodes: DataFrame, tree: DataFrame) -> DataFrame:
+    """For each page, the importance of its own nodes as a map ``ratings``."""
+    rated = join_groups(nodes.select(*KEY, "node"), tree, ["node"], "pages", KEY).dropna()
+    entries = F.collect_list(F.struct("node", "importance"))
+    return rated.groupBy(*KEY).agg(F.map_from_entries(entries).alias("ratings"))
+
+
+def _kept_boxes(boxes: list[Box], importances: list[float], threshold: float) -> list[bool]:
     """Whether the text directly in each box stays.
 
     A branch's importance is the mean importance of all characters in it. Removing a branch removes
@@ -120,7 +139,7 @@ def _kept_boxes(boxes: list[Box], ratings: dict[int, float], threshold: float) -
     eligible = _eligible_boxes(boxes)
     chars = [box.chars * allowed for box, allowed in zip(boxes, eligible, strict=True)]
     prose = [max(count - box.link_chars, 0) for box, count in zip(boxes, chars, strict=True)]
-    worth = [count * ratings.get(number, 1.0) for number, count in enumerate(prose)]
+    worth = [count * importance for count, importance in zip(prose, importances, strict=True)]
     worth = [value * near for value, near in zip(worth, _under_title(boxes, worth), strict=True)]
     main = max(range(len(boxes)), key=lambda number: (worth[number], prose[number]))
 

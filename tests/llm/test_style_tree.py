@@ -3,6 +3,9 @@
 import html
 import re
 
+import pytest
+
+from bidlens.llm import style_tree
 from bidlens.llm.queries import main_text
 from bidlens.llm.style_tree import extract_main_text
 from tests.comparison import assert_same_rows
@@ -37,7 +40,9 @@ def unlabelled_page(number, article):
     )
 
 
-def test_what_a_site_repeats_goes_even_without_telling_markup(spark):
+@pytest.mark.parametrize("bound", [1000, 0], ids=["broadcast", "joined"])
+def test_what_a_site_repeats_goes_even_without_telling_markup(spark, monkeypatch, bound):
+    monkeypatch.setattr(style_tree, "BROADCAST_NODES", bound)
     stories = [f"Summary\n{prose(100 + n, 20)}\n{prose(200 + n)}" for n in range(10)]
     articles = dict(enumerate(stories + stories[:1] * 5))
     hosts = ("http://www.a.example/", "https://A.example:8080/")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from bidlens.llm.frames import KEY, join_groups, keyed_texts, stage
+from bidlens.llm.frames import KEY, join_groups, keyed_texts, let, stage
 from bidlens.llm.suffix_arrays import longest_previous_factors, minimizer_runs, suffix_array
 from bidlens.llm.tasks import Rows, map_rows
 from bidlens.sources.workspace import stage_scope
@@ -126,7 +126,8 @@ def _bucket_members(segments: DataFrame, pieces: DataFrame, min_bytes: int) -> D
     members = join_groups(segments, buckets, ["anchor"], "size", _RUN).where("size > 1")
     member = F.struct("anchor", "suffixes", "start", "stop")
     wanted = members.groupBy(*_PIECE).agg(F.collect_list(member).alias("members"))
-    cuts = pieces.join(wanted, _PIECE).select(*_PIECE, "data", F.inline("members"))
+    sources = pieces.join(wanted, _PIECE).dropDuplicates(_PIECE)
+    cuts = sources.select(*_PIECE, "data", F.inline("members"))
     return cuts.withColumn("data", F.expr("substring(data, start - base + 1, stop - start)"))
 
 
@@ -189,5 +190,9 @@ def _outside_spans() -> Column:
     """The bytes of ``data`` around its ``spans``. Casts between bytes and text change no byte."""
     begins = F.array_prepend("spans.stop", F.lit(0).cast("long"))
     ends = F.array_append("spans.start", F.length("data").cast("long"))
-    gaps = F.zip_with(begins, ends, lambda a, b: F.substring("data", a + 1, b - a).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+
+    def gaps(data: Column) -> Column:
+        return F.zip_with(begins, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+
+    # Unless it is bound first, the whole text would be copied out of its row for every span.
+    return F.array_join(let(F.col("data"), gaps), "").cast("binary")

@@ -77,6 +77,12 @@ def test_tangled_repeats_equal_plain_python(spark, keep_first, bucket_bytes):
     assert_same_rows(found.selectExpr(*columns), plain_removal(rows, 32, keep_first))
 
 
+def test_neither_of_two_identical_rows_is_the_later_one(spark):
+    rows = tangled_rows()
+    found = remove_repeats(documents(spark, rows * 2), 32).select("doc_id", "kept")
+    assert_same_rows(found, [(n, kept) for n, *_, kept in plain_removal(rows, 32, True)] * 2)
+
+
 def test_a_cut_character_leaves_valid_text(spark):
     found = remove_repeats(documents(spark, [(1, "sharedé"), (2, "sharedè!")]), min_bytes=5)
     assert sorted(rows_of(found.select("doc_id", "text"))) == [(1, "sharedé"), (2, "\ufffd!")]

@@ -25,10 +25,19 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 
+_MODEST_FILE_BYTES = range(2 * 2**20, 128 * 2**20)
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder.
+
+    One modest file is a single Parquet row group, and so a single task, although its texts are
+    seconds of work. Such a table is spread over the cores.
+    """
+    rows = spark.read.parquet(table_path(data_dir, table))
+    first = len(rows.inputFiles()) == 1 and rows.select(rows.metadataColumn("_metadata")).first()
+    is_modest = first and first[0].file_size in _MODEST_FILE_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_modest else rows
 
 
 def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> TokenStore:

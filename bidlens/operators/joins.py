@@ -104,8 +104,14 @@ def join_large_dictionaries(
 
 
 def _hot_entries(rows: DataFrame, label: Column, dictionary: DataFrame) -> DataFrame:
-    """The most frequent labels of ``rows``, with their values where the dictionary knows them."""
+    """The most frequent labels of ``rows``, with their values where the dictionary knows them.
+
+    A dictionary that has each label's ``frequency`` saves the scan of the rows.
+    """
     renamed = ("label AS _hot_label", "value AS _hot_value")
+    if "frequency" in dictionary.columns:
+        commonest = dictionary.orderBy(F.desc("frequency"), "label").limit(HOT_LABELS)
+        return F.broadcast(commonest.selectExpr(*renamed))
     if rows.isStreaming:
         return dictionary.selectExpr(*renamed).where(F.lit(False))
     counts = rows.groupBy(label.alias("label")).count()

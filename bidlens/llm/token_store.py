@@ -13,7 +13,6 @@ index, so neither a lost executor nor a speculative task can damage a store.
 """
 
 import hashlib
-import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -58,13 +57,13 @@ class TokenStore:
         dictionary_bytes: int = 112 * 1024,
         sample_documents: int = 2000,
         level: int = 3,
-        shard_text_bytes: int = 128 * 2**20,
     ) -> None:
         """Encode and store every document in ascending ``doc_id`` order. The store must be new.
 
         A null or empty text is the end id alone. Null ids come last, rows with one id are ordered
         by a hash of their text, and repeated rows are stored repeatedly. The dictionary is trained
         on at most ``sample_documents`` texts of up to 8 KiB, and is empty if they are too few.
+        Each shuffle partition becomes a shard.
         """
         definition = Path(encoding.tokenizer_file).read_text(encoding="utf-8")
         largest_id = max(encoding.end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -79,8 +78,7 @@ class TokenStore:
             yield content, hashlib.sha256(content).hexdigest(), id_bytes
 
         texts = keyed_texts(docs)
-        count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        sample = _sample(texts, count, sample_documents).select("doc_id", "text")
+        sample = _sample(texts, sample_documents).select("doc_id", "text")
         # The empty text makes sure that the training task runs even if the sample has no rows.
         padded = sample.union(self._spark.range(1).withColumn("text", F.lit(""))).coalesce(1)
         trained = map_rows(padded, train, "content binary, sha256 string, id_bytes int")
@@ -90,9 +88,7 @@ class TokenStore:
         def write_shard(rows: Rows) -> Rows:
             return _write_shard(encoded(rows), folder, dictionary, id_bytes, level)
 
-        cores = self._spark.sparkContext.defaultParallelism
-        shards = cores * math.ceil((text_bytes or 1) / shard_text_bytes / cores)
-        ordered = texts.repartitionByRange(shards, *KEY).sortWithinPartitions(*KEY)
+        ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
         index = map_rows(ordered.select("doc_id", "text"), write_shard, _INDEX)
         index.write.parquet(f"{self.path}/index")
 
@@ -142,10 +138,10 @@ class TokenStore:
         return map_rows(entries, decode, f"doc_id long, start long, {columns}")
 
 
-def _sample(texts: DataFrame, count: int, size: int) -> DataFrame:
+def _sample(texts: DataFrame, size: int) -> DataFrame:
     """A repeatable sample of at most ``size`` short texts, thinned out where they are read."""
     drawn = texts.withColumn("draw", uniform_draw(KEY, 0, "dictionary"))
-    likely = drawn.where(F.col("draw") < 4 * size / max(count, 1))
+    likely = drawn.where(F.col("draw") < 4 * size / max(texts.count(), 1))
     return likely.where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES).orderBy("draw").limit(size)
 
 

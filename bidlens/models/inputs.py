@@ -5,11 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.encoding import label_positions, labels_by_feature
-from bidlens.operators.joins import BROADCAST_BYTES
 from bidlens.operators.profiling import Scaling
 from bidlens.operators.vocabulary import LABEL_BYTES_SQL, value_counts
 from bidlens.schema import CATEGORY_COLUMNS, FLOOR, PRE_BID_CATEGORIES, SCALAR_FEATURES
@@ -87,36 +86,26 @@ class ModelInputs:
 
 
 def frequent_labels(
-    rows: DataFrame,
-    features: Sequence[str],
-    weights_per_label: int,
-    min_frequency: int = 1,
-    budget: int = BROADCAST_BYTES,
-    null_is_label: bool = False,
+    rows: DataFrame, features: Sequence[str], budget: int
 ) -> tuple[dict[str, pa.Array], int]:
-    """The most frequent labels that fit into ``budget`` bytes together with their weights.
+    """The most frequent labels that fit into ``budget`` bytes with one weight each, and null.
 
-    Returns them by feature, and the frequency from which on labels were taken. That frequency is
-    found from a histogram first, so nothing larger than the budget is ever collected. With
-    ``null_is_label``, null is among a feature's labels wherever it occurs at all.
+    Returns them by feature, and the frequency from which on labels were taken, so that the caller
+    can keep the rarer ones in a table. That frequency is found from a histogram first, so nothing
+    larger than the budget is ever collected.
     """
+    least = 1
     if not features:
-        return {}, min_frequency
-
-    def is_taken(least: int) -> Column:
-        return F.when(F.isnull("label"), null_is_label).otherwise(F.col("frequency") >= least)
-
-    with cached(value_counts(rows, features).where(is_taken(min_frequency))) as counts:
+        return {}, least
+    with cached(value_counts(rows, features)) as counts:
         # Frequencies within 2% of each other share a bar, which makes 2,200 bars at most.
         bars = counts.dropna().groupBy(F.expr("floor(log(1.02, frequency))"))
-        histogram = bars.agg(
-            F.max("frequency"), F.expr(f"sum({LABEL_BYTES_SQL} + {8 * weights_per_label})")
-        )
+        histogram = bars.agg(F.max("frequency"), F.expr(f"sum({LABEL_BYTES_SQL} + 8)"))
         for _, frequency, size in sorted(histogram.collect(), reverse=True):
             budget -= size
             if budget < 0:
-                min_frequency = frequency + 1
+                least = frequency + 1
                 break
-        taken = counts.where(is_taken(min_frequency)).toArrow()
+        taken = counts.where(F.isnull("label") | (F.col("frequency") >= least)).toArrow()
     ordered = taken.sort_by([("frequency", "descending"), ("label", "ascending")])
-    return labels_by_feature(ordered, features), min_frequency
+    return labels_by_feature(ordered, features), least

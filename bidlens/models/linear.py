@@ -63,9 +63,7 @@ def fit_ridge(
     The intercept is free. Numbers are unscaled with null as 0, and null is a value of a category
     like any other. There must be ``bids``, all of them priced. They are read several times.
     """
-    labels, least_frequency = frequent_labels(
-        bids, features.categories, weights_per_label=1, budget=broadcast_bytes, null_is_label=True
-    )
+    labels, least_frequency = frequent_labels(bids, features.categories, broadcast_bytes)
     inputs = ModelInputs(labels, dict.fromkeys(features.numbers, Scaling(0.0, 1.0)))
     model = LinearModel(inputs, np.zeros(inputs.slots + len(inputs.scaling) + 1), broadcast_bytes)
     shrinkage = penalty * bids.count()

@@ -165,8 +165,7 @@ class ModelStore:
         ]
         run_concurrently(self.spark, lambda table: write_parquet(*table), tables)
 
-        now, versions = datetime.now(UTC), []
-        moment = now if now.date() == run_date else datetime.combine(run_date, time.min, UTC)
+        moment, versions = self._start_of_force(run_date, is_rerun=bool(taken)), []
         for key, (folder, model, _) in numbered.items():
             activation, scaling = model.network.architecture.activation, model.inputs.scaling
             versions.append(ModelVersion(key, model.target, moment, activation, scaling, folder))
@@ -179,6 +178,14 @@ class ModelStore:
         """One of the reports that were published with a model."""
         return self.spark.read.parquet(table_path(version.folder, name))
 
+    def _start_of_force(self, run_date: date, is_rerun: bool) -> datetime:
+        """Now, or the start of another date, but never before a model that is to be superseded."""
+        now = datetime.now(UTC)
+        earlier = self.versions(PRICE_TARGET, STATUS_TARGET) if is_rerun else []
+        moments = [now, *(version.published_at for version in earlier)]
+        midnight = datetime.combine(run_date, time.min, UTC)
+        return max((moment for moment in moments if moment.date() == run_date), default=midnight)
+
     def _last(self, versions: Sequence[ModelVersion], target: str, as_of: date) -> ModelVersion:
         found = [v for v in versions if v.target == target and v.published_at.date() <= as_of]
         if not found:

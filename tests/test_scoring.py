@@ -4,6 +4,7 @@ from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -82,11 +83,15 @@ def test_models_of_one_release_appear_together_or_not_at_all(spark, model, tmp_p
     assert list(store.latest_release()) == first
 
 
-def test_a_model_of_today_is_not_backdated(spark, model, tmp_path):
-    store, before = ModelStore(spark, str(tmp_path)), datetime.now(UTC)
-    store.publish(model, before.date())
-    after = datetime.now(UTC)
-    assert after.date() > before.date() or before < store.latest(PRICE_TARGET).published_at < after
+def test_a_live_model_has_its_real_time_until_a_rerun(spark, model, tmp_path, monkeypatch):
+    store, clock = ModelStore(spark, str(tmp_path)), Mock(wraps=datetime)
+    monkeypatch.setattr("bidlens.models.store.datetime", clock)
+    clock.now.return_value = datetime(2024, 3, 11, 3, tzinfo=UTC)
+    store.publish(model, MONDAY)
+    assert store.latest(PRICE_TARGET).published_at == clock.now()
+
+    clock.now.return_value = datetime(2024, 3, 12, 1, tzinfo=UTC)
+    assert store.publish(model, MONDAY) == store.latest(PRICE_TARGET)
 
 
 def test_knockouts_equal_scoring_with_the_column_set_to_null(spark, odd_dir):

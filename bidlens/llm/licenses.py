@@ -21,7 +21,9 @@ from bidlens.sources.files import small_table
 # So many template k-grams take about 32 MB. More are joined by a shuffle.
 BROADCAST_GRAMS = 250_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the separators become a lookup table in Java, which is faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TEMPLATE = ["template", "label", "length", "width"]
 _GRAMS = (

@@ -62,7 +62,8 @@ def remove_repeats(
         spans = stage(_merged(_repeated_runs(pieces, anchors, search)), keep)
 
     kept = F.when(F.isnull("spans"), F.col("data")).otherwise(_outside_spans())
-    return texts.join(spans, KEY, "left").select(
+    # The spans grow with the corpus, and their file size says little about their size in memory.
+    return texts.join(spans.hint("merge"), KEY, "left").select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -126,7 +127,7 @@ def _bucket_members(segments: DataFrame, pieces: DataFrame, min_bytes: int) -> D
     members = join_groups(segments, buckets, ["anchor"], "size", _RUN).where("size > 1")
     member = F.struct("anchor", "suffixes", "start", "stop")
     wanted = members.groupBy(*_PIECE).agg(F.collect_list(member).alias("members"))
-    sources = pieces.join(wanted, _PIECE).dropDuplicates(_PIECE)
+    sources = pieces.join(wanted.hint("merge"), _PIECE).dropDuplicates(_PIECE)
     cuts = sources.select(*_PIECE, "data", F.inline("members"))
     return cuts.withColumn("data", F.expr("substring(data, start - base + 1, stop - start)"))
 

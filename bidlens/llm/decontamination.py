@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bidlens.llm.frames import KEY, join_groups, keyed_rows, keyed_texts, stage, text_of
 from bidlens.llm.tasks import Rows, map_rows
 from bidlens.llm.tiling import Tokens, greedy_tiles
+from bidlens.operators.joins import BROADCAST_ROWS, possible_matches
 from bidlens.sources.workspace import stage_scope
 
 # So many seeds take about 64 MB. A benchmark with more is joined by a shuffle.
@@ -52,7 +53,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that `find_contamination` finds clean, unchanged."""
     leaks = _leaks(docs, benchmark, min_match, min_coverage)
-    return keyed_rows(docs).join(leaks, KEY, "left_anti").select("_row.*")
+    keys = F.broadcast(leaks[KEY]) if leaks.count() <= BROADCAST_ROWS else leaks[KEY]
+    return keyed_rows(docs).join(keys, KEY, "left_anti").select("_row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
@@ -77,7 +79,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
         turn = F.row_number().over(Window.partitionBy(*KEY).orderBy("item"))
         lots = likely.withColumn("lot", F.floor(turn / _ITEMS_AT_ONCE)).groupBy(*KEY, "lot")
         wanted = stage(lots.agg(F.collect_list(F.struct("item_id", "text")).alias("items")))
-        work = texts.join(wanted, KEY).dropDuplicates([*KEY, "lot"]).select(*KEY, "text", "items")
+        # Few documents are candidates, and a bounded sieve keeps the others out of the shuffle.
+        candidates = possible_matches(texts, wanted, wanted.count(), KEY).dropDuplicates(KEY)
+        work = candidates.join(wanted, KEY).select(*KEY, "text", "items")
         columns = f"_id long, _tag long, item_id long, coverage double, tiles {_TILES}"
         return stage(map_rows(work, tile, columns), keep)
 

@@ -42,15 +42,28 @@ def possible_matches(
 ) -> DataFrame:
     """At least the ``stored`` rows whose ``key``, by default all their columns, is ``arriving``.
 
-    The large side is thinned out while it is scanned, so that its rows needn't be shuffled. The
-    sieve is a Bloom filter, held as a table of at most `BROADCAST_ROWS` 64-bit words. Many arriving
-    rows would fill it up, so these are first cut to the hashes that both sides have.
+    This is `sieve` for an arriving side of any size. Many arriving rows would fill the filter up,
+    so these are first cut to the hashes that both sides have.
     """
     row_hash = F.xxhash64(*(key or stored.columns)).alias("_hash")
     hashes, hashed = arriving.select(row_hash), stored.select("*", row_hash)
     if arriving_rows > BROADCAST_ROWS:
         hashes = hashes.distinct().intersect(hashed.select("_hash").distinct())
+    return _bloom_filtered(hashed, hashes)
 
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose ``key`` is ``wanted``.
+
+    They are thinned out while they are scanned, so that the others needn't be shuffled. The sieve
+    is a Bloom filter, held as a table of at most `BROADCAST_ROWS` 64-bit words. With ten million
+    wanted keys, about one other row in a hundred passes.
+    """
+    key_hash = F.xxhash64(*key).alias("_hash")
+    return _bloom_filtered(rows.select("*", key_hash), wanted.select(key_hash))
+
+
+def _bloom_filtered(hashed: DataFrame, hashes: DataFrame) -> DataFrame:
     # A hash picks its word by its high bits, and three bits in that word by its low ones.
     place = f"(_hash >>> 18) % {BROADCAST_ROWS}"
     bits = " | ".join(f"(1L << int((_hash >>> {shift}) & 63))" for shift in (0, 6, 12))

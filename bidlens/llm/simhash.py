@@ -2,14 +2,17 @@
 
 Equal fingerprints are merged first, so a group of copies is one value however large it is. The 64
 bits are then cut into ``radius + 2`` blocks. Linked fingerprints agree on at least two of them, so
-they meet in the bucket of some pair of blocks. A bucket is split into shards of bounded size, each
-shard becomes a BK-tree, and each tree is sent to the shards of its bucket, which probe it.
+they meet in the bucket of some pair of blocks. A crowded bucket is dealt out again in the same way,
+by the bits in which its members differ, until it fills only a few shards of bounded size. Each
+shard becomes a BK-tree, and each tree is sent to the shards of its bucket, which probe it. The work
+for one fingerprint is thus bounded, however many near copies it has.
 """
 
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,6 +28,7 @@ HASH_SEED = 42
 BROADCAST_NODES = 250_000
 
 _BUCKET = ["mask", "bits"]
+_BUCKET_SHARDS = 4
 _SHINGLES_AT_ONCE = 2**15
 
 
@@ -83,14 +87,35 @@ def fingerprint_links(values: DataFrame, radius: int, shard_size: int = 2048) ->
     return map_rows(columns, search, "fingerprint long, neighbour long")
 
 
+def shared_buckets(values: DataFrame, radius: int, max_size: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``mask``, ``bits`` and ``count`` of each bucket that it shares.
+
+    A bucket holds all values that have ``bits`` under ``mask``. Any two within ``radius`` meet in
+    one, and none has more than ``max_size`` members, unless these all lie within ``radius`` of each
+    other. A bucket that is reached in several ways may be listed more than once.
+    """
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    is_crowded = (F.col("count") > max_size) & (F.bit_count("varying") > radius)
+    finer = F.when(is_crowded, _finer_masks(F.col("varying"), radius)).alias("finer")
+
+    masked = values.select("fingerprint", F.explode(F.lit(_bucket_masks(radius))).alias("mask"))
+    settled = []
+    while True:
+        members = masked.withColumn("bits", F.expr("fingerprint & mask"))
+        counted = members.groupBy(*_BUCKET).agg(F.count("*").alias("count"), varying)
+        buckets = stage(counted.where("count > 1").select(*_BUCKET, "count", finer))
+        crowd = join_groups(members, buckets, _BUCKET, "count", ["fingerprint"]).where("count > 1")
+        settled.append(crowd.where(F.isnull("finer")).drop("finer"))
+        if buckets.where(F.isnotnull("finer")).isEmpty():
+            return reduce(DataFrame.union, settled)
+        masked = stage(crowd.select("fingerprint", F.explode("finer").alias("mask")).distinct())
+
+
 def _shard_trees(values: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """A tree for each shard of the buckets that hold more than one fingerprint."""
-    masked = values.select("fingerprint", F.explode(F.lit(_bucket_masks(radius))).alias("mask"))
-    members = masked.withColumn("bits", F.expr("fingerprint & mask"))
-    sizes = stage(members.groupBy(*_BUCKET).count().where("count > 1"))
-    crowd = join_groups(members, sizes, _BUCKET, "count", ["fingerprint"]).where("count > 1")
+    crowd = shared_buckets(values, radius, _BUCKET_SHARDS * shard_size)
     shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / shard_size)).cast("int")
-    shards = crowd.groupBy(*_BUCKET, shard.alias("shard")).agg(F.collect_list("fingerprint"))
+    shards = crowd.groupBy(*_BUCKET, shard.alias("shard")).agg(F.collect_set("fingerprint"))
 
     def build(rows: Rows) -> Rows:
         for *place, fingerprints in rows:
@@ -108,6 +133,21 @@ def _bucket_masks(radius: int) -> np.ndarray:
     return np.array([a | b for a, b in combinations(blocks, 2)], np.uint64).view(np.int64)
 
 
+def _finer_masks(varying: Column, radius: int) -> Column:
+    """The bits that a bucket's members share, plus each of ``radius + 1`` blocks of the others.
+
+    Linked members differ in at most ``radius`` blocks, so they agree under one of these masks.
+    """
+    single_bits = F.expr("transform(sequence(0, 63), place -> 1L << place)")
+    bits = F.filter(single_bits, lambda bit: varying.bitwiseAND(bit) != 0)
+
+    def mask(number: int) -> Column:
+        block = F.filter(bits, lambda _, at: at % (radius + 1) == number)
+        return F.aggregate(block, F.bitwise_not(varying), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.array(*map(mask, range(radius + 1)))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each document's key and fingerprint, with the ``first`` document of its group."""
 

@@ -1,5 +1,6 @@
 """Fingerprints, trees and components against comparing all pairs."""
 
+from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
@@ -72,6 +73,19 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, radius, bound):
     assert smallest_reachable(rows_of(links)) == smallest_reachable(close_pairs(values, radius))
 
 
+def test_a_dense_cluster_is_dealt_into_small_buckets_that_keep_every_close_pair(spark):
+    # The values differ in nine bits only, the sign among them, which all lie in one block.
+    weights = [*(1 << bit for bit in range(31, 63, 4)), -(2**63)]
+    values = [sum(w for at, w in enumerate(weights) if n >> at & 1) for n in range(2**9)]
+    members = simhash.shared_buckets(table(spark, zip(values), "fingerprint long"), 2, 16)
+    buckets = defaultdict(set)
+    for value, *bucket in rows_of(members.select("fingerprint", "mask", "bits", "count")):
+        buckets[tuple(bucket)].add(value)
+    assert all(len(held) == count <= 16 for (*_, count), held in buckets.items())
+    met = {pair for held in buckets.values() for pair in combinations(sorted(held), 2)}
+    assert met >= set(close_pairs(sorted(values), 2))
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     links = [*pairwise(Random(1).sample(range(-40, 40), 80)), *((999, n) for n in range(100, 400))]
     edges = table(spark, [*links, (7000, 7000)], "a long, b long").select("a", "b")

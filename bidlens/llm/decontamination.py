@@ -8,13 +8,21 @@ pairs whose bound reaches the threshold are tiled, and none that could reach it
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.llm.frames import KEY, join_groups, keyed_rows, keyed_texts, stage, text_of
+from bidlens.llm.frames import (
+    KEY,
+    join_groups,
+    join_salted,
+    keyed_rows,
+    keyed_texts,
+    stage,
+    text_of,
+)
 from bidlens.llm.tasks import Rows, map_rows
 from bidlens.llm.tiling import Tokens, greedy_tiles
-from bidlens.operators.joins import BROADCAST_ROWS, possible_matches
+from bidlens.operators.joins import BROADCAST_BYTES, BROADCAST_ROWS, possible_matches, sieve
 from bidlens.sources.workspace import stage_scope
 
-# So many seeds take about 64 MB. A benchmark with more is joined by a shuffle.
+# So many seeds take about 64 MB. A benchmark with more is joined by salted shuffles.
 BROADCAST_SEEDS = 1_000_000
 
 _STOCK_SEED_USES = 16
@@ -73,7 +81,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     texts = keyed_texts(docs).drop("doc_id")
     with stage_scope() as keep:
         items, seeds = _index_items(benchmark, min_match, min_coverage)
-        pairs = _shared_seeds(texts, seeds, min_match).join(items, "item")
+        pairs = _shared_seeds(texts, items, seeds, min_match)
         likely = pairs.where(_reach(F.concat("starts", "stock"), min_match) >= min_coverage)
         # A document's text travels once for a bounded lot of items, not once for each of them.
         turn = F.row_number().over(Window.partitionBy(*KEY).orderBy("item"))
@@ -118,17 +126,28 @@ def _index_items(
     return items.drop("seeds"), items.select("item", F.inline(sought))
 
 
-def _shared_seeds(texts: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
-    """For each document and ``item`` with a seed in common, the ``starts`` of those in the item."""
+def _shared_seeds(
+    texts: DataFrame, items: DataFrame, item_seeds: DataFrame, min_match: int
+) -> DataFrame:
+    """Each document's key beside the ``items`` that it shares seeds with, and their ``starts``.
+
+    If the benchmark can't be broadcast, only the corpus seeds that pass a sieve are shuffled. Both
+    joins are then salted, since one phrase or one leaked item may be in a third of all documents.
+    """
 
     def seed(rows: Rows) -> Rows:
         return ((*key, Tokens(text).hashes(min_match)) for *key, text in rows)
 
+    def by_item(hits: DataFrame) -> DataFrame:
+        return hits.groupBy(*KEY, "item").agg(F.collect_set("start").alias("starts"))
+
     seeded = map_rows(texts, seed, "_id long, _tag long, seeds array<long>")
-    fits = item_seeds.count() <= BROADCAST_SEEDS
-    index = F.broadcast(item_seeds) if fits else item_seeds.hint("merge")
-    hits = seeded.select(*KEY, F.explode("seeds").alias("seed")).join(index, "seed")
-    return hits.groupBy(*KEY, "item").agg(F.collect_set("start").alias("starts"))
+    seeds = seeded.select(*KEY, F.explode("seeds").alias("seed"))
+    item_bytes = items.selectExpr("sum(64 + octet_length(text) + 4 * size(stock))").first()[0] or 0
+    if item_bytes <= BROADCAST_BYTES and item_seeds.count() <= BROADCAST_SEEDS:
+        return by_item(seeds.join(F.broadcast(item_seeds), "seed")).join(F.broadcast(items), "item")
+    hits = join_salted(sieve(seeds, item_seeds, ["seed"]).distinct(), item_seeds, "seed", KEY)
+    return join_salted(by_item(hits), items, "item", KEY)
 
 
 def _reach(starts: Column, min_match: int) -> Column:

@@ -84,6 +84,26 @@ def join_groups(
     return found.select(*rows.columns, "_facts.*")
 
 
+def join_salted(rows: DataFrame, others: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
+    """Inner-join ``rows`` to ``others``, which may be wide and have many rows for a ``key``.
+
+    A key with over a thousandth of ``rows`` is cut by the ``spread`` columns into pieces of about
+    that size, and each piece gets a copy of the key's ``others``. Only those keys, of which there
+    are fewer than 1,000, are broadcast.
+    """
+    rows = stage(rows)
+    piece = rows.count() // _HOT_GROUPS + 1
+    pieces = rows.groupBy(key).agg(F.ceil(F.count("*") / piece).alias("_pieces"))
+    hot, salts = F.broadcast(stage(pieces.where("_pieces > 1"))), F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("_salt", salt).drop("_pieces")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread), salts))
+    copies = salted(others, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def total_before(
     rows: DataFrame, value: Column, group: list[str], ranges: Column, order: list[str], output: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from bidlens.llm.frames import join_groups, total_before
+from bidlens.llm.frames import join_groups, join_salted, total_before
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -20,6 +20,20 @@ def test_a_hot_group_is_joined_in_every_task(spark):
     assert len({task for key, _, task in found if key == -1}) == 8
 
 
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_a_hot_key_meets_all_its_partners_in_every_task(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id div 2, 7)) AS key")
+    others = spark.range(3000).selectExpr("id AS other", "id div 3 AS key")
+    joined = join_salted(rows, others, "key", ["id"])
+    found = rows_of(joined.select("key", "id", "other", F.spark_partition_id()))
+    assert_same_rows((row[:3] for row in found), rows_of(rows.join(others, "key")))
+    assert len({task for key, *_, task in found if key == 0}) == 8
+
+
+def test_a_salted_join_of_no_rows_is_empty(spark):
+    assert join_salted(spark.range(0), spark.range(3), "id", ["id"]).collect() == []
+
+
 def test_running_totals_go_on_across_ranges(spark):
     ranges = F.shiftright("id", 3)
     summed = total_before(spark.range(100), F.col("id"), [], ranges, ["id"], "total")

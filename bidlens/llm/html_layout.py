@@ -34,6 +34,13 @@ FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Reader comments are often marked up as articles of their own.
+_COMMENT_WORDS = frozenset(("comment", "reply"))
+
+# Inline elements go only if they are hidden or adverts, since other names may just be styling.
+_INLINE_WRAPPERS = frozenset(("ins", "small", "span"))
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts sponsored".split())
+
 # The id of a heading is an anchor made from its wording, and says nothing about its role.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -86,6 +93,7 @@ class Layout:
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link = False
+        self._muted_depth = 0
 
         at, unclosed = 0, set()
         html = html.removeprefix("\ufeff")
@@ -107,6 +115,8 @@ class Layout:
         self._end_block()
 
     def _add_text(self, raw: str) -> None:
+        if self._muted_depth:
+            return
         text = unescape(_ENDLESS_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self._parts.append(text)
         if self._in_link:
@@ -115,6 +125,12 @@ class Layout:
     def _add_tag(self, tag: str, closes: bool, attributes: str) -> None:
         if tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
+        elif tag in _INLINE_WRAPPERS and not attributes.endswith("/"):
+            if self._muted_depth:
+                self._muted_depth += -1 if closes else 1
+            elif attributes and not closes:
+                values = _attribute_values(attributes)
+                self._muted_depth = int(_is_hidden(values) or bool(_names(values) & _ADVERT_WORDS))
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in BLOCK_TAGS:
@@ -150,24 +166,37 @@ class Layout:
     def _end_element(self) -> str:
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1
+        self._muted_depth = 0
         return tag
 
     def _box(self, tag: str, attributes: str, parent: int) -> Box | None:
-        """The box that an element opens, if any. Digits in names vary by page and are left out."""
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        """The box that an element opens, if any."""
+        values = _attribute_values(attributes)
         if tag in _HEADINGS:
             values.pop("id", None)
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
-        is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        words, is_hidden = _names(values), _is_hidden(values)
         if not (words or is_hidden or tag in BOX_TAGS):
             return None
         in_article = self.boxes[parent].in_article
         is_article = tag in ("article", "main") or values.get("role") == "main"
         # An article's own header holds its title.
         is_page_header = (tag == "header" or "header" in words) and not in_article
-        is_named_so = not is_article and not words.isdisjoint(FURNITURE_WORDS)
+        is_named_so = not words.isdisjoint(_COMMENT_WORDS if is_article else FURNITURE_WORDS)
         is_furniture = tag in FURNITURE_TAGS or tag == "form" or is_page_header or is_named_so
         signature = ".".join([tag, *sorted(words)])
         in_article |= is_article
         return Box(parent, signature, is_furniture or is_hidden, is_article, in_article)
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _names(values: dict[str, str]) -> set[str]:
+    """The words by which attributes name their element. Digits vary by page and are left out."""
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    return {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

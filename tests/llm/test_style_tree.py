@@ -24,6 +24,10 @@ SINGLE_PAGES = {
     "<p>&#" + "9" * 5000 + ';<a href="': "\ufffd",
     '<div class="k"><h1>T</h1>the story</div><div class="q">a remark</div>': "T\nthe story",
     "<form><nav>n</nav><div><h2 id=social-life>S</h2><button>text</div></form>": "S\ntext",
+    '<div>the story</div><article class="comment">a longer remark</article>': "the story",
+    '<article class="comment">an opinion piece</article>': "an opinion piece",
+    '<p>a <span hidden>x <span>y</span> z</span>b <ins class="ad">buy</ins>c': "a b c",
+    '<p>a<span style="display: none">x<p><span class="comment"># code</span>': "a\n# code",
     "<nav>only a menu</nav>": "",
     "": "",
     None: "",

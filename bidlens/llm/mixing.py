@@ -10,6 +10,7 @@ A token is a run of characters between ASCII white space.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from bidlens.llm.frames import (
     WORD,
     join_groups,
     keyed_rows,
+    let,
     row_key,
     stage,
     text_of,
@@ -63,6 +65,35 @@ class Mix:
         repeats = F.array_repeat(F.lit(0), F.expr("int((times + copies - copy) div copies)"))
         return rows.withColumn("copy", copy).select("_row", F.explode(repeats)).select("_row.*")
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix itself: the ``source``, ``n_tokens`` and ``text`` of the block in each ``slot``.
+
+        ``docs`` are the planned rows. A piece keeps the white space between its tokens, and the
+        pieces of a block are joined by empty lines. ``doc_ids`` says where they come from.
+        """
+        piece = F.struct("slot", "block_offset", "source", "doc_id", "doc_offset", "n_tokens")
+        wanted = self.schedule.groupBy("serial").agg(F.collect_list(piece).alias("pieces"))
+        keyed = wanted.join(self.documents.select("serial", *KEY), "serial")
+        texts = docs.select(*row_key("doc_id", _CONTENT), text_of().alias("text"))
+
+        def cut(tokens: Column) -> Column:
+            def with_text(piece: Column) -> Column:
+                first, count = (piece[name].cast("int") for name in ("doc_offset", "n_tokens"))
+                text = F.array_join(F.slice(tokens, first + 1, count), "")
+                return piece.withField("text", F.rtrim(text, F.lit(whitespace)))
+
+            return F.transform("pieces", with_text)
+
+        # A text travels and is split once, however many pieces it gives.
+        tokens = F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0)
+        sources = texts.dropDuplicates(KEY).join(keyed.hint("merge"), KEY)
+        in_order = F.sort_array(F.collect_list(F.struct("block_offset", "doc_id", "text")))
+        return sources.select(F.inline(let(tokens, cut))).groupBy("slot", "source").agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            F.array_join(in_order["text"], "\n\n").alias("text"),
+            in_order["doc_id"].alias("doc_ids"),
+        )
+
     def _taken(self) -> DataFrame:
         taken = self.schedule.groupBy("serial").agg(F.sum("n_tokens").alias("taken"))
         return self.documents.join(taken, "serial", "left").fillna({"taken": 0})

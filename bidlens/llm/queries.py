@@ -40,10 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism) if is_modest else rows
 
 
-def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> TokenStore:
-    """Encode ``docs`` into a store in a work folder. The tokenizer is in ``$TOKENIZER_DIR``."""
+def store_tokens(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+) -> TokenStore:
+    """Encode ``docs`` into a new store, by default in a work folder and from ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    store = TokenStore(docs.sparkSession, work_folder(docs.sparkSession, "tokens"))
+    store = TokenStore(docs.sparkSession, path or work_folder(docs.sparkSession, "tokens"))
     store.write(docs, TokenEncoding(tokenizer, END_ID, wordwise=True))
     return store
 

@@ -5,6 +5,11 @@ stages but the last return the columns that they were given. `bidlens.llm` says
 nulls, repeated rows and empty tables.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.llm.decontamination import drop_contaminated
@@ -12,8 +17,14 @@ from bidlens.llm.frames import stage
 from bidlens.llm.quality import clean_documents
 from bidlens.llm.queries import read_table, store_tokens, training_mix
 from bidlens.llm.simhash import drop_near_duplicates
+from bidlens.llm.token_store import TokenStore
+from bidlens.session import build_session
+from bidlens.sources.files import write_parquet
+from bidlens.sources.filesystem import Progress
 from bidlens.sources.workspace import stage_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and the documents that the quality rules reject, empty ones included."""
@@ -57,3 +68,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with stage_scope() as keep:
                 docs = stage(apply(spark, docs, sf_dir), keep)
         return keep_result(docs)
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> TokenStore:
+    """Like `run`, but keep each stage's documents and the token store in the folder ``output``.
+
+    After a stop, the same call goes on from the last finished stage.
+    """
+
+    def write(apply: Stage, docs: DataFrame, path: str) -> None:
+        write_parquet(apply(spark, docs, sf_dir), path)
+
+    *filters, (last, _) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    for name, apply in filters:
+        docs = spark.read.parquet(_once(spark, f"{output}/{name}", partial(write, apply, docs)))
+    return TokenStore(spark, _once(spark, f"{output}/{last}", partial(store_tokens, docs)))
+
+
+def _once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """The path of a stage's finished result. Each attempt at it writes into a new subfolder."""
+    progress = Progress(spark, folder)
+    if not progress.finished():
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        with stage_scope():
+            write(f"{folder}/{attempt}")
+        progress.record(attempt)
+    return f"{folder}/{min(progress.finished())}"
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training, and print the path of its token store."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="where to write, or where to resume")
+    args = parser.parse_args(argv)
+    print(prepare(SparkSession.getActiveSession() or build_session(), args.data, args.output).path)
+
+
+if __name__ == "__main__":
+    main()

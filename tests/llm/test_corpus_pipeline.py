@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from bidlens.llm.token_store import TokenStore
 from tests.llm.corpora import prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -31,5 +34,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert max(row.start + row.n_tokens for row in stored) == sum(row.n_tokens for row in stored)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def fail(spark, docs, data_dir):
+        return docs.where("assert_true(doc_id < 0, 'stopped') IS NULL")
+
+    def use_filters(*filters):
+        stages = [*zip(("first", "second"), filters, strict=True), corpus_pipeline.STAGES[-1]]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    data_dir = write_folder(spark, tmp_path, {1: prose(1), 2: None, 3: prose(3)}, [])
+    arguments = ["--data", data_dir, "--output", f"{tmp_path}/prepared"]
+    use_filters(corpus_pipeline.clean, fail)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    use_filters(fail, corpus_pipeline.clean)
+    corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    (path,) = set(capsys.readouterr().out.splitlines())
+    assert sorted(row.doc_id for row in TokenStore(spark, path).read().collect()) == [1, 3]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, {}, [])).collect() == []

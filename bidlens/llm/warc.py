@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bidlens.llm.frames import KEY, join_groups, row_key, stage, text_of
 from bidlens.llm.tasks import Rows, create_file, map_rows, open_file
 from bidlens.llm.warc_format import WarcError, labelled_digest, read_chunks, write_record
-from bidlens.sources.filesystem import qualified
+from bidlens.sources.filesystem import exists, qualified
 from bidlens.sources.workspace import stage_scope
 
 CHUNK_BYTES = 2**16
@@ -86,7 +86,15 @@ class WarcArchive:
         self._commit(map_rows(in_order, lambda rows: _write_files(rows, *settings), _MANIFEST))
 
     def files(self) -> DataFrame:
-        """The ``path``, ``n_records`` and ``n_bytes`` of each complete file."""
+        """The ``path``, ``n_records`` and ``n_bytes`` of each complete file.
+
+        Another writer's folder has no manifest. All its ``.warc`` and ``.warc.gz`` files count, at
+        any depth, and their ``n_records`` is null.
+        """
+        if not exists(self._spark, f"{self.path}/manifest"):
+            search = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
+            found = self._spark.read.load(self.path, "binaryFile", **search)
+            return found.selectExpr("path", "bigint(null) AS n_records", "length AS n_bytes")
         manifest = self._spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest")
         path = F.concat(F.lit(f"{self.path}/files/"), "file").alias("path")
         return manifest.select(path, "n_records", "n_bytes")

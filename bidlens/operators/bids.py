@@ -5,7 +5,7 @@ The two are filtered by different rules: bidder group and ad format restrict onl
 network id and status restrict only listed responses.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +45,7 @@ def is_eligible_response(
     statuses: Sequence[str] = codes.SKIPPED_CALL_STATUSES,
 ) -> Column:
     """Whether a listed response has a known network and status, neither of them excluded."""
-    network, status = F.col("networkId"), F.col("responseStatus")
-    known = network.isNotNull() & status.isNotNull()
-    return known & ~network.isin(*networks) & ~status.isin(*statuses)
+    return _is_eligible(F.col, networks, statuses)
 
 
 def explode_bids(events: DataFrame) -> DataFrame:
@@ -110,7 +108,9 @@ def all_bids(events: DataFrame, *keys: Column | str, columns: Sequence[str] = ()
     auctions within one minute are one row, unless they differ in the added ``keys``. Naming a few
     ``columns`` gives the same rows as selecting them afterwards, from a far smaller shuffle.
     """
-    return _distinct(_flatten(events, keys), columns)
+    if columns:
+        return _distinct_columns(_flatten(events, keys), columns)
+    return _distinct_bids(_requests(events, keys, _flat_bid_list()))
 
 
 def auction_responses(events: DataFrame) -> DataFrame:
@@ -123,7 +123,12 @@ def auction_bids(events: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
     ``columns`` works as in `all_bids`.
     """
-    return _distinct(_flatten_by_auction(events), columns)
+    if columns:
+        return _distinct_columns(_flatten_by_auction(events), columns)
+    prices = {name: finite_or_null(F.col(name)) for name in MONEY_COLUMNS if name != PRICE}
+    finite = F.transform("responses", lambda bid: bid.withField(PRICE, finite_or_null(bid[PRICE])))
+    requests = _requests(events, ["sessionId", event_day_column()], _flat_bid_list())
+    return _distinct_bids(requests.withColumns({**prices, "responses": finite}))
 
 
 def priced(bids: DataFrame) -> DataFrame:
@@ -157,12 +162,16 @@ def labelled_bids(bids: DataFrame) -> DataFrame:
     return tag_label(drop_incomplete(bids))
 
 
+def _requests(events: DataFrame, keys: Sequence[Column | str], *others: Column) -> DataFrame:
+    return events.where(is_ad_request()).select(*keys, *context_features(), *others)
+
+
 def _flatten(events: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Put each request's winner at the head of its responses, and explode that list once.
 
     The context's fingerprint is taken before the explosion, and costs nothing unless it is used.
     """
-    requests = events.where(is_ad_request()).select(*keys, *context_features(), *_all_responses())
+    requests = _requests(events, keys, *_all_responses())
     requests = requests.select("*", *fingerprint(CONTEXT_CATEGORIES, _CONTEXT_PRINT))
     carried = [name for name in requests.columns if name not in ("won", "responses")]
     return (
@@ -178,10 +187,24 @@ def _flatten_by_auction(events: DataFrame) -> DataFrame:
     return _flatten(events, ["sessionId", event_day_column()]).withColumns(prices)
 
 
-def _distinct(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """With ``columns``, a fingerprint stands in for all the others during the shuffle."""
-    if not columns:
-        return flat.drop(*_CONTEXT_PRINT).distinct()
+def _distinct_bids(requests: DataFrame) -> DataFrame:
+    """A row for each distinct one among the ``responses`` of requests that are otherwise equal.
+
+    The context is most of a flat bid, so it is shuffled once and exploded afterwards. A group is
+    one device's requests for one ad slot, minute and price, and copies are combined early.
+    """
+    context = [name for name in requests.columns if name != "responses"]
+    # Groups are formed by sorting, where a leading hash settles nearly every comparison.
+    leading = F.xxhash64(F.struct(*CONTEXT_CATEGORIES))
+    groups = requests.groupBy(leading, *context).agg(
+        F.sort_array(F.flatten(F.collect_set("responses"))).alias("responses")
+    )
+    firsts = F.filter("responses", lambda bid, at: ~bid.eqNullSafe(F.get("responses", at - 1)))
+    return groups.select(*context, F.inline(firsts))
+
+
+def _distinct_columns(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A fingerprint stands in for all but the given ``columns`` during the shuffle."""
     rest = [name for name in flat.columns if name not in CONTEXT_CATEGORIES]
     return flat.select(*columns, *fingerprint(rest, _ROW_PRINT)).distinct().drop(*_ROW_PRINT)
 
@@ -193,6 +216,31 @@ def _all_responses() -> tuple[Column, Column]:
     return has_demand_winner().alias("won"), responses.alias("responses")
 
 
+@built_once
+def _flat_bid_list() -> Column:
+    """``responses``: the last six columns of each flat bid that a request makes."""
+
+    def counts(response: Column, position: Column) -> Column:
+        excluded = codes.MEDIATION_NETWORKS, codes.SKIPPED_CALL_STATUSES
+        eligible = _is_eligible(response.getField, *excluded)
+        return F.when(position == 0, has_demand_winner()).otherwise(eligible)
+
+    def features(response: Column) -> Column:
+        # Adding zero turns -0.0 into 0.0, as grouping does with the prices of the context.
+        fields = {name: response[name] for name in RESPONSE_FIELDS}
+        return F.struct(*_features_from((fields | {"price": fields["price"] + 0.0}).get))
+
+    return F.transform(F.filter(_all_responses()[1], counts), features).alias("responses")
+
+
+def _is_eligible(
+    field: Callable[[str], Column], networks: Sequence[int], statuses: Sequence[str]
+) -> Column:
+    network, status = field("networkId"), field("responseStatus")
+    known = network.isNotNull() & status.isNotNull()
+    return known & ~network.isin(*networks) & ~status.isin(*statuses)
+
+
 @built_once
 def _makes_flat_bid() -> Column:
     return F.when(F.col("position") == 0, F.col("won")).otherwise(is_eligible_response())
@@ -220,11 +268,15 @@ def _winner_as_response() -> Column:
 @built_once
 def _response_features() -> tuple[Column, ...]:
     """The last six flat bid columns, from the fields of a response."""
+    return _features_from(F.col)
+
+
+def _features_from(field: Callable[[str], Column]) -> tuple[Column, ...]:
     return (
-        fill_blank(F.col("campaignID")).alias("actualCampaignId"),
-        fill_blank(F.col("creativeID")).alias("actualCreativeId"),
-        fill_blank(F.col("seatId")).alias("actualSeatId"),
-        F.col("networkId").alias(NETWORK),
-        F.col("price").alias(PRICE),
-        response_status_code(F.col("responseStatus")).alias(STATUS),
+        fill_blank(field("campaignID")).alias("actualCampaignId"),
+        fill_blank(field("creativeID")).alias("actualCreativeId"),
+        fill_blank(field("seatId")).alias("actualSeatId"),
+        field("networkId").alias(NETWORK),
+        field("price").alias(PRICE),
+        response_status_code(field("responseStatus")).alias(STATUS),
     )

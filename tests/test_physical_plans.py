@@ -56,3 +56,9 @@ def test_choosing_floors_needs_no_shuffle_or_join(spark, small_dir, plan_of):
     market = Marketplace.load(ModelStore(spark, small_dir), read_networks(spark, small_dir))
     plan = plan_of(choose_floor(read_requests(spark, small_dir), market))
     assert set(operators(plan)) <= {"Scan", "ColumnarToRow", "Project", "MapInArrow"}
+
+
+@pytest.mark.parametrize("flatten", [bids.all_bids, bids.auction_bids])
+def test_a_context_is_shuffled_once_and_not_with_each_response(spark, small_dir, plan_of, flatten):
+    steps = operators(plan_of(flatten(read_events(spark, small_dir))))
+    assert steps.index("Exchange") < steps.index("Generate")

@@ -31,19 +31,26 @@ def replay_auctions(
         responses = materialize(bids.where(F.isnotnull("sessionId")).select("*", *key))
         decided = keep(_decided(responses, market, floors))
 
-    policies = """stack(3,
-        'logged', coalesce(loggedFloor, 0D), true,
-        'floor', chosenFloor, true,
-        'floor_throttle', chosenFloor, send
-    ) AS (policy, floor, isKept)"""
-    replayed = decided.selectExpr("*", policies).withColumns(
-        {name: F.when(F.col("isKept"), F.col(name)) for name in ("offer", NETWORK)}
-    )
-    auctions = two_best_offers(replayed, [*_AUCTION, *_GROUP, "floor", "auctionTypeInt"])
+    auction = [*_AUCTION, "eventDay", "auctionTypeInt", "loggedFloor", "chosenFloor"]
+    in_full = "stack(2, 'logged', nvl(loggedFloor, 0D), 'floor', chosenFloor) AS (policy, floor)"
+    throttled = "stack(1, 'floor_throttle', chosenFloor) AS (policy, floor)"
+    sent = decided.withColumn("offer", F.when(F.col("send"), F.col("offer")))
+    # Auctions are reduced to their figures first, and only those are copied for each policy.
+    auctions = two_best_offers(decided, auction).selectExpr("*", in_full)
+    auctions = auctions.union(two_best_offers(sent, auction).selectExpr("*", throttled))
     sales = auctions.groupBy(*_GROUP).agg(*sales_figures(F.col("floor")))
-    calls = replayed.groupBy(*_GROUP).agg(F.count_distinct(*_AUCTION, NETWORK).alias("calls"))
     figures = ["auctions", "calls", "filled", "fillRate", "revenue"]
-    return join_null_safe(sales, calls, _GROUP).select(*_GROUP, *figures)
+    return join_null_safe(sales, _calls(decided), _GROUP).select(*_GROUP, *figures)
+
+
+def _calls(decided: DataFrame) -> DataFrame:
+    """For each day and policy, the number of distinct networks that its auctions call."""
+    pairs = decided.groupBy(*_AUCTION, "eventDay", NETWORK).agg(F.expr("any(send) AS send"))
+    days = pairs.groupBy("eventDay").agg(
+        F.count(NETWORK).alias("made"), F.expr(f"count({NETWORK}) FILTER (WHERE send) AS sent")
+    )
+    by_policy = "stack(3, 'logged', made, 'floor', made, 'floor_throttle', sent) AS (policy, calls)"
+    return days.selectExpr("eventDay", by_policy)
 
 
 def _decided(responses: DataFrame, market: Marketplace, floors: Sequence[float]) -> DataFrame:
@@ -51,7 +58,7 @@ def _decided(responses: DataFrame, market: Marketplace, floors: Sequence[float])
     contexts = responses.select(*_AUCTION, *CONTEXT_COLUMNS).distinct()
     offers = predict_offers(contexts, _AUCTION, market.networks, market.models, floors)
     chosen = with_best_floor(offers, floors).select(*_AUCTION, "chosenFloor")
-    floored = responses.join(chosen, list(_AUCTION)).withColumns(
+    floored = responses.join(chosen.hint("shuffle_hash"), list(_AUCTION)).withColumns(
         {"loggedFloor": F.col(FLOOR), FLOOR: F.col("chosenFloor"), "offer": offer_price()}
     )
     scored = predict_status(market.status_model, predict_price(market.price_model, floored))

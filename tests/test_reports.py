@@ -143,6 +143,13 @@ def test_replayed_auctions(spark):
     assert_same_rows(replayed, expected)
 
 
+def test_replay_copies_no_response_for_each_policy(spark, capsys):
+    replay_auctions(auction_bids(frame(spark, [event()], LOG_SCHEMA)), three_networks()).explain()
+    branches = capsys.readouterr().out.split("FileScan")[:-1]
+    assert branches
+    assert not any("Generate" in branch.rpartition("Exchange")[2] for branch in branches)
+
+
 def test_status_confusion(spark):
     rows = [(0, 0, [0.5, 0.5]), (0, 0, [1.0, 0.0]), (0, 1, [0.25, 0.75]), (1, 0, [1.0, 0.0])]
     scored = table(spark, rows, f"{STATUS} int, likelyStatus int, probabilities array<double>")

@@ -16,7 +16,7 @@ from pyspark.sql.udf import UserDefinedFunction
 
 from bidlens.functions.columns import quoted
 from bidlens.functions.vectors import VECTOR, sparse_vectors
-from bidlens.operators.joins import BROADCAST_BYTES, fitting_features, join_large_dictionaries
+from bidlens.operators.joins import fitting_features, join_large_dictionaries
 from bidlens.operators.vocabulary import Vocabulary, label_counts
 from bidlens.schema import CATEGORY_COLUMNS, INT, LONG, SCALAR_FEATURES, TEXT, struct_of
 from bidlens.sources.files import small_table
@@ -25,6 +25,10 @@ LAYOUT_SCHEMA = struct_of(
     feature=TEXT, featureOrder=INT, labels=LONG, width=LONG, firstPosition=LONG
 )
 
+# The most bytes of dictionaries that are looked up in Python. Every worker holds a copy of them,
+# and Arrow hashes them anew for each batch, so they shouldn't be much larger than a batch.
+LOOKUP_BYTES = 4 * 2**20
+
 _RESPONSE_CATEGORIES = CATEGORY_COLUMNS[-4:]
 
 
@@ -56,7 +60,7 @@ def index_categories(
     rows: DataFrame,
     vocabulary: Vocabulary,
     features: Sequence[str] = CATEGORY_COLUMNS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int = LOOKUP_BYTES,
 ) -> DataFrame:
     """Add each feature's index. With K labels, null and unknown values both get K.
 
@@ -85,7 +89,7 @@ def encode_bids(
     bids: DataFrame, vocabulary: Vocabulary, features: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
     """Replace the category columns by one-hot vectors, in a single pass through Arrow."""
-    indexed, labels = _index_large_features(bids, vocabulary, features, BROADCAST_BYTES)
+    indexed, labels = _index_large_features(bids, vocabulary, features, LOOKUP_BYTES)
     return drop_intermediates(_one_hot_in_tasks(indexed, vocabulary, features, labels), features)
 
 

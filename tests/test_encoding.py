@@ -71,3 +71,18 @@ def test_vector_names_keep_the_prefix_only_for_response_features():
     names = map(encoding.vector_name, ["actualDeviceIDType", "ageInt", "actualSeatId"])
     stems = [name.removesuffix("_oneHotEncoded") for name in names]
     assert stems == ["deviceIDType", "ageInt", "actualSeatId"]
+
+
+def test_python_workers_get_no_dictionary_that_dwarfs_their_batches(spark, capsys):
+    label = "md5(string(id)) AS label"
+    entries = spark.range(100_000).selectExpr(
+        "'device' AS feature", label, "1L AS frequency", "int(id) AS labelIndex"
+    )
+    rows = spark.range(99_998, 100_002).selectExpr("id", "md5(string(id)) AS device")
+    expected = [(99_998, 99_998), (99_999, 99_999), (100_000, 100_000), (100_001, 100_000)]
+    indexed = encoding.index_categories(rows, Vocabulary(entries), ["device"])
+    encoded = encoding.encode_bids(rows, Vocabulary(entries), ["device"])
+    for result in (indexed, encoding.one_hot_positions(encoded, ["device"])):
+        result.explain()
+        assert "ShuffledHashJoin" in capsys.readouterr().out
+        assert_same_rows(result.select("id", "deviceI"), expected)

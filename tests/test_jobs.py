@@ -1,8 +1,10 @@
 """The daily jobs through their command line, with short training."""
 
+import gzip
 import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -75,6 +77,13 @@ def test_prepared_sets_hold_the_encoded_window(spark, prepared_dir, window_dir):
     assert_same_rows(one_hot_positions(as_vectors), expected)
 
 
+def test_prepared_files_take_a_fraction_of_their_text(prepared_dir):
+    stored = [file.read_bytes() for file in Path(prepared_dir, "train").glob("*.csv.gz")]
+    texts = [gzip.decompress(content) for content in stored]
+    assert all(text.startswith(b"GDPRConsent,dontTrack,") for text in texts)
+    assert 0 < 4 * sum(map(len, stored)) < sum(map(len, texts))
+
+
 def test_a_rerun_writes_the_same_sets(spark, log_dir, prepared_dir):
     before = prepared_sets(spark, prepared_dir)
     run_command("transform", log=log_dir, output=prepared_dir, **WINDOW)

@@ -18,7 +18,7 @@ from bidlens.operators.revenue import (
     request_outcomes,
 )
 from bidlens.operators.sampling import AUCTION_KEY
-from bidlens.schema import FLAT_BID_SCHEMA, LONG, extended
+from bidlens.schema import CONTEXT_CATEGORIES, FLAT_BID_SCHEMA, LONG, extended
 from bidlens.sources.partitioned import PartitionedTable
 from bidlens.sources.workspace import cached
 from bidlens.streaming.control import start
@@ -26,7 +26,8 @@ from bidlens.streaming.control import start
 
 def flat_bid_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The distinct flat bids. They have no date, but equal rows agree in month and day."""
-    return PartitionedTable(spark, path, FLAT_BID_SCHEMA, ("month", "dayOfMonth"), BID_MINUTE_SQL)
+    layout = ("month", "dayOfMonth"), BID_MINUTE_SQL, CONTEXT_CATEGORIES
+    return PartitionedTable(spark, path, FLAT_BID_SCHEMA, *layout)
 
 
 def match_table(spark: SparkSession, output_dir: str) -> PartitionedTable:

@@ -19,6 +19,9 @@ HOT_LABELS = 1000
 
 STREAM_SALTS = 16
 
+# Up to this many arriving rows are looked up through a broadcast filter, at a word for each.
+SIEVED_ROWS = 100_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -42,13 +45,14 @@ def possible_matches(
 ) -> DataFrame:
     """At least the ``stored`` rows whose ``key``, by default all their columns, is ``arriving``.
 
-    This is `sieve` for an arriving side of any size. Many arriving rows would fill the filter up,
-    so these are first cut to the hashes that both sides have.
+    This is `sieve` for an arriving side of any size. The filter of many arriving rows would be
+    large to collect and broadcast, so executors first cut these to the hashes that both sides have.
     """
     row_hash = F.xxhash64(*(key or stored.columns)).alias("_hash")
     hashes, hashed = arriving.select(row_hash), stored.select("*", row_hash)
-    if arriving_rows > BROADCAST_ROWS:
-        hashes = hashes.distinct().intersect(hashed.select("_hash").distinct())
+    if arriving_rows > SIEVED_ROWS:
+        stored_hashes = hashed.select("_hash").distinct().hint("shuffle_hash")
+        hashes = hashes.distinct().join(stored_hashes, "_hash", "left_semi")
     return _bloom_filtered(hashed, hashes)
 
 

@@ -52,19 +52,20 @@ def start_win_impressions(
     """Keep the `match_table` up to date, whichever side of a match comes first or late.
 
     Wins and impressions are remembered in one table, where an impression is a row without ``won``.
-    A batch is matched against the remembered rows of its own auctions within an hour of it.
+    A batch is matched with itself and with its auctions' remembered rows within an hour of it.
     """
     matches = match_table(events.sparkSession, output_dir)
     seen = replace(matches, path=f"{output_dir}/seen", schema=OUTCOME_SCHEMA)
 
     def add_matches(batch: DataFrame, _: int) -> None:
         with cached(_wins_and_impressions(batch)) as arriving:
-            seen.insert_missing(arriving)
             nearby = seen.read_near(seen.extent(_window_marks(arriving)))
             related = possible_matches(nearby, arriving, arriving.count(), AUCTION_KEY)
             new = arriving.distinct()
-            with cached(_pairs(new, related).union(_pairs(related, new))) as pairs:
+            with cached(related), cached(_new_pairs(new, related)) as pairs:
                 matches.insert_missing(pairs)
+            # This comes last, so that the lookup above finds only auctions that span batches.
+            seen.insert_missing(arriving)
 
     return start(events.writeStream.foreachBatch(add_matches), checkpoint_dir, interval)
 
@@ -78,6 +79,10 @@ def _window_marks(rows: DataFrame) -> DataFrame:
     return marks.select("eventTimestamp", event_day_column())
 
 
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    return _pairs(new, earlier.unionByName(new)).unionByName(_pairs(earlier, new))
+
+
 def _pairs(with_wins: DataFrame, with_impressions: DataFrame) -> DataFrame:
     return match_impressions(with_wins.where("won"), with_impressions.where("won IS NULL"))
 

@@ -1,14 +1,14 @@
 """Turning texts into serialized token ids with the ``tokenizers`` library."""
 
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from bidlens.llm.tasks import Rows, in_lots
+from bidlens.llm.tasks import Rows, in_lots, release_memory
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = f"^(?P<letters>[{_LATIN_LETTERS}]+)(?P<marks>[!#$%&*,.:;?]*)$"
@@ -17,6 +17,9 @@ _PROBE = f"The  café, isn't\nStraße. ÉCOLE?! 42nd\t{_LATIN_LETTERS}"
 # The more text is encoded at once, the smaller is the share of distinct words in it.
 _LOT_BYTES = 16 * 2**20
 
+# Arrays with an entry for each word take several times the text's size, so they are made in parts.
+_PART_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class TokenEncoding:
@@ -41,27 +44,48 @@ class Encoder:
         self._format = {2: "H", 4: "I"}[id_bytes]
         self._end = self._serialize([encoding.end_id])
         self._spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
-        self._encode = self._by_words if encoding.wordwise else self._whole
-        if self._encode(probe := pa.array([_PROBE], pa.large_string())) != self._whole(probe):
+        self._wordwise = encoding.wordwise
+        probe = pa.array([_PROBE], pa.large_string())
+        if next(self._encode([probe])) != self._whole(probe):
             raise ValueError(f"{encoding.tokenizer_file} doesn't encode word by word")
 
     def encode(self, documents: Rows) -> Rows:
         """From (id, text) to (id, little-endian token ids followed by the end id)."""
         for lot in in_lots(documents, _LOT_BYTES):
-            doc_ids, texts = zip(*lot, strict=True)
-            encoded = self._encode(pa.array(texts, pa.large_string()))
-            for doc_id, ids in zip(doc_ids, encoded, strict=True):
-                yield doc_id, ids.as_py() + self._end
+            yield from self._drain(lot)
+            release_memory()
+
+    def _drain(self, lot: list[tuple]) -> Rows:
+        """Encode a lot and empty it, so that its texts aren't held twice meanwhile."""
+        doc_ids = [doc_id for doc_id, _ in lot]
+        texts = [
+            pa.array([text for _, text in part], pa.large_string())
+            for part in in_lots(lot, _PART_BYTES)
+        ]
+        lot.clear()
+        encoded = (ids.as_py() + self._end for part in self._encode(texts) for ids in part)
+        return zip(doc_ids, encoded, strict=True)
+
+    def _encode(self, parts: list[pa.Array]) -> Iterator[pa.Array]:
+        return self._by_words(parts) if self._wordwise else map(self._whole, parts)
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         encode = self._tokenizer.encode
         return self._each(texts, lambda text: encode(text, add_special_tokens=False).ids)
 
-    def _by_words(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        ids = _once_each(words.values, self._words)
-        by_text = pa.ListArray.from_arrays(words.offsets, ids)
-        return pc.binary_join(by_text, pa.scalar(b"", ids.type))
+    def _by_words(self, parts: list[pa.Array]) -> Iterator[pa.Array]:
+        """Use up ``parts``. Their words are coded together, and put back one part at a time."""
+        offsets, words = [], []
+        while parts:
+            split = pc.ascii_split_whitespace(parts.pop(0).cast(pa.string()))
+            offsets.append(split.offsets)
+            words.append(split.values)
+        coded = pa.chunked_array(words).dictionary_encode().chunks
+        words.clear()
+        ids = self._words(coded[-1].dictionary)
+        for starts, part in zip(offsets, coded, strict=True):
+            by_text = pa.ListArray.from_arrays(starts, ids.take(part.indices))
+            yield pc.binary_join(by_text, pa.scalar(b"", ids.type))
 
     def _words(self, words: pa.Array) -> pa.Array:
         """A plain word is its letters and its closing marks. Any other is encoded as a text."""

@@ -1,6 +1,11 @@
 """Dictionaries that are too large for one process stay on the executors."""
 
-from bidlens.operators.joins import join_large_dictionaries
+import pytest
+from pyspark.sql import functions as F
+
+from bidlens.operators.joins import join_by_combination, join_large_dictionaries
+from tests.comparison import assert_same_rows, rows_of
+from tests.shuffles import shuffled_bytes
 
 
 def test_a_dictionary_that_looks_small_is_neither_broadcast_nor_sorted(spark, capsys):
@@ -8,3 +13,25 @@ def test_a_dictionary_that_looks_small_is_neither_broadcast_nor_sorted(spark, ca
     weights = spark.range(1000).selectExpr("string(id) AS label", "sequence(id, 9999) AS value")
     join_large_dictionaries(rows, {"device": weights}, "Value").explain()
     assert "ShuffledHashJoin [_key" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_combinations_with_null_unknown_and_hot_labels_are_looked_up_and_spread(spark):
+    labels = "if(id % 2 = 0, 0, id) AS device", "if(id % 3 = 0, id % 7, NULL) AS city"
+    rows = spark.range(0, 60_000, numPartitions=32).selectExpr(*labels)
+    doubled = spark.range(5).selectExpr("string(id) AS label", "2 * id AS value")
+    joined = join_by_combination(rows, {"device": doubled, "city": doubled}, "Value")
+
+    found = rows_of(joined.select("*", F.spark_partition_id()))
+    values = {label: 2 * label for label in range(5)}
+    expected = [(*pair, *map(values.get, pair)) for pair in rows_of(rows)]
+    assert_same_rows((row[:4] for row in found), expected)
+    assert len({row[4] for row in found if row[:2] == (0, None)}) > 4
+
+
+def test_values_are_not_shuffled_with_the_rows(spark):
+    labels = "pmod(hash(id), 200) AS device", "pmod(hash(id), 100) AS city"
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr(*labels)
+    value = "transform(sequence(1, 250), unit -> xxhash64(id, unit)) AS value"
+    weights = dict.fromkeys(rows.columns, spark.range(200).selectExpr("string(id) AS label", value))
+    assert shuffled_bytes(spark, lambda: join_by_combination(rows, weights, "Value")) < 4_000_000

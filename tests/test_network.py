@@ -1,5 +1,7 @@
 """The per-batch arithmetic, against finite differences and dense updates."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from bidlens.models.network import (
     AVERAGED_STEPS,
     Architecture,
     CrossEntropy,
+    Gradient,
     Network,
     SparseRmsProp,
     SquaredError,
@@ -81,3 +84,19 @@ def test_softmax_survives_huge_values():
 def test_unknown_activation_is_refused():
     with pytest.raises(ValueError, match="tanh"):
         Architecture(1, 1, (1,), "tanh")
+
+
+def test_a_step_over_many_slots_is_right_and_makes_no_whole_copies():
+    network = Network.initial(Architecture(20_000, 0, (100, 1)), [0.0], seed=1)
+    random, expected = np.random.default_rng(5), network.slot_weights.copy()
+    slots = random.permutation(20_000)[:10_000]
+    slopes = random.normal(size=(10_000, 100)).astype(np.float32)
+    expected[slots] -= 0.1 * slopes / (np.sqrt(0.1 * slopes**2) + 1e-7)
+
+    optimizer = SparseRmsProp(network, rate=0.1)
+    tracemalloc.start()
+    optimizer.step(Gradient(slots, slopes, np.zeros_like(network.dense)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(network.slot_weights, expected, atol=1e-6)
+    assert peak < 1.5 * slopes.nbytes

@@ -100,3 +100,19 @@ def test_a_step_over_many_slots_is_right_and_makes_no_whole_copies():
     tracemalloc.stop()
     np.testing.assert_allclose(network.slot_weights, expected, atol=1e-6)
     assert peak < 1.5 * slopes.nbytes
+
+
+@pytest.mark.parametrize("features", [0, 2])
+def test_a_batch_gradient_is_the_mean_of_its_rows_and_sorts_nothing(monkeypatch, features):
+    random, architecture = np.random.default_rng(5), Architecture(12, 2, (4, 3, 1))
+    network = Network(architecture, random.normal(size=architecture.size))
+    slots, numbers, labels = random_batch(random, 12)
+
+    def gradient(rows):
+        batch = slots[rows, :features], numbers[rows], labels[rows]
+        return as_vector(architecture, network.gradient(*batch, SquaredError())[1])
+
+    with monkeypatch.context() as patch:
+        patch.delattr(np, "sort")
+        whole, single = gradient(slice(None)), [gradient([row]) for row in range(12)]
+    np.testing.assert_allclose(whole, np.mean(single, axis=0), atol=1e-12)

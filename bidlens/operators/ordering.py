@@ -17,6 +17,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 _HASH_RANGE_BITS = 8
 
+# This many neighbouring rows travel together. It is a power of two, so no run spans partitions.
+_RUN_ROWS = 128
+
 
 def number_rows(
     rows: DataFrame, group: str, order: Sequence[Column | str], output: str, groups: int
@@ -39,14 +42,26 @@ def number_rows_by_hash(
 ) -> DataFrame:
     """`number_rows` in the order of hash columns.
 
-    Hashes are uniform, so their leading bits make even ranges without a sample or a stored copy.
+    Hashes are uniform, so their leading bits make even ranges without a sample. Only they are
+    sorted. The rows are stored and meet their numbers in runs of neighbours, which compress far
+    better than rows in random order.
     """
-    ranged = rows.withColumn("_range", F.shiftright(hashes[0], 64 - _HASH_RANGE_BITS))
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    keys = stored.select("_row", group, *hashes)
+    ranged = keys.withColumn("_range", F.shiftright(hashes[0], 64 - _HASH_RANGE_BITS))
     pieces = ranged.groupBy(group, "_range").agg(F.count("*").alias("_rows"))
     shifts = pieces.withColumn("_shift", _total_before("_rows", [group], "_range") - 1)
     serial = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*hashes))
-    numbered = ranged.withColumn("_serial", serial)
-    return _shift_serials(numbered, shifts, group, output, groups * 2**_HASH_RANGE_BITS)
+    serials = ranged.withColumn("_serial", serial)
+    numbered = _shift_serials(serials, shifts, group, "_number", groups * 2**_HASH_RANGE_BITS)
+
+    run = F.expr(f"_row div {_RUN_ROWS} AS _run")
+    in_order = F.sort_array(F.collect_list(F.struct("_row", "_number")))["_number"]
+    runs = numbered.select("_row", "_number", run).repartition("_run").groupBy("_run")
+    numbers = runs.agg(in_order.alias("_numbers")).hint("shuffle_hash")
+    own = F.expr(f"_numbers[int(_row % {_RUN_ROWS})]")
+    joined = stored.select("*", run).join(numbers, "_run")
+    return joined.withColumn(output, own).drop("_row", "_run", "_numbers")
 
 
 def exact_quantiles(

@@ -75,9 +75,12 @@ def stage_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bids_csv_round_trip(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
-    """The flat bids as read back from CSV files, with no value changed."""
+    """The flat bids as read back from CSV files, with no value changed.
+
+    A request's context is repeated on each of its lines, so all but a single file are gzipped.
+    """
     folder = f"{work_folder(spark, 'csv')}/bids"
-    write_csv(flat_bids(spark, data_dir), folder, single_file)
+    write_csv(flat_bids(spark, data_dir), folder, single_file, gzip=not single_file)
     return read_csv(spark, folder, FLAT_BID_SCHEMA)
 
 

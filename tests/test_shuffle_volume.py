@@ -1,12 +1,44 @@
 """How much the preparation shuffles and writes. The long labels are made up for the tests."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from bidlens.operators.sampling import shuffle_rows
+from bidlens.queries import preparation
+from bidlens.schema import LOG_SCHEMA
+from bidlens.sources.tables import EVENTS, table_path
+from tests.builders import bid, event, frame
+from tests.comparison import assert_same_rows
 from tests.shuffles import shuffled_bytes
 
 NOISE = "array_join(transform(sequence(1, 32), part -> md5(concat(part, '-', {}))), '')"
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """A log with a file for every core, in which one request in fifty comes twice."""
+    folder, files = tmp_path_factory.mktemp("log"), spark.sparkContext.defaultParallelism
+    usual = frame(spark, [event(bids=[bid(n, 1.5, "LostOnPrice") for n in (2, 3)])], LOG_SCHEMA)
+    auction = f"(id % {490 * files})"
+    fields = {
+        "sessionId": auction,
+        "eventTimestamp": f"eventTimestamp - 60000 * {auction}",
+        "city": NOISE.format(f"pmod(hash({auction}), 30)"),
+    }
+    events = spark.range(0, 500 * files, numPartitions=files).crossJoin(F.broadcast(usual))
+    varied = events.withColumns({name: F.expr(sql) for name, sql in fields.items()})
+    varied.drop("id").write.parquet(table_path(str(folder), EVENTS))
+    return str(folder)
+
+
 def test_a_random_order_does_not_scatter_whole_rows(spark):
     context = f"{NOISE.format('id div 8')} AS context"
     rows = spark.range(0, 8000, numPartitions=4).selectExpr("id", context)
     assert shuffled_bytes(spark, lambda: shuffle_rows(rows)) < 3_000_000
+
+
+def test_csv_files_do_not_pay_for_each_copy_of_a_context(spark, many_files, tmp_path, monkeypatch):
+    monkeypatch.setattr(preparation, "work_folder", lambda *_: str(tmp_path))
+    found = preparation.bids_csv_round_trip(spark, many_files).toArrow()
+    assert_same_rows(found, preparation.all_bids(spark, many_files))
+    assert sum(path.stat().st_size for path in tmp_path.glob("bids/part-*")) < 400 * len(found)

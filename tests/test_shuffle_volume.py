@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bidlens.operators import bids
 from bidlens.operators.sampling import shuffle_rows
 from bidlens.queries import preparation
 from bidlens.schema import LOG_SCHEMA
-from bidlens.sources.tables import EVENTS, table_path
-from tests.builders import bid, event, frame
+from bidlens.sources.tables import EVENTS, read_events, table_path
+from tests.builders import bid, event, frame, odd_events
 from tests.comparison import assert_same_rows
 from tests.shuffles import shuffled_bytes
 
@@ -31,6 +32,23 @@ def many_files(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def shuffled_share(spark, many_files):
+    """What a query shuffles, as a share of what it takes to shuffle every request once."""
+    whole = shuffled_bytes(spark, lambda: bids.all_bids(read_events(spark, many_files)))
+    return lambda query: shuffled_bytes(spark, lambda: query(spark, many_files)) / whole
+
+
+@pytest.fixture(scope="module")
+def odd_log(spark):
+    """Odd events, twins that differ until they are cleaned, and a lone list with a repeat."""
+    blanks, listed = (None, "", "None"), [bid(1, 2.0, "Won"), bid(2, None, "NoBid")]
+    twins = [event(sessionId=20, deviceId=text, networkInstancePlacementId=7) for text in blanks]
+    lone = event(sessionId=21, deviceId="lone", bids=listed * 2)
+    rows = frame(spark, [*odd_events(), *twins, lone], LOG_SCHEMA)
+    return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
 def test_a_random_order_does_not_scatter_whole_rows(spark):
     context = f"{NOISE.format('id div 8')} AS context"
     rows = spark.range(0, 8000, numPartitions=4).selectExpr("id", context)
@@ -42,3 +60,8 @@ def test_csv_files_do_not_pay_for_each_copy_of_a_context(spark, many_files, tmp_
     found = preparation.bids_csv_round_trip(spark, many_files).toArrow()
     assert_same_rows(found, preparation.all_bids(spark, many_files))
     assert sum(path.stat().st_size for path in tmp_path.glob("bids/part-*")) < 400 * len(found)
+
+
+def test_auction_bids_shuffle_only_repeated_auctions(odd_log, shuffled_share):
+    assert shuffled_share(preparation.auction_bids) < 0.25
+    assert_same_rows(bids.auction_bids(odd_log, rescan=True), bids.auction_bids(odd_log))

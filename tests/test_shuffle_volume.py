@@ -65,3 +65,8 @@ def test_csv_files_do_not_pay_for_each_copy_of_a_context(spark, many_files, tmp_
 def test_auction_bids_shuffle_only_repeated_auctions(odd_log, shuffled_share):
     assert shuffled_share(preparation.auction_bids) < 0.25
     assert_same_rows(bids.auction_bids(odd_log, rescan=True), bids.auction_bids(odd_log))
+
+
+def test_split_flat_bids_shuffle_only_requests_that_may_be_twins(odd_log, shuffled_share):
+    assert shuffled_share(preparation.train_test_split) < 0.25
+    assert_same_rows(bids.all_bids(odd_log, rescan=True), bids.all_bids(odd_log))

@@ -74,8 +74,9 @@ def vocabulary_day_changes(
 ) -> DataFrame:
     """The labels that appear, vanish or move between the rebuild of a date and the one before."""
     events = read_events(spark, data_dir)
-    windows = [all_bids(training_window(events, run_date - timedelta(back))) for back in (1, 0)]
-    old, new = run_concurrently(spark, vocabulary.category_vocabulary, windows)
+    windows = [training_window(events, run_date - timedelta(back)) for back in (1, 0)]
+    bids = [all_bids(window, rescan=True) for window in windows]
+    old, new = run_concurrently(spark, vocabulary.category_vocabulary, bids)
     return vocabulary.vocabulary_changes(old, new)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidlens.operators import bids
 from bidlens.operators.sampling import shuffle_rows
-from bidlens.queries import preparation
+from bidlens.queries import encoding, preparation
 from bidlens.schema import LOG_SCHEMA
 from bidlens.sources.tables import EVENTS, read_events, table_path
 from tests.builders import bid, event, frame, odd_events
@@ -70,3 +70,7 @@ def test_auction_bids_shuffle_only_repeated_auctions(odd_log, shuffled_share):
 def test_split_flat_bids_shuffle_only_requests_that_may_be_twins(odd_log, shuffled_share):
     assert shuffled_share(preparation.train_test_split) < 0.25
     assert_same_rows(bids.all_bids(odd_log, rescan=True), bids.all_bids(odd_log))
+
+
+def test_comparing_vocabularies_gathers_neither_window(shuffled_share):
+    assert shuffled_share(encoding.vocabulary_day_changes) < 1

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators import bids
+from bidlens.operators.encoding import index_categories
 from bidlens.operators.sampling import shuffle_rows
+from bidlens.operators.vocabulary import Vocabulary
 from bidlens.queries import encoding, preparation
 from bidlens.schema import LOG_SCHEMA
 from bidlens.sources.tables import EVENTS, read_events, table_path
@@ -74,3 +76,13 @@ def test_split_flat_bids_shuffle_only_requests_that_may_be_twins(odd_log, shuffl
 
 def test_comparing_vocabularies_gathers_neither_window(shuffled_share):
     assert shuffled_share(encoding.vocabulary_day_changes) < 1
+
+
+def test_three_large_dictionaries_cost_one_shuffle_of_the_rows(spark):
+    features = ["device", "latitude", "longitude"]
+    labels = (f"string(1000 + id) AS {name}" for name in features)
+    rows = spark.range(2000).selectExpr("id", f"{NOISE.format('id')} AS context", *labels)
+    vocabulary = Vocabulary.fit(rows, features)
+    indexed = index_categories(rows, vocabulary, features, broadcast_bytes=0)
+    assert shuffled_bytes(spark, lambda: indexed) < 3_500_000
+    assert indexed.where("id = deviceI AND id = latitudeI AND id = longitudeI").count() == 2000

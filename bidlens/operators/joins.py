@@ -115,9 +115,10 @@ def join_large_dictionaries(
     A stream can't be counted ahead of time, so each of its labels is salted instead, at the price
     of `STREAM_SALTS` copies of the dictionary. Calling this on each batch of the stream is cheaper.
     """
-    # This differs between rows and, for copies, between tasks, and stays the same in a retry. A row
-    # that needs no cold entry takes it as a key that has none.
-    draw = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+    # This differs between tasks and stays the same in a retry. A row that needs no cold entry takes
+    # it as a key that has none. A table draws by its labels alone, so unused columns stay unread.
+    drawn = rows.columns if rows.isStreaming else dictionaries
+    draw = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, drawn))})"
     salts = STREAM_SALTS if rows.isStreaming else 1
     joined = rows
     for column, dictionary in dictionaries.items():

@@ -14,7 +14,7 @@ from bidlens.sources.workspace import materialize
 
 def register_stage_views(events: DataFrame) -> list[str]:
     """Register each stage under its name and return the names. The flat bids are computed once."""
-    bids = materialize(all_bids(events))
+    bids = materialize(all_bids(events, rescan=True))
     stages = {
         "raw_events": events,
         "ad_requests": ad_requests(events),

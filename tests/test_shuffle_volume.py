@@ -86,3 +86,7 @@ def test_three_large_dictionaries_cost_one_shuffle_of_the_rows(spark):
     indexed = index_categories(rows, vocabulary, features, broadcast_bytes=0)
     assert shuffled_bytes(spark, lambda: indexed) < 3_500_000
     assert indexed.where("id = deviceI AND id = latitudeI AND id = longitudeI").count() == 2000
+
+
+def test_counting_the_stages_does_not_shuffle_the_log(shuffled_share):
+    assert shuffled_share(preparation.stage_views) < 0.6

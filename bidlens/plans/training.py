@@ -58,7 +58,7 @@ STATUS_SETTINGS = TrainingSettings(epochs=12, learning_rate=0.002, keep_best=Tru
 
 def clean_priced_bids(events: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The priced responses without outliers, stored so that they are cheap to read again."""
-    return remove_outliers(materialize(priced(auction_bids(events, columns))))
+    return remove_outliers(materialize(priced(auction_bids(events, columns, rescan=True))))
 
 
 def price_predictions(model: Model, rows: DataFrame) -> DataFrame:

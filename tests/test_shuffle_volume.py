@@ -7,7 +7,8 @@ from bidlens.operators import bids
 from bidlens.operators.encoding import index_categories
 from bidlens.operators.sampling import shuffle_rows
 from bidlens.operators.vocabulary import Vocabulary
-from bidlens.queries import encoding, preparation
+from bidlens.plans.training import clean_priced_bids
+from bidlens.queries import encoding, preparation, profiling
 from bidlens.schema import LOG_SCHEMA
 from bidlens.sources.tables import EVENTS, read_events, table_path
 from tests.builders import bid, event, frame, odd_events
@@ -90,3 +91,8 @@ def test_three_large_dictionaries_cost_one_shuffle_of_the_rows(spark):
 
 def test_counting_the_stages_does_not_shuffle_the_log(shuffled_share):
     assert shuffled_share(preparation.stage_views) < 0.6
+
+
+def test_removing_outliers_does_not_shuffle_the_log(shuffled_share):
+    assert shuffled_share(profiling.remove_outliers) < 0.6
+    assert shuffled_share(lambda *source: clean_priced_bids(read_events(*source))) < 0.25

@@ -96,3 +96,7 @@ def test_counting_the_stages_does_not_shuffle_the_log(shuffled_share):
 def test_removing_outliers_does_not_shuffle_the_log(shuffled_share):
     assert shuffled_share(profiling.remove_outliers) < 0.6
     assert shuffled_share(lambda *source: clean_priced_bids(read_events(*source))) < 0.25
+
+
+def test_a_vocabulary_shuffles_label_counts_and_not_the_log(shuffled_share):
+    assert shuffled_share(encoding.category_vocabulary) < 0.6

@@ -100,3 +100,7 @@ def test_removing_outliers_does_not_shuffle_the_log(shuffled_share):
 
 def test_a_vocabulary_shuffles_label_counts_and_not_the_log(shuffled_share):
     assert shuffled_share(encoding.category_vocabulary) < 0.6
+
+
+def test_a_capped_vocabulary_shuffles_label_counts_and_not_the_log(shuffled_share):
+    assert shuffled_share(encoding.capped_vocabulary) < 0.6

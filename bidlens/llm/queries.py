@@ -101,15 +101,22 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all copies of every repeated 400-byte string are removed."""
+    """What each document loses when all copies of every repeated 400-byte string are removed.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start)")
+
     docs = read_table(spark, data_dir, "documents")
-    removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)")
-    return remove_repeats(docs, min_bytes=400, keep_first=False).select(
+    return remove_repeats(docs, min_bytes=400, keep_first=False, passage_words=51).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered("passages").alias("n_repeated_words"),
     )
 
 

@@ -8,6 +8,8 @@ mostly have the same anchor and travel together as a *segment*.
 Until the suffixes are sorted, only hashes are shuffled. Segments whose anchor is unique drop out,
 and identical segments are merged into their first copy. A bucket that is still too large for a
 task is dealt out again by longer anchors.
+
+Repeats of so many words are found in the same way, in texts whose words are replaced by hashes.
 """
 
 from collections.abc import Iterator
@@ -18,29 +20,47 @@ from operator import itemgetter
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from bidlens.llm.frames import KEY, join_groups, keyed_texts, let, stage
 from bidlens.llm.suffix_arrays import longest_previous_factors, minimizer_runs, suffix_array
 from bidlens.llm.tasks import Rows, map_rows
 from bidlens.sources.workspace import stage_scope
 
-# A piece of text is a document, or a segment of one that starts at its byte ``base``.
+# A piece of text is a document, or a segment of one that starts at its symbol ``base``.
 _PIECE = [*KEY, "base"]
 _RUN = [*KEY, "start", "stop"]
 _SCANNED_AT_ONCE = 2**18
 _SORTED_AT_ONCE = 2**12
 
+# Equal hashes of different words matter only within passages that are otherwise the same.
+_WORD_HASH_BYTES = 6
+
 
 @dataclass(frozen=True)
 class _Search:
-    min_bytes: int
+    """Repeats of ``length`` symbols, each ``width`` bytes wide. Places are counted in symbols."""
+
+    length: int
+    width: int
     keep_first: bool
-    bucket_suffixes: int
+    bucket_bytes: int
+
+    @property
+    def min_bytes(self) -> int:
+        return self.length * self.width
+
+    @property
+    def bucket_suffixes(self) -> int:
+        return self.bucket_bytes // self.min_bytes
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, bucket_bytes: int = 32 * 2**20
+    docs: DataFrame,
+    min_bytes: int = 400,
+    keep_first: bool = True,
+    bucket_bytes: int = 32 * 2**20,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte under a string of ``min_bytes`` UTF-8 bytes that also starts earlier.
 
@@ -53,28 +73,67 @@ def remove_repeats(
     the ``kept`` bytes, and those as ``text``, with U+FFFD for a character that was cut. Texts that
     share an id are ordered by their hash. Rows with the same id and text are copies of each other,
     but neither is earlier.
+
+    A repeat of many words escapes removal if they are short or spaced differently. With
+    ``passage_words``, a further column ``passages`` has the maximal spans of words, counted from 0,
+    under runs of that many words that repeat by the same rules. They don't change what is kept.
     """
-    search = _Search(min_bytes, keep_first, bucket_bytes // min_bytes)
-    anchors = sorted({max(min_bytes // 3, 1), min_bytes - min_bytes // 16, min_bytes})
     texts = keyed_texts(docs).select(*KEY, "doc_id", F.col("text").cast("binary").alias("data"))
     with stage_scope() as keep:
-        pieces = texts.select(*KEY, F.lit(0).alias("base"), "data")
-        spans = stage(_merged(_repeated_runs(pieces, anchors, search)), keep)
+        spans = stage(_repeated_spans(texts, _Search(min_bytes, 1, keep_first, bucket_bytes)), keep)
 
-    kept = F.when(F.isnull("spans"), F.col("data")).otherwise(_outside_spans())
     # The spans grow with the corpus, and their file size says little about their size in memory.
-    return texts.join(spans.hint("merge"), KEY, "left").select(
+    found, reported = texts.join(spans.hint("merge"), KEY, "left"), []
+    if passage_words:
+        search = _Search(passage_words, _WORD_HASH_BYTES, keep_first, bucket_bytes)
+        found = found.join(_repeated_passages(texts, search).hint("merge"), KEY, "left")
+        reported = [F.coalesce("passages", F.array()).alias("passages")]
+
+    kept = F.when(F.isnull("spans"), F.col("data")).otherwise(_outside_spans())
+    return found.select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         kept.alias("kept"),
         F.make_valid_utf8(kept.cast("string")).alias("text"),
+        *reported,
     )
 
 
+def _repeated_passages(texts: DataFrame, search: _Search) -> DataFrame:
+    """The repeated spans of words, as ``passages``, of each document that has any."""
+
+    def hash_words(rows: Rows) -> Rows:
+        for *key, data in rows:
+            yield *key, _word_hashes(data)
+
+    columns = "_id long, _tag long, data binary"
+    with stage_scope() as keep:
+        hashed = stage(map_rows(texts.select(*KEY, "data"), hash_words, columns))
+        return stage(_repeated_spans(hashed, search), keep).withColumnRenamed("spans", "passages")
+
+
+def _word_hashes(data: bytes) -> bytes:
+    """The hashes of the words between ASCII white space, end to end."""
+    blocks = []
+    while words := data.split(maxsplit=_SCANNED_AT_ONCE):
+        data = words.pop() if len(words) > _SCANNED_AT_ONCE else b""
+        digests = np.frombuffer(b"".join(map(xxh3_64_digest, words)), np.uint8)
+        blocks.append(digests.reshape(len(words), -1)[:, :_WORD_HASH_BYTES].tobytes())
+    return b"".join(blocks)
+
+
+def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
+    """The maximal repeated ``spans`` of each document that has any."""
+    length = search.length
+    anchors = sorted({max(length // 3, 1), length - length // 16, length})
+    pieces = texts.select(*KEY, F.lit(0).alias("base"), "data")
+    return _merged(_repeated_runs(pieces, anchors, search))
+
+
 def _repeated_runs(pieces: DataFrame, anchors: list[int], search: _Search) -> DataFrame:
-    """Byte ranges to remove, which may overlap. ``anchors`` are the anchor lengths still to try."""
-    segments = _shared_segments(pieces, search.min_bytes, anchors[0])
+    """Repeated ranges, which may overlap. ``anchors`` are the anchor lengths still to try."""
+    segments = _shared_segments(pieces, search, anchors[0])
     first = F.min(F.struct(*_RUN, "base")).alias("first")
     variants = stage(segments.groupBy("anchor", "digest").agg(first, F.count("*").alias("copies")))
 
@@ -83,29 +142,31 @@ def _repeated_runs(pieces: DataFrame, anchors: list[int], search: _Search) -> Da
     is_copy = F.struct(*_RUN, "base") > F.col("first") if search.keep_first else F.col("copies") > 1
     runs = copied.where(is_copy).select(*_RUN)
 
-    members = stage(_bucket_members(variants.select("anchor", "first.*"), pieces, search.min_bytes))
+    members = stage(_bucket_members(variants.select("anchor", "first.*"), pieces, search))
     fits = (F.col("suffixes") <= search.bucket_suffixes) | F.lit(len(anchors) == 1)
     runs = runs.union(_factor_runs(members.where(fits), search))
     crowded = members.where(~fits).select(*KEY, F.col("start").alias("base"), "data")
     return runs if crowded.isEmpty() else runs.union(_repeated_runs(crowded, anchors[1:], search))
 
 
-def _shared_segments(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+def _shared_segments(pieces: DataFrame, search: _Search, anchor_length: int) -> DataFrame:
     """The place, ``anchor`` hash and ``digest`` of each segment whose anchor isn't unique."""
+    length, width = search.length, search.width
 
     def cut(rows: Rows) -> Rows:
         for *key, base, data in rows:
-            for offset in range(0, len(data) - min_bytes + 1, _SCANNED_AT_ONCE):
-                block = data[offset : offset + _SCANNED_AT_ONCE + min_bytes - 1]
-                starts, anchors = minimizer_runs(block, min_bytes, anchor_bytes)
-                stops = np.append(starts[1:] + min_bytes - 1, len(block))
+            for offset in range(0, len(data) // width - length + 1, _SCANNED_AT_ONCE):
+                block = data[offset * width : (offset + _SCANNED_AT_ONCE + length - 1) * width]
+                starts, anchors = minimizer_runs(block[::width], length, anchor_length)
+                stops = np.append(starts[1:] + length - 1, len(block) // width)
                 places = starts + base + offset, stops + base + offset
-                anchor_hashes = _hashes(block, anchors, anchors + anchor_bytes)
-                yield *key, base, *places, anchor_hashes, _hashes(block, starts, stops)
+                anchor_hashes = _hashes(block, anchors * width, (anchors + anchor_length) * width)
+                digests = _hashes(block, starts * width, stops * width)
+                yield *key, base, *places, anchor_hashes, digests
 
     lists = ("start", "stop", "anchor", "digest")
     columns = "_id long, _tag long, base long, " + ", ".join(f"{c} array<long>" for c in lists)
-    stored = stage(map_rows(pieces.where(F.length("data") >= min_bytes), cut, columns))
+    stored = stage(map_rows(pieces.where(F.length("data") >= search.min_bytes), cut, columns))
     segments = stored.select(*_PIECE, F.inline(F.arrays_zip(*lists)))
     shared = stage(segments.groupBy("anchor").count().where("count > 1"))
     return stage(join_groups(segments, shared, ["anchor"], "count", _RUN).where("count > 1"))
@@ -116,20 +177,21 @@ def _hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.array([xxh3_64_intdigest(data[a:b]) for a, b in ranges], np.uint64).view(np.int64)
 
 
-def _bucket_members(segments: DataFrame, pieces: DataFrame, min_bytes: int) -> DataFrame:
+def _bucket_members(segments: DataFrame, pieces: DataFrame, search: _Search) -> DataFrame:
     """The bytes of the segments that aren't alone in their bucket, with its number of suffixes.
 
     A lone segment can't repeat itself: equal windows have their anchors at equal offsets, and all
     windows of a segment have theirs at one place.
     """
-    suffixes = F.sum(F.expr("stop - start") - (min_bytes - 1)).alias("suffixes")
+    suffixes = F.sum(F.expr("stop - start") - (search.length - 1)).alias("suffixes")
     buckets = segments.groupBy("anchor").agg(F.count("*").alias("size"), suffixes).where("size > 1")
     members = join_groups(segments, buckets, ["anchor"], "size", _RUN).where("size > 1")
     member = F.struct("anchor", "suffixes", "start", "stop")
     wanted = members.groupBy(*_PIECE).agg(F.collect_list(member).alias("members"))
     sources = pieces.join(wanted.hint("merge"), _PIECE).dropDuplicates(_PIECE)
     cuts = sources.select(*_PIECE, "data", F.inline("members"))
-    return cuts.withColumn("data", F.expr("substring(data, start - base + 1, stop - start)"))
+    skipped, taken = F.expr("start - base") * search.width, F.expr("stop - start") * search.width
+    return cuts.withColumn("data", F.substring("data", skipped + 1, taken))
 
 
 def _factor_runs(members: DataFrame, search: _Search) -> DataFrame:
@@ -140,7 +202,7 @@ def _factor_runs(members: DataFrame, search: _Search) -> DataFrame:
         for _, bucket in groupby(rows, itemgetter(0)):
             for _, *segment in bucket:
                 pending.append(segment)
-                suffixes += len(segment[-1]) - search.min_bytes + 1
+                suffixes += len(segment[-1]) // search.width - search.length + 1
             if suffixes >= _SORTED_AT_ONCE:
                 yield from _repeats_among(pending, search)
                 pending, suffixes = [], 0
@@ -156,11 +218,12 @@ def _repeats_among(segments: list[list], search: _Search) -> Iterator[tuple]:
     """Lay segments end to end in corpus order, and find the suffixes with a long enough factor."""
     segments = sorted(segments)
     texts = [segment[-1] for segment in segments]
-    ends = np.cumsum([len(text) for text in texts])
-    bounds = zip(ends.tolist(), texts, strict=True)
-    starts = np.concatenate([np.arange(e - len(t), e - search.min_bytes + 1) for e, t in bounds])
+    sizes = [len(text) // search.width for text in texts]
+    ends = np.cumsum(sizes)
+    bounds = zip(ends.tolist(), sizes, strict=True)
+    starts = np.concatenate([np.arange(e - size, e - search.length + 1) for e, size in bounds])
 
-    order, shared = suffix_array(b"".join(texts), starts, search.min_bytes)
+    order, shared = suffix_array(b"".join(texts), starts * search.width, search.min_bytes)
     factors = longest_previous_factors(order, shared)
     if not search.keep_first:
         factors = np.maximum(factors, longest_previous_factors(-order, shared))
@@ -171,9 +234,9 @@ def _repeats_among(segments: list[list], search: _Search) -> Iterator[tuple]:
     firsts = np.flatnonzero(np.diff(spaced, prepend=-2) != 1)
     lasts = np.flatnonzero(np.diff(spaced, append=-2) != 1)
     for first, last in zip(firsts, lasts, strict=True):
-        *key, start, text = segments[owners[first]]
-        shift = start - int(ends[owners[first]] - len(text))
-        yield *key, int(repeated[first]) + shift, int(repeated[last]) + shift + search.min_bytes
+        *key, start, _ = segments[owners[first]]
+        shift = start - int(ends[owners[first]] - sizes[owners[first]])
+        yield *key, int(repeated[first]) + shift, int(repeated[last]) + shift + search.length
 
 
 def _merged(runs: DataFrame) -> DataFrame:

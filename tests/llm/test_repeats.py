@@ -14,7 +14,7 @@ from bidlens.llm.queries import repeated_passages
 from bidlens.llm.repeats import remove_repeats
 from bidlens.llm.suffix_arrays import longest_previous_factors, suffix_array
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpora import documents, stored_rows
+from tests.llm.corpora import documents, prose, stored_rows
 
 
 def plain_removal(rows, length, keep_first):
@@ -33,6 +33,20 @@ def plain_removal(rows, length, keep_first):
         yield doc_id, len(text), int(removed.sum()), spans, kept
 
 
+def plain_passages(rows, length, keep_first):
+    """Each row's repeated spans of words, for rows in corpus order."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[t[at : at + length] for at in range(len(t) - length + 1)] for t in texts]
+    counts, seen = Counter(window for own in windows for window in own), set()
+    for words, own in zip(texts, windows, strict=True):
+        repeated = np.zeros(len(words), int)
+        for at, window in enumerate(own):
+            if window in seen or (counts[window] > 1 and not keep_first):
+                repeated[at : at + length] = 1
+            seen.add(window)
+        yield np.flatnonzero(np.diff(repeated, prepend=0, append=0)).reshape(-1, 2).tolist()
+
+
 def tangled_rows():
     """Texts that share passages of all lengths around 32 bytes, in all kinds of contexts."""
     random = Random(5)
@@ -60,11 +74,45 @@ def test_factors_equal_the_longest_earlier_match(text):
 
 
 def test_all_copies_go_from_the_corpus(spark, corpus_dir):
-    plain = plain_removal(stored_rows(corpus_dir, "documents", "doc_id", "text"), 400, False)
-    expected = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in plain]
+    rows = stored_rows(corpus_dir, "documents", "doc_id", "text")
+    plain = zip(plain_removal(rows, 400, False), plain_passages(rows, 51, False), strict=True)
+    expected = [
+        (*counts, hashlib.sha256(kept).hexdigest(), sum(stop - start for start, stop in passages))
+        for (*counts, kept), passages in plain
+    ]
     assert_same_rows(repeated_passages(spark, corpus_dir), expected)
 
 
+def test_a_passage_of_over_fifty_short_words_is_reported_and_stays(spark, tmp_path):
+    over, exact = [f"a{n}" for n in range(51)], " ".join(f"b{n}" for n in range(50))
+    passages = " ".join(over), "\n\t".join(over), exact, exact, ""
+    rows = [(n, f"{prose(n)} {text} {prose(n + 10)}") for n, text in enumerate(passages)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    assert_same_rows(found.select("doc_id", "n_removed", "n_repeated_words"), expected)
+
+
+@pytest.mark.parametrize(
+    ("keep_first", "bucket_bytes"),
+    [(True, 2**20), (False, 600)],
+    ids=["first stays", "buckets split to the end"],
+)
+def test_tangled_passages_equal_plain_python(spark, keep_first, bucket_bytes):
+    rows = [(n, text and " \n\r"[n % 3].join(text)) for n, text in tangled_rows()]
+    found = remove_repeats(documents(spark, rows[::-1]), 400, keep_first, bucket_bytes, 32)
+    passages = [list(map(list, row.passages)) for row in found.orderBy("doc_id").collect()]
+    assert passages == list(plain_passages(rows, 32, keep_first))
+
+
+def test_a_passage_is_found_deep_in_a_very_long_text(spark):
+    words, start, stop = list(map(str, range(2**18 + 100))), 2**18 - 30, 2**18 + 70
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words[start:stop]))])
+    found = remove_repeats(docs, keep_first=False, passage_words=51)
+    expected = [(1, start, stop), (2, 0, 100)]
+    assert_same_rows(found.selectExpr("doc_id", "inline(passages)"), expected)
+
+
 @pytest.mark.parametrize(
     ("keep_first", "bucket_bytes"),
     [(True, 2**20), (True, 100), (False, 3000)],
